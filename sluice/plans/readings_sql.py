@@ -1,0 +1,58 @@
+"""Reference SQL (DuckDB dialect) stating what the readings queries return.
+
+Tables are registered as views under their names (``facility_messages`` ...).
+The tests run each statement and compare it with the Spark query.  Depth
+numbers are read from the JSON text itself so that they stay exact decimals.
+"""
+
+# Distinct readings records with decoded fields, validity reason and repaired event time.
+READINGS_CTE = r"""
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM facility_messages
+), parsed AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN false
+         WHEN NOT json_valid(value) THEN false
+         ELSE json_type(value) = 'OBJECT' END AS is_obj
+  FROM recs
+), typed AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_type(value, '$.deepNum') END AS depth_type
+  FROM parsed
+), decoded AS (
+  SELECT *,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.macId') END AS mac_id,
+    CASE WHEN is_obj THEN json_extract_string(value, '$.facilityName') END AS facility_name,
+    CASE WHEN depth_type IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+           THEN TRY_CAST(regexp_extract(value, '"deepNum"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1) AS DECIMAL(38,18))
+         WHEN depth_type = 'VARCHAR'
+           THEN TRY_CAST(json_extract_string(value, '$.deepNum') AS DECIMAL(38,18)) END AS depth
+  FROM typed
+), classified AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN NOT is_obj THEN 'not_object'
+         WHEN depth_type IS NULL OR depth_type = 'NULL' THEN 'missing_depth'
+         WHEN depth IS NULL THEN 'bad_depth' END AS decode_reason
+  FROM decoded
+), readings AS (
+  SELECT *, decode_reason IS NULL AS is_valid,
+    CASE WHEN decode_reason IS NULL THEN depth END AS deep_num,
+    CASE WHEN epoch_ms("timestamp") >= 0 THEN "timestamp"
+         ELSE max(CASE WHEN epoch_ms("timestamp") >= 0 THEN "timestamp" END) OVER (
+              PARTITION BY topic, "partition" ORDER BY "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS event_time
+  FROM classified
+), alerts AS (
+  SELECT * FROM readings WHERE is_valid AND deep_num < 520.123
+), counted AS (
+  SELECT * FROM alerts WHERE key IS NOT NULL AND event_time IS NOT NULL
+)
+"""
+
+TUMBLING_ALERT_COUNTS_SQL = READINGS_CTE + r"""
+SELECT key, make_timestamp(epoch_us(event_time) // 5000000 * 5000000)::TIMESTAMPTZ AS window_start,
+       make_timestamp(epoch_us(event_time) // 5000000 * 5000000 + 5000000)::TIMESTAMPTZ AS window_end,
+       count(*) AS cnt
+FROM counted GROUP BY ALL
+"""
