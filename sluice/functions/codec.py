@@ -87,7 +87,7 @@ def with_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
                   .drop("_p", "_obj"))
 
 
-def with_assessment(df: DataFrame, value_col: str = "value") -> DataFrame:
+def with_assessment(df: DataFrame, value_col: str = "value", partial: bool = False) -> DataFrame:
     """Add decoded assessment columns to ``df``.
 
     ``is_valid``: the value is one JSON object whose deepNum, if present and not
@@ -95,7 +95,8 @@ def with_assessment(df: DataFrame, value_col: str = "value") -> DataFrame:
     null, is a JSON boolean.  Payload fields (``mac_id, facility_name,
     deep_num, is_warn, warn_message``) are null for invalid values.
     ``is_object`` tells an object with a badly typed field from a value that is
-    no object at all.
+    no object at all.  With ``partial``, objects keep the fields that did
+    decode even when another field has the wrong type.
     """
     value = F.col(value_col)
     parsed = df.withColumn("_p", F.from_json(value, ASSESSMENT_SCHEMA, JSON_OPTIONS))
@@ -106,9 +107,10 @@ def with_assessment(df: DataFrame, value_col: str = "value") -> DataFrame:
                  .when(~corrupt, F.lit(True))
                  .otherwise(_shape_ok(value)))
     out = parsed.withColumn("is_valid", valid).withColumn("is_object", is_object)
+    keep = F.col("is_object") if partial else F.col("is_valid")
     for field, name in [("macId", "mac_id"), ("facilityName", "facility_name"), ("deepNum", "deep_num"),
                         ("isWarn", "is_warn"), ("warnMessage", "warn_message")]:
-        out = out.withColumn(name, F.when(F.col("is_valid"), p[field]))
+        out = out.withColumn(name, F.when(keep, p[field]))
     return out.drop("_p")
 
 

@@ -98,3 +98,16 @@ def per_record_running_counts(spark: SparkSession, base: str, size_ms: int = DAY
     ranked = running_count(df, "cnt", group_cols=["key", "window_start"],
                            order_cols=["event_time", "partition", "offset"], sub_bucket=minute)
     return ranked.select("partition", "offset", "key", "window_start", "cnt")
+
+
+def alert_window_counts(readings: DataFrame, size_ms: int = DEFAULT_WINDOW_MS,
+                        threshold=rules.DEFAULT_THRESHOLD) -> DataFrame:
+    """The minimum alerting slice over an envelope DataFrame: decode each row's reading,
+    keep alerts with a key and a record time, count them per key and tumbling window.
+
+    Every row counts (no position dedup) and record times are taken as given.
+    """
+    from sluice.functions.codec import with_reading
+    df = with_reading(readings).filter(
+        F.col("is_valid") & rules.is_alert(F.col("deep_num"), threshold) & F.col("key").isNotNull())
+    return count_key_windows(df, "timestamp", size_ms)

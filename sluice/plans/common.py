@@ -91,14 +91,17 @@ def counted_alert(threshold=rules.DEFAULT_THRESHOLD):
             & F.col("key").isNotNull() & F.col("event_time").isNotNull())
 
 
-def decoded_assessments(spark: SparkSession, base: str, topics=None) -> DataFrame:
+def decoded_assessments(spark: SparkSession, base: str, topics=None, partial: bool = False,
+                        keep_value: bool = False) -> DataFrame:
     """Assessment records with decoded payload columns, one row per input row."""
-    return with_assessment(assessments(spark, base, topics)).select(*ASSESSMENT_COLUMNS)
+    cols = ASSESSMENT_COLUMNS + (["value"] if keep_value else [])
+    return with_assessment(assessments(spark, base, topics), partial=partial).select(*cols)
 
 
 def distinct_assessments(spark: SparkSession, base: str, topics=None,
-                         columns: list[str] | None = None) -> DataFrame:
-    df = decoded_assessments(spark, base, topics)
+                         columns: list[str] | None = None, partial: bool = False) -> DataFrame:
+    """Decoded assessment records, one row per position, restricted to ``columns``."""
+    df = decoded_assessments(spark, base, topics, partial, keep_value=bool(columns and "value" in columns))
     if columns:
         df = df.select(*dict.fromkeys(["topic", "partition", "offset", *columns]))
     return distinct_records(df)

@@ -1,0 +1,71 @@
+"""Timestamp repair as a stream.
+
+State per topic partition: the greatest valid record time seen so far and the
+highest offset already emitted.  Each micro-batch's rows of a partition are
+sorted by offset (they may arrive unordered within the batch), repeated
+positions are dropped, and an invalid time becomes the greatest valid time at
+a lower offset, carried across batches (and restarts) in the state store.
+Batches never hold offsets below those of an earlier batch of the partition.
+
+One group is one topic partition, so the rows of a partition in one
+micro-batch meet in one task; bound the batch size with ``maxFilesPerTrigger``
+or ``maxBytesPerTrigger`` on the source.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
+                           StructField("last_offset", LongType())])
+
+
+def _to_us(ts: pd.Series) -> np.ndarray:
+    return ts.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_col: str):
+    pdf = pd.concat(list(batches), ignore_index=True)
+    prior, last = (None, None)
+    if state.exists:
+        prior, last = state.get
+    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
+    if last is not None:
+        pdf = pdf[pdf["offset"] > last]
+    if len(pdf):
+        ts = pdf["timestamp"]
+        null = ts.isna().to_numpy()
+        us = np.where(null, np.iinfo("int64").min, _to_us(ts.fillna(pd.Timestamp(0))))
+        valid = (~null) & (us >= 0)
+        vals = np.where(valid, us, np.iinfo("int64").min)
+        running = np.maximum.accumulate(vals)
+        before = np.concatenate([[np.iinfo("int64").min], running[:-1]])
+        if prior is not None:
+            before = np.maximum(before, prior)
+        repaired = np.where(valid, us, before)
+        has = valid | (before != np.iinfo("int64").min)
+        rep = pd.Series(repaired, index=pdf.index).where(has)
+        pdf[out_col] = pd.to_datetime(rep, unit="us")
+        new_max = running[-1] if prior is None else max(prior, running[-1])
+        state.update((None if new_max == np.iinfo("int64").min else int(new_max),
+                      int(pdf["offset"].iloc[-1])))
+        yield pdf
+
+
+def repair_times_stream(records: DataFrame, out_col: str = "repaired_time") -> DataFrame:
+    """Add ``out_col`` to a streaming DataFrame of records (needs ``topic, partition, offset,
+    timestamp``; other columns pass through)."""
+    schema = StructType(records.schema.fields + [StructField(out_col, TimestampType())])
+
+    def fn(key, batches, state):
+        return _repair_group(key, batches, state, out_col)
+
+    return records.groupBy("topic", "partition").applyInPandasWithState(
+        fn, outputStructType=schema, stateStructType=STATE_SCHEMA, outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout)
