@@ -44,6 +44,17 @@ NO_TIME = "no_time"
 UNDECODABLE = "undecodable"
 
 
+def _parsed(df: DataFrame, value: Column, schema: str) -> DataFrame:
+    """Add the parsed struct ``_p`` through a one-row generator.
+
+    A generator output is computed once per row and is a barrier for the
+    optimizer: filters on decoded fields stay above it instead of being
+    pushed down with the parse inlined into every predicate.
+    """
+    parsed = F.from_json(value, schema, JSON_OPTIONS).alias("_p")
+    return df.select("*", F.inline(F.array(F.struct(parsed))))
+
+
 def _shape_ok(value: Column) -> Column:
     shape = F.from_json(value, _SHAPE_SCHEMA, JSON_OPTIONS)
     return shape.isNotNull() & shape[CORRUPT].isNull()
@@ -62,11 +73,11 @@ def with_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
     reading, else ``null_value``, ``not_object``, ``missing_depth`` or
     ``bad_depth``, the first that applies).
 
-    The parsed struct is projected once and read by the next projection, so
-    the JSON is parsed once per record (twice only for corrupt ones).
+    The JSON is parsed once per record (twice only for corrupt ones): see
+    :func:`_parsed`.
     """
     value = F.col(value_col)
-    parsed = df.withColumn("_p", F.from_json(value, READING_SCHEMA, JSON_OPTIONS))
+    parsed = _parsed(df, value, READING_SCHEMA)
     p = F.col("_p")
     corrupt = p[CORRUPT].isNotNull()
     is_object = (F.when(value.isNull() | p.isNull(), F.lit(False))
@@ -79,12 +90,14 @@ def with_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
               .when(~_shape_ok(value), F.lit(NOT_OBJECT))
               .when(~_shape_depth_present(value), F.lit(MISSING_DEPTH))
               .otherwise(F.lit(BAD_DEPTH)))
-    return (parsed.withColumn("_obj", is_object).withColumn("reason", reason)
-                  .withColumn("mac_id", F.when(F.col("_obj"), p["macId"]))
-                  .withColumn("facility_name", F.when(F.col("_obj"), p["facilityName"]))
-                  .withColumn("deep_num", F.when(F.col("reason").isNull(), p["deepNum"]))
-                  .withColumn("is_valid", F.col("reason").isNull())
-                  .drop("_p", "_obj"))
+    base = [c for c in df.columns if c not in ("mac_id", "facility_name", "deep_num", "is_valid", "reason")]
+    step = parsed.select(*base, "_p", is_object.alias("_obj"), reason.alias("reason"))
+    return step.select(*base,
+                       F.when(F.col("_obj"), p["macId"]).alias("mac_id"),
+                       F.when(F.col("_obj"), p["facilityName"]).alias("facility_name"),
+                       F.when(F.col("reason").isNull(), p["deepNum"]).alias("deep_num"),
+                       F.col("reason").isNull().alias("is_valid"),
+                       "reason")
 
 
 def with_assessment(df: DataFrame, value_col: str = "value", partial: bool = False) -> DataFrame:
@@ -99,19 +112,20 @@ def with_assessment(df: DataFrame, value_col: str = "value", partial: bool = Fal
     decode even when another field has the wrong type.
     """
     value = F.col(value_col)
-    parsed = df.withColumn("_p", F.from_json(value, ASSESSMENT_SCHEMA, JSON_OPTIONS))
+    parsed = _parsed(df, value, ASSESSMENT_SCHEMA)
     p = F.col("_p")
     corrupt = p[CORRUPT].isNotNull()
     valid = F.coalesce(value.isNotNull() & p.isNotNull() & ~corrupt, F.lit(False))
     is_object = (F.when(value.isNull() | p.isNull(), F.lit(False))
                  .when(~corrupt, F.lit(True))
                  .otherwise(_shape_ok(value)))
-    out = parsed.withColumn("is_valid", valid).withColumn("is_object", is_object)
+    fields = [("macId", "mac_id"), ("facilityName", "facility_name"), ("deepNum", "deep_num"),
+              ("isWarn", "is_warn"), ("warnMessage", "warn_message")]
+    names = {n for _, n in fields} | {"is_valid", "is_object"}
+    base = [c for c in df.columns if c not in names]
+    step = parsed.select(*base, "_p", valid.alias("is_valid"), is_object.alias("is_object"))
     keep = F.col("is_object") if partial else F.col("is_valid")
-    for field, name in [("macId", "mac_id"), ("facilityName", "facility_name"), ("deepNum", "deep_num"),
-                        ("isWarn", "is_warn"), ("warnMessage", "warn_message")]:
-        out = out.withColumn(name, F.when(keep, p[field]))
-    return out.drop("_p")
+    return step.select(*base, *[F.when(keep, p[f]).alias(n) for f, n in fields], "is_valid", "is_object")
 
 
 def _json_depth(depth: Column) -> Column:

@@ -55,7 +55,7 @@ def running_max(df: DataFrame, value: Column, out: str, *, partition_cols=("topi
     pcols = list(partition_cols)
     had_bucket = "_bkt" in df.columns
     keyed = df if had_bucket else df.withColumn("_bkt", _bucket(F.col(order_col), bucket))
-    keyed = keyed.withColumn("_val", value)
+    keyed = keyed.select("*", value.alias("_val"))
     source = keyed if summary_from is None else summary_from.select(
         *pcols, _bucket(F.col(order_col), bucket).alias("_bkt"), value.alias("_val"))
     per_bucket = source.groupBy(*pcols, "_bkt").agg(F.max("_val").alias("_bmax"))
@@ -64,11 +64,10 @@ def running_max(df: DataFrame, value: Column, out: str, *, partition_cols=("topi
     upto = 0 if inclusive else -1
     inside = (Window.partitionBy(*pcols, "_bkt").orderBy(order_col)
               .rangeBetween(Window.unboundedPreceding, upto))
-    return (keyed.withColumn("_local", F.max("_val").over(inside))
-                 .join(carried, [*pcols, "_bkt"], "left")
-                 .withColumn(out, F.greatest("_local", "_carry"))
-                 .drop("_val", "_local", "_carry")
-                 .drop(*([] if had_bucket else ["_bkt"])))
+    keep = [c for c in df.columns if c != out] + (["_bkt"] if had_bucket else [])
+    joined = (keyed.select("*", F.max("_val").over(inside).alias("_local"))
+                   .join(carried, [*pcols, "_bkt"], "left"))
+    return joined.select(*dict.fromkeys(keep), F.greatest("_local", "_carry").alias(out))
 
 
 def with_previous(df: DataFrame, cols: list[str], *, partition_cols, order_cols: list[str],

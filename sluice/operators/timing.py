@@ -35,8 +35,8 @@ def repair_times(df: DataFrame, time_col: str = "timestamp", out: str = "event_t
     valid = is_valid_time(F.col(time_col))
     with_prior = running_max(df, F.when(valid, F.col(time_col)), "_prior_valid", bucket=bucket,
                              summary_from=summary_from)
-    return (with_prior.withColumn(out, F.when(valid, F.col(time_col)).otherwise(F.col("_prior_valid")))
-                      .drop("_prior_valid"))
+    keep = [c for c in with_prior.columns if c not in ("_prior_valid", out)]
+    return with_prior.select(*keep, F.when(valid, F.col(time_col)).otherwise(F.col("_prior_valid")).alias(out))
 
 
 def stream_times(df: DataFrame, counted: Column, time_col: str = "event_time",

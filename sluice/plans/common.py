@@ -41,14 +41,16 @@ def commits(spark: SparkSession, base: str) -> DataFrame:
     return read_commits(spark, table_path(base, COMMITS))
 
 
-def decoded_readings(spark: SparkSession, base: str, keep_value: bool = False) -> DataFrame:
+def decoded_readings(spark: SparkSession, base: str, keep_value: bool = False,
+                     raw: DataFrame | None = None) -> DataFrame:
     """Readings records with decoded columns, one row per input row (repeats kept).
 
     Decoding runs before any shuffle, so only typed columns travel; the raw
-    ``value`` is dropped unless ``keep_value``.
+    ``value`` is dropped unless ``keep_value``.  ``raw`` reuses an already
+    opened readings topic.
     """
     cols = READING_COLUMNS + (["value"] if keep_value else [])
-    return with_reading(messages(spark, base)).select(*cols)
+    return with_reading(raw if raw is not None else messages(spark, base)).select(*cols)
 
 
 def distinct_readings(spark: SparkSession, base: str, columns: list[str] | None = None,
@@ -66,22 +68,24 @@ def valid_readings(spark: SparkSession, base: str, columns: list[str]) -> DataFr
     return distinct_records(df.select(*dict.fromkeys(["topic", "partition", "offset", *columns])))
 
 
-def with_event_time(df: DataFrame, columns: list[str]) -> DataFrame:
+def with_event_time(df: DataFrame, columns: list[str], raw: DataFrame) -> DataFrame:
     """Distinct records of ``df`` with ``event_time`` (the repaired record time).
 
-    ``df`` must hold every record of its partitions.  One shuffle clusters the
-    records by partition and offset range; the dedup and the repair's ordered
-    windows share it.  The range column ``_bkt`` is kept for later ordered
-    steps on the same layout.
+    ``df`` must hold every record of its partitions; ``raw`` is the undecoded
+    topic it came from, whose positions and times feed the per-range maxima
+    without decoding anything.  One shuffle clusters the records by partition
+    and offset range; the dedup and the repair's ordered windows share it.
+    The range column ``_bkt`` is kept for later ordered steps on that layout.
     """
     cols = list(dict.fromkeys(["topic", "partition", "offset", "timestamp", *columns]))
-    narrow = df.select(*cols)
-    return repair_times(cluster_positions(narrow), summary_from=narrow)
+    positions = raw.select("topic", "partition", "offset", "timestamp")
+    return repair_times(cluster_positions(df.select(*cols)), summary_from=positions)
 
 
 def timed_readings(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
     """Distinct decoded readings of every record with ``event_time`` (repaired time)."""
-    return with_event_time(decoded_readings(spark, base), columns)
+    raw = messages(spark, base)
+    return with_event_time(decoded_readings(spark, base, raw=raw), columns, raw)
 
 
 def counted_alert(threshold=rules.DEFAULT_THRESHOLD):
@@ -92,10 +96,11 @@ def counted_alert(threshold=rules.DEFAULT_THRESHOLD):
 
 
 def decoded_assessments(spark: SparkSession, base: str, topics=None, partial: bool = False,
-                        keep_value: bool = False) -> DataFrame:
+                        keep_value: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """Assessment records with decoded payload columns, one row per input row."""
     cols = ASSESSMENT_COLUMNS + (["value"] if keep_value else [])
-    return with_assessment(assessments(spark, base, topics), partial=partial).select(*cols)
+    source = raw if raw is not None else assessments(spark, base, topics)
+    return with_assessment(source, partial=partial).select(*cols)
 
 
 def distinct_assessments(spark: SparkSession, base: str, topics=None,

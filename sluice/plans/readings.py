@@ -37,10 +37,11 @@ def validation_failures(spark: SparkSession, base: str) -> DataFrame:
     record in its partition).  The raw value rides along only on the rows that
     can fail, so the repair shuffle stays narrow.
     """
-    df = decoded_readings(spark, base, keep_value=True)
+    raw = messages(spark, base)
+    df = decoded_readings(spark, base, keep_value=True, raw=raw)
     df = df.withColumn("value", F.when(~F.col("is_valid") | ~is_valid_time(F.col("timestamp")),
                                        F.col("value")))
-    timed = with_event_time(df, ["key", "value", "is_valid", "reason"])
+    timed = with_event_time(df, ["key", "value", "is_valid", "reason"], raw)
     reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit(NO_TIME)))
     return timed.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 

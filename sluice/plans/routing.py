@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import rules
 from sluice.functions.codec import encode_assessment
-from sluice.plans.common import decoded_readings, distinct_readings, with_event_time
+from sluice.plans.common import decoded_readings, distinct_readings, messages, with_event_time
 from sluice.plans.readings import validation_failures
 from sluice.sources.topics import write_topic
 
@@ -21,7 +21,8 @@ _FIELDS = ["key", "mac_id", "facility_name", "deep_num", "is_valid"]
 
 def classified(spark: SparkSession, base: str, threshold=rules.DEFAULT_THRESHOLD) -> DataFrame:
     """Valid readings that have an event time, with ``is_warn`` and the status message."""
-    df = with_event_time(decoded_readings(spark, base), _FIELDS)
+    raw = messages(spark, base)
+    df = with_event_time(decoded_readings(spark, base, raw=raw), _FIELDS, raw)
     df = df.filter(F.col("is_valid") & F.col("event_time").isNotNull())
     warn = rules.is_alert(F.col("deep_num"), threshold)
     return (df.withColumn("is_warn", warn)
@@ -69,7 +70,8 @@ def legacy_route_job(spark: SparkSession, base: str) -> DataFrame:
 
 def readings_table_rows(spark: SparkSession, base: str) -> DataFrame:
     """Typed readings table rows: one per position of a valid reading, with its event time."""
-    df = with_event_time(decoded_readings(spark, base), _FIELDS).filter("is_valid")
+    raw = messages(spark, base)
+    df = with_event_time(decoded_readings(spark, base, raw=raw), _FIELDS, raw).filter("is_valid")
     return df.select("topic", "partition", "offset", "key", "mac_id", "facility_name", "deep_num",
                      "timestamp", "event_time")
 

@@ -31,6 +31,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance a batch source that yields fewer splits than the cluster has cores.
+
+    A dump written as one large row group is read by one task, which would
+    then decode every JSON value alone.  Large inputs have a split per block
+    and pass through unchanged, so no shuffle is added where parallelism
+    already exists.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, path: str, topics: list[str] | str | None = None) -> DataFrame:
     """Read a topic dump with the declared envelope schema (batch, earliest offset).
 
@@ -40,7 +54,7 @@ def read_topic(spark: SparkSession, path: str, topics: list[str] | str | None =
     if topics is not None:
         topics = [topics] if isinstance(topics, str) else list(topics)
         df = df.filter(F.col("topic").isin(topics))
-    return df
+    return spread(df)
 
 
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -68,7 +82,7 @@ def read_consumed(spark: SparkSession, path: str, group_id: str | None = None,
         df = df.filter(F.col("group_id") == group_id)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return df
+    return spread(df)
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
