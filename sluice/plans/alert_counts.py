@@ -78,9 +78,9 @@ def late_record_report(spark: SparkSession, base: str, size_ms: int = DEFAULT_WI
                      (epoch_ms(F.col("stream_time")) - epoch_ms(F.col("event_time"))).alias("lateness_ms"))
 
 
-def fused_readings_alert_counts(spark: SparkSession, base: str,
-                                size_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
-    """Readings to alert counts in one job: kept alerts per station key per 5-second window."""
+def alert_counts_with_grace(spark: SparkSession, base: str, size_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """Kept alerts per station key per 5-second window of record time, over the whole topic at
+    once (the batch form of the fused readings-to-counts stream)."""
     kept = graced_alerts(spark, base, size_ms).filter("kept")
     return count_key_windows(kept, "event_time", size_ms)
 

@@ -25,13 +25,21 @@ from sluice.streaming.jobs import (counted_stream, run_until_idle, start_counter
 from sluice.streaming.repair import repair_times_stream
 from sluice.streaming.store import CountStore
 
-REPLAY_FILES = 8
+REPLAY_BATCHES = 4
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _replayed(spark: SparkSession, records: DataFrame, order_col: str, folder: str) -> DataFrame:
+    """``records`` written in ``order_col`` order and read back as a file stream of a few
+    micro-batches (the schema is declared, not inferred)."""
+    per_batch = write_replay(spark, records, order_col, f"{folder}/replay", REPLAY_BATCHES)
+    return (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", str(per_batch))
+            .parquet(f"{folder}/replay"))
+
+
 def poll_time_store(spark: SparkSession, base: str, folder: str | None = None,
                     size_ms: int = DEFAULT_WINDOW_MS) -> CountStore:
     """Run the counting job over the alert topic as the counting group consumed it.
@@ -41,11 +49,8 @@ def poll_time_store(spark: SparkSession, base: str, folder: str | None = None,
     processing time and upserts the changed totals into the count table.
     """
     folder = folder or _run_folder(spark, "poll-time-counts")
-    stamped = poll_stamped(spark, base, columns=("key", "value", "timestamp"))
-    replay = write_replay(spark, stamped.select(*ENVELOPE_COLUMNS, "processing_time"),
-                          "processing_time", f"{folder}/replay", REPLAY_FILES)
-    stream = (spark.readStream.schema(f"{ENVELOPE_SCHEMA}, processing_time TIMESTAMP")
-              .option("maxFilesPerTrigger", "1").parquet(replay))
+    stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
+                       .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
     store = CountStore(f"{folder}/store")
     query = start_counter(counted_stream(stream, "processing_time", size_ms), store,
                           f"{folder}/checkpoint", lines_dir=f"{folder}/lines")
@@ -79,11 +84,8 @@ def running_store_scan(spark: SparkSession, base: str, batches_before_scan: int
     """Scan the count table while the counting stream still runs (after a few batches), as the
     interactive query does after a fixed wait.  The scan is written out before the stream stops."""
     folder = _run_folder(spark, "running-scan")
-    stamped = poll_stamped(spark, base, columns=("key", "value", "timestamp"))
-    replay = write_replay(spark, stamped.select(*ENVELOPE_COLUMNS, "processing_time"),
-                          "processing_time", f"{folder}/replay", REPLAY_FILES)
-    stream = (spark.readStream.schema(f"{ENVELOPE_SCHEMA}, processing_time TIMESTAMP")
-              .option("maxFilesPerTrigger", "1").parquet(replay))
+    stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
+                       .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
     store = CountStore(f"{folder}/store")
     query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
     try:
@@ -115,8 +117,7 @@ def watermark_window_counts(spark: SparkSession, base: str, size_ms: int = DEFAU
     are not counted.
     """
     folder = _run_folder(spark, "watermark-counts")
-    replay = write_replay(spark, messages(spark, base), "timestamp", f"{folder}/replay", REPLAY_FILES)
-    stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(replay)
+    stream = _replayed(spark, messages(spark, base), "timestamp", folder)
     alerts = with_reading(stream).filter(F.col("is_valid") & rules.is_alert(F.col("deep_num"))
                                          & F.col("key").isNotNull() & is_valid_time(F.col("timestamp")))
     counts = (alerts.withWatermark("timestamp", f"{int(delay_ms)} milliseconds")
@@ -134,9 +135,7 @@ def streaming_timestamp_repair(spark: SparkSession, base: str) -> DataFrame:
     each partition's greatest valid time carried in the state store between batches."""
     folder = _run_folder(spark, "stream-repair")
     raw = messages(spark, base).select("topic", "partition", "offset", "timestamp")
-    replay = write_replay(spark, raw, "offset", f"{folder}/replay", REPLAY_FILES)
-    stream = (spark.readStream.schema("topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP")
-              .option("maxFilesPerTrigger", "1").parquet(replay))
+    stream = _replayed(spark, raw, "offset", folder)
     repaired = repair_times_stream(stream)
     query = (repaired.writeStream.format("parquet").option("path", f"{folder}/out")
              .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())
@@ -170,3 +169,38 @@ def readings_table_upsert(spark: SparkSession, base: str, batches: int = 4) -> D
             table.merge(spark, part, batch_id)
     loaded = table.read(spark)
     return (loaded if loaded is not None else rows.limit(0)).drop("topic")
+
+
+def _replayed_topic(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
+    """A topic dump replayed as a file stream in offset-range micro-batches (every partition's
+    batches move forward in offsets)."""
+    return _replayed(spark, raw, "offset", folder)
+
+
+def fused_readings_alert_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Readings to alert counts in one streaming job: the readings topic is read as a stream
+    from its earliest offset, invalid readings are quarantined, alerts are counted per key and
+    5-second window of record time under the per-partition grace rule, and the counts are kept
+    in a named table (checkpointed; a restart re-runs at most the last batch, which replaces
+    its own counts)."""
+    from sluice.streaming.jobs import readings_for_counting, start_event_time_counter
+    folder = _run_folder(spark, "fused-counts")
+    decoded, counted = readings_for_counting(_replayed_topic(spark, messages(spark, base), folder))
+    store = CountStore(f"{folder}/store", combine="sum")
+    run_until_idle(start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
+                                            quarantine_dir=f"{folder}/quarantine"))
+    return store.read(spark)
+
+
+def alert_counts_event_time(spark: SparkSession, base: str) -> DataFrame:
+    """The counting job on record time, as a stream over the alert topic: decodable keyed
+    records per key and 5-second window, records past their window's grace dropped."""
+    from sluice.plans.common import assessments
+    from sluice.streaming.jobs import assessments_for_counting, start_event_time_counter
+    folder = _run_folder(spark, "event-time-counts")
+    raw = assessments(spark, base, [rules.ALERT_TOPIC])
+    decoded, counted = assessments_for_counting(_replayed_topic(spark, raw, folder))
+    store = CountStore(f"{folder}/store", combine="sum")
+    run_until_idle(start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
+                                            quarantine_dir=f"{folder}/quarantine"))
+    return store.read(spark)

@@ -107,14 +107,16 @@ def start_counter(counts: DataFrame, store: CountStore, checkpoint: str, lines_d
 
 
 def write_replay(spark: SparkSession, records: DataFrame, order_col: str, folder: str,
-                 files: int = 8) -> str:
-    """Lay a table out as a file stream in ``order_col`` order.
+                 batches: int = 4, files_per_batch: int | None = None) -> int:
+    """Lay a table out as a file stream in ``order_col`` order, for replaying it in batches.
 
-    The rows are cut into ``files`` range slices; file modification times are
-    then set in slice order, which is the order a file source with
-    ``maxFilesPerTrigger=1`` reads them.
+    The rows are cut into ``batches * files_per_batch`` range slices (equal
+    values stay in one slice); file modification times are set so that a file
+    source reading ``files_per_batch`` files per trigger (the return value)
+    takes the slices in order, one batch of consecutive ranges at a time.
     """
-    (records.repartitionByRange(files, order_col).sortWithinPartitions(order_col)
+    per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    (records.repartitionByRange(batches * per_batch, order_col).sortWithinPartitions(order_col)
             .write.mode("overwrite").parquet(folder))
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -123,8 +125,8 @@ def write_replay(spark: SparkSession, records: DataFrame, order_col: str, folder
                    key=lambda p: p.getName())
     base_ms = int(time.time() * 1000) - 1000 * (len(parts) + 1)
     for i, part in enumerate(parts):
-        fs.setTimes(part, base_ms + 1000 * i, -1)
-    return folder
+        fs.setTimes(part, base_ms + 1000 * (i // per_batch), -1)
+    return per_batch
 
 
 def run_until_idle(query: StreamingQuery) -> None:
@@ -141,3 +143,55 @@ def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: float = 120
         if len(progress) >= batches or not query.isActive:
             return
         time.sleep(0.2)
+
+
+def start_event_time_counter(records: DataFrame, counted: "F.Column", store: CountStore, checkpoint: str,
+                             quarantine_dir: str | None = None, size_ms: int = DEFAULT_WINDOW_MS,
+                             grace_ms: int = DEFAULT_GRACE_MS) -> StreamingQuery:
+    """Count records per key and tumbling window of record time, as a stream, with the exact
+    per-partition lateness rule.
+
+    ``records`` is a decoded streaming DataFrame (envelope columns plus decoded
+    fields, ``reason`` null for usable records); ``counted`` says which rows
+    count.  A stateful step per topic partition repairs times and flags kept
+    rows (see :mod:`sluice.streaming.lateness`); each micro-batch then counts
+    its kept rows and writes them as that batch's change set of a
+    ``combine="sum"`` table, so a re-run batch replaces its own counts.
+    Records that cannot be decoded or timed go to ``quarantine_dir``.
+    """
+    from sluice.operators.counting import count_key_windows
+    from sluice.streaming.lateness import graced_stream
+
+    if store.combine != "sum":
+        raise ValueError("an event-time counter writes per-batch counts: use CountStore(combine='sum')")
+    graced = graced_stream(records.withColumn("counted", counted), "counted", size_ms, grace_ms)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        store.upsert(count_key_windows(batch.filter("kept"), "event_time", size_ms), batch_id)
+        if quarantine_dir:
+            reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit(NO_TIME)))
+            (batch.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+                  .select("topic", "partition", "offset", "key", "timestamp", "reason")
+                  .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+        batch.unpersist()
+
+    return (graced.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .outputMode("append").start())
+
+
+def readings_for_counting(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD):
+    """Decoded readings and the condition for an alert the counter takes (valid, below the
+    threshold, keyed)."""
+    decoded = with_reading(readings).select(*DECODED)
+    counted = F.col("is_valid") & rules.is_alert(F.col("deep_num"), threshold) & F.col("key").isNotNull()
+    return decoded, counted
+
+
+def assessments_for_counting(records: DataFrame):
+    """Decoded assessment records and the condition for a record the counter takes (a
+    decodable value and a key; isWarn is not inspected)."""
+    decoded = with_assessment(records).withColumn(
+        "reason", F.when(~F.col("is_valid"), F.lit("undecodable")))
+    counted = F.col("is_valid") & F.col("key").isNotNull()
+    return decoded, counted

@@ -1,0 +1,101 @@
+"""Per-partition record time and lateness as a stream.
+
+One state per topic partition holds the greatest valid record time, the
+stream time (greatest event time among counted records) and the highest
+offset already processed.  Each micro-batch's rows of a partition are sorted
+by offset, repeated positions are dropped, invalid times are repaired from the
+greatest earlier valid time, stream time advances over the counted rows, and
+every counted row is flagged ``kept`` while its tumbling window ends after
+stream time minus the grace period: the same per-record rule as the batch
+queries, carried across micro-batches and restarts by the state store.
+
+Micro-batches of a partition must not go back in offsets (a file or Kafka
+source delivers them in order).  Bound the batch size on the source; the rows
+of one partition in one batch meet in one task.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
+
+from sluice.operators.timing import DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
+
+# Ship this module's functions to the Python workers by value, so a stream runs even where
+# the package is not installed next to the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
+                           StructField("stream_us", LongType()),
+                           StructField("last_offset", LongType())])
+_NONE = np.iinfo("int64").min
+
+
+def _micros(ts: pd.Series) -> np.ndarray:
+    null = ts.isna().to_numpy()
+    us = ts.fillna(pd.Timestamp(0)).astype("datetime64[us]").astype("int64").to_numpy()
+    return np.where(null, _NONE, us)
+
+
+def _timestamps(us: np.ndarray, index) -> pd.Series:
+    # int64 minimum is NaT in datetime64, so missing values need no float detour.
+    return pd.Series(np.asarray(us, dtype="int64").astype("datetime64[us]"), index=index)
+
+
+def _step(batches: Iterator[pd.DataFrame], state: GroupState, counted_col: str | None,
+          size_ms: int, grace_ms: int):
+    pdf = pd.concat(list(batches), ignore_index=True)
+    prior, stream, last = (_NONE, _NONE, None)
+    if state.exists:
+        p, s, last = state.get
+        prior = _NONE if p is None else p
+        stream = _NONE if s is None else s
+    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
+    if last is not None:
+        pdf = pdf[pdf["offset"] > last]
+    if not len(pdf):
+        return
+    us = _micros(pdf["timestamp"])
+    valid = (us != _NONE) & (us >= 0)
+    running = np.maximum.accumulate(np.where(valid, us, _NONE))
+    before = np.maximum(np.concatenate([[_NONE], running[:-1]]), prior)
+    event = np.where(valid, us, before)
+    pdf["event_time"] = _timestamps(event, pdf.index)
+    new_prior = max(prior, int(running[-1]))
+    if counted_col is not None:
+        flags = pdf[counted_col].astype("boolean").fillna(False).to_numpy(dtype=bool)
+        counted = flags & (event != _NONE)
+        stream_now = np.maximum(np.maximum.accumulate(np.where(counted, event, _NONE)), stream)
+        window_end_ms = np.floor_divide(event, 1000 * size_ms) * size_ms + size_ms
+        kept = counted & (window_end_ms > np.floor_divide(stream_now, 1000) - grace_ms)
+        pdf["stream_time"] = _timestamps(np.where(counted, stream_now, _NONE), pdf.index)
+        pdf["kept"] = kept
+        stream = max(stream, int(stream_now[-1]))
+    state.update((None if new_prior == _NONE else new_prior, None if stream == _NONE else stream,
+                  int(pdf["offset"].iloc[-1])))
+    yield pdf
+
+
+def graced_stream(records: DataFrame, counted_col: str | None = "counted",
+                  size_ms: int = DEFAULT_WINDOW_MS, grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
+    """Add ``event_time`` and, when ``counted_col`` is given, ``stream_time`` and ``kept``
+    to a streaming DataFrame of records (``topic, partition, offset, timestamp`` plus any
+    columns, which pass through)."""
+    extra = [StructField("event_time", TimestampType())]
+    if counted_col is not None:
+        extra += [StructField("stream_time", TimestampType()), StructField("kept", BooleanType())]
+    schema = StructType(records.schema.fields + extra)
+
+    def fn(key, batches, state):
+        return _step(batches, state, counted_col, size_ms, grace_ms)
+
+    return records.groupBy("topic", "partition").applyInPandasWithState(
+        fn, outputStructType=schema, stateStructType=STATE_SCHEMA, outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout)

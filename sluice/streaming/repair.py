@@ -14,14 +14,20 @@ or ``maxBytesPerTrigger`` on the source.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+# Ship this module's functions to the Python workers by value, so a stream runs even where
+# the package is not installed next to the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
                            StructField("last_offset", LongType())])
 
@@ -49,9 +55,8 @@ def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_c
         if prior is not None:
             before = np.maximum(before, prior)
         repaired = np.where(valid, us, before)
-        has = valid | (before != np.iinfo("int64").min)
-        rep = pd.Series(repaired, index=pdf.index).where(has)
-        pdf[out_col] = pd.to_datetime(rep, unit="us")
+        # int64 minimum (no earlier valid time) is NaT in datetime64.
+        pdf[out_col] = pd.Series(repaired.astype("int64").astype("datetime64[us]"), index=pdf.index)
         new_max = running[-1] if prior is None else max(prior, running[-1])
         state.update((None if new_max == np.iinfo("int64").min else int(new_max),
                       int(pdf["offset"].iloc[-1])))

@@ -45,10 +45,19 @@ class CountStore:
     ``snapshots/upto=<n>/`` holds the whole table as of batch ``n`` (written by
     :meth:`compact`); reads start from the newest snapshot and apply the
     change sets of later batches.
+
+    With ``combine="latest"`` a change set holds new totals, which replace
+    earlier ones (a streaming aggregation in update mode emits these).  With
+    ``combine="sum"`` a change set holds the counts a batch added, which sum
+    up (a job counting each batch on its own emits these).  Either way a
+    re-run batch overwrites its own change set, so nothing is counted twice.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, combine: str = "latest"):
+        if combine not in ("latest", "sum"):
+            raise ValueError("combine must be 'latest' or 'sum'")
         self.path = path.rstrip("/")
+        self.combine = combine
 
     @property
     def changes(self) -> str:
@@ -80,6 +89,9 @@ class CountStore:
         raw = parts[0]
         for extra in parts[1:]:
             raw = raw.unionByName(extra)
+        if self.combine == "sum":
+            return raw.groupBy(*KEY).agg(F.max("window_end").alias("window_end"),
+                                         F.sum("cnt").cast("long").alias("cnt")).select(*COLUMNS)
         latest = raw.groupBy(*KEY).agg(F.max_by(F.struct("window_end", "cnt"), "batch_id").alias("v"))
         return latest.select("key", "window_start", "v.window_end", "v.cnt")
 

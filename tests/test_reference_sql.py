@@ -32,8 +32,7 @@ CASES = {
     "device_window_counts": (alert_counts.device_window_counts, ref.DEVICE_WINDOW_COUNTS_SQL),
     "late_record_drop": (alert_counts.late_record_drop, ref.LATE_RECORD_DROP_SQL),
     "late_record_report": (alert_counts.late_record_report, ref.LATE_RECORD_REPORT_SQL),
-    "fused_readings_alert_counts": (alert_counts.fused_readings_alert_counts,
-                                    ref.FUSED_READINGS_ALERT_COUNTS_SQL),
+    "alert_counts_with_grace": (alert_counts.alert_counts_with_grace, ref.FUSED_READINGS_ALERT_COUNTS_SQL),
     "per_record_running_counts": (alert_counts.per_record_running_counts, ref.PER_RECORD_RUNNING_COUNTS_SQL),
     "readings_to_alert_topic": (routing.readings_to_alert_topic, ref.READINGS_TO_ALERT_TOPIC_SQL),
     "safe_route_job": (routing.safe_route_job, ref.SAFE_ROUTE_JOB_SQL),
@@ -41,7 +40,8 @@ CASES = {
     "assessment_decode": (assessments.assessment_decode, ref.ASSESSMENT_DECODE_SQL),
     "assessment_rule_audit": (assessments.assessment_rule_audit, ref.ASSESSMENT_RULE_AUDIT_SQL),
     "payload_value_counts": (assessments.payload_value_counts, ref.PAYLOAD_VALUE_COUNTS_SQL),
-    "alert_counts_event_time": (assessments.alert_counts_event_time, ref.ALERT_COUNTS_EVENT_TIME_SQL),
+    "assessment_counts_with_grace": (assessments.assessment_counts_with_grace,
+                                     ref.ALERT_COUNTS_EVENT_TIME_SQL),
     "poll_time_stamp": (assessments.poll_time_stamp, ref.POLL_TIME_STAMP_SQL),
     "alert_counts_by_poll_time": (assessments.alert_counts_by_poll_time, ref.ALERT_COUNTS_BY_POLL_TIME_SQL),
     "at_least_once_window_counts": (assessments.at_least_once_window_counts,
@@ -62,6 +62,8 @@ CASES = {
 }
 
 STREAMING_CASES = {
+    "fused_readings_alert_counts": (live.fused_readings_alert_counts, ref.FUSED_READINGS_ALERT_COUNTS_SQL),
+    "alert_counts_event_time": (live.alert_counts_event_time, ref.ALERT_COUNTS_EVENT_TIME_SQL),
     "readings_table_upsert": (live.readings_table_upsert, ref.READINGS_TABLE_UPSERT_SQL),
     "count_store_upsert": (live.count_store_upsert, ref.COUNT_STORE_UPSERT_SQL),
     "count_store_scan": (live.count_store_scan, ref.COUNT_STORE_SCAN_SQL),
