@@ -71,16 +71,19 @@ def running_max(df: DataFrame, value: Column, out: str, *, partition_cols=("topi
 
 
 def with_previous(df: DataFrame, cols: list[str], *, partition_cols, order_cols: list[str],
-                  bucket_col: Column, prefix: str = "previous_") -> DataFrame:
+                  bucket_col: Column | None = None, prefix: str = "previous_") -> DataFrame:
     """Add ``previous_<c>`` for each of ``cols``: the value on the row just before,
     in ``order_cols`` order within ``partition_cols`` (null on the first row).
 
     ``bucket_col`` must be non-decreasing in ``order_cols`` (a coarse cut of the
     first ordering column); rows of one bucket are ordered by one task and the
     first row of a bucket takes the last row of the nearest earlier bucket.
+    Without ``bucket_col`` the range column ``_bkt`` of :func:`cluster_positions`
+    is used (and kept).
     """
     pcols = list(partition_cols)
-    keyed = df.withColumn("_bkt", bucket_col)
+    had_bucket = bucket_col is None
+    keyed = df if had_bucket else df.withColumn("_bkt", bucket_col)
     within = Window.partitionBy(*pcols, "_bkt").orderBy(*order_cols)
     order_struct = F.struct(*[F.col(c) for c in order_cols])
     last = keyed.groupBy(*pcols, "_bkt").agg(
@@ -94,7 +97,7 @@ def with_previous(df: DataFrame, cols: list[str], *, partition_cols, order_cols:
     for c in cols:
         out = out.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col("_carry")[c])
                              .otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_bkt", "_rn", "_carry", *[f"_lag_{c}" for c in cols])
+    return out.drop("_rn", "_carry", *[f"_lag_{c}" for c in cols], *([] if had_bucket else ["_bkt"]))
 
 
 def running_count(df: DataFrame, out: str, *, group_cols: list[str], order_cols: list[str],

@@ -115,8 +115,16 @@ def distinct_assessments(spark: SparkSession, base: str, topics=None,
 def first_consumption(spark: SparkSession, base: str, group_id: str | None = None,
                       topic: str | None = None) -> DataFrame:
     """Earliest poll per group and record: ``group_id, topic, partition, offset,
-    processing_time, consumed_times``."""
-    return (consumed(spark, base, group_id, topic)
-            .groupBy("group_id", "topic", "partition", "offset")
-            .agg(F.min("consumed_at").alias("processing_time"),
-                 F.count(F.lit(1)).alias("consumed_times")))
+    processing_time, consumed_times``.
+
+    For one group the aggregation is keyed on the record position alone, so it
+    comes out partitioned like the deduplicated records it is joined with and
+    the join adds no shuffle.
+    """
+    polls = consumed(spark, base, group_id, topic)
+    keys = ["topic", "partition", "offset"] if group_id is not None else ["group_id", "topic", "partition", "offset"]
+    out = polls.groupBy(*keys).agg(F.min("consumed_at").alias("processing_time"),
+                                   F.count(F.lit(1)).alias("consumed_times"))
+    if group_id is not None:
+        out = out.select(F.lit(group_id).alias("group_id"), *out.columns)
+    return out

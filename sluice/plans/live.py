@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from sluice.functions import rules
 from sluice.functions.codec import with_reading
-from sluice.operators.timing import DAY_MS, DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
+from sluice.operators.timing import DAY_MS, DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS, stamp_processing_time
 from sluice.plans.assessments import poll_stamped, poll_time_counted, scan_lines
 from sluice.plans.common import messages
 from sluice.session import work_dir
-from sluice.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, is_valid_time
+from sluice.sources.topics import ENVELOPE_COLUMNS, is_valid_time, read_topic_stream
 from sluice.streaming.jobs import (counted_stream, run_until_idle, start_counter, wait_for_batches,
                                    write_replay)
 from sluice.streaming.repair import repair_times_stream
@@ -100,9 +100,8 @@ def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Alert counts per key per 5-second window of the live wall clock when the counter reads the
     alert topic, as the reference topology counts (not reproducible between runs)."""
     folder = _run_folder(spark, "wall-clock-counts")
-    stream = (spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", "facility_assessments*")
-              .parquet(base).filter(F.col("topic") == rules.ALERT_TOPIC)
-              .withColumn("processing_time", F.current_timestamp()))
+    stream = stamp_processing_time(
+        read_topic_stream(spark, base, "facility_assessments*").filter(F.col("topic") == rules.ALERT_TOPIC))
     store = CountStore(f"{folder}/store")
     run_until_idle(start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint"))
     return store.read(spark)

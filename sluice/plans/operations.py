@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
-from sluice.operators.ordered import with_previous
+from sluice.operators.ordered import cluster_positions, with_previous
 from sluice.operators.positions import first_commits, latest_commits
 from sluice.plans.common import assessments, commits, consumed, messages
 from sluice.sources.topics import ENVELOPE_COLUMNS, distinct_records, from_positions, is_valid_time
@@ -41,10 +41,9 @@ def topic_partition_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Holes between consecutive offsets of each topic partition, with the number missing."""
-    offsets = all_records(spark, base).select("topic", "partition", "offset").distinct()
-    bucket = F.floor(F.col("offset") / F.lit(GAP_BUCKET)).cast("long")
-    df = with_previous(offsets, ["offset"], partition_cols=["topic", "partition"],
-                       order_cols=["offset"], bucket_col=bucket)
+    offsets = cluster_positions(all_records(spark, base).select("topic", "partition", "offset"),
+                                bucket=GAP_BUCKET)
+    df = with_previous(offsets, ["offset"], partition_cols=["topic", "partition"], order_cols=["offset"])
     df = df.filter(F.col("previous_offset").isNotNull() & (F.col("offset") - F.col("previous_offset") > 1))
     return df.select("topic", "partition", F.col("previous_offset").alias("after_offset"),
                      F.col("offset").alias("before_offset"),
@@ -110,10 +109,14 @@ def reprocessed_records(spark: SparkSession, base: str) -> DataFrame:
 
 def offset_reset_events(spark: SparkSession, base: str) -> DataFrame:
     """Commits where a group's position moved backwards from the commit just before it."""
-    df = commits(spark, base).dropDuplicates()
+    group = ["group_id", "topic", "partition"]
     bucket = F.floor(F.unix_micros("commit_time") / F.lit(COMMIT_BUCKET_US)).cast("long")
-    df = with_previous(df, ["committed_offset"], partition_cols=["group_id", "topic", "partition"],
-                       order_cols=["commit_time", "committed_offset"], bucket_col=bucket)
+    raw = commits(spark, base)
+    # One shuffle by (group, partition, day of commit) serves the dedup and the ordered scan.
+    df = (raw.withColumn("_bkt", bucket).repartition(*group, "_bkt")
+             .dropDuplicates([*raw.columns, "_bkt"]))
+    df = with_previous(df, ["committed_offset"], partition_cols=group,
+                       order_cols=["commit_time", "committed_offset"])
     return (df.filter(F.col("committed_offset") < F.col("previous_committed_offset"))
               .select("group_id", "topic", "partition", "commit_time",
                       F.col("previous_committed_offset").alias("previous_offset"), "committed_offset"))

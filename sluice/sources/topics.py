@@ -128,3 +128,43 @@ def write_topic(df: DataFrame, path: str, mode: str = "append",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def saved_positions(spark: SparkSession, positions: DataFrame, checkpoint: str) -> DataFrame:
+    """Start positions fixed at a reader's first start and reused on every restart.
+
+    The first call writes ``positions`` to ``<checkpoint>/start_positions``;
+    later calls read that copy back and ignore ``positions``, so a restarted
+    "latest offset" reader keeps the starting point of its first run.
+    """
+    path = f"{checkpoint.rstrip('/')}/start_positions"
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        positions.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_topic_latest_stream(spark: SparkSession, folder: str, positions: DataFrame, checkpoint: str,
+                             file_glob: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """A topic stream that skips the backlog present at the reader's first start.
+
+    ``positions`` holds ``topic, partition, start_offset`` (one row per
+    partition); it is saved beside ``checkpoint`` on the first start and the
+    saved copy is used after restarts.  Partitions without a position give no
+    rows.  The positions table is joined to each micro-batch as a static table.
+    """
+    starts = saved_positions(spark, positions, checkpoint)
+    return from_positions(read_topic_stream(spark, folder, file_glob, max_files_per_trigger), starts)
+
+
+def publish(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Bulk-load records into a file topic as key plus JSON value, keeping any source-position
+    and time columns present (``source_partition``, ``source_offset``, ``timestamp``)."""
+    keep = [c for c in ["key", "value", "timestamp", "source_partition", "source_offset"] if c in df.columns]
+    write_topic(df.select(*keep), path, mode=mode)
