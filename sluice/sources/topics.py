@@ -22,8 +22,6 @@ CONSUMED_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, `offset` BIG
 COMMITS_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, committed_offset BIGINT, "
                   "commit_time TIMESTAMP, metadata STRING")
 
-# Epoch start: record times before it are invalid (-1 ms marks a missing producer time).
-EPOCH = "1970-01-01 00:00:00"
 
 
 def table_path(base: str, name: str) -> str:
@@ -100,8 +98,10 @@ def distinct_records(df: DataFrame, position: list[str] | None = None) -> DataFr
 
 
 def is_valid_time(ts: Column) -> Column:
-    """A record time is valid from the epoch on; earlier values mark a missing time."""
-    return ts >= F.lit(EPOCH).cast("timestamp")
+    """A record time is valid from the epoch (1970-01-01T00:00:00Z) on; earlier values, such
+    as the -1 ms producers write when they have no time, mark a missing time.  Compared on
+    epoch microseconds, so the session time zone plays no part."""
+    return F.unix_micros(ts) >= F.lit(0)
 
 
 def from_positions(records: DataFrame, positions: DataFrame, offset_col: str = "start_offset",
