@@ -180,3 +180,13 @@ def partition_stream_time(spark: SparkSession, base: str) -> DataFrame:
                    F.count(F.when(~valid, 1)).alias("invalid_records"),
                    F.count(F.when(late, 1)).alias("out_of_order"),
                    F.coalesce(F.max(F.when(late, delay)), F.lit(0)).cast("long").alias("max_delay_ms")))
+
+
+def quarantine_reason_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Failing readings per hour of event time and reason, to see when a producer started
+    sending bad payloads.  Records without any event time fall under a null hour."""
+    hour_us = 3_600_000_000
+    hour = F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(hour_us)).cast("long") * F.lit(hour_us))
+    return (validation_failures(spark, base)
+            .groupBy(hour.alias("hour"), "reason")
+            .agg(F.count(F.lit(1)).alias("records")))

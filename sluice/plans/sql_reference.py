@@ -524,3 +524,26 @@ SELECT r.topic, r."partition", r."offset", r.key, r.value, r."timestamp"
 FROM recs_all r JOIN starts s USING (topic, "partition")
 WHERE r.topic = 'level-standard' AND r."offset" >= s.start_offset
 """
+
+STUCK_SENSOR_REPORT_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM facility_assessments
+), marked AS (
+  SELECT *, value IS NULL OR value IS DISTINCT FROM lag(value) OVER w AS starts
+  FROM recs WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+), runs AS (
+  SELECT *, max(CASE WHEN starts THEN "offset" END) OVER (
+              PARTITION BY topic, "partition" ORDER BY "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start
+  FROM marked
+)
+SELECT topic, "partition", run_start AS first_offset, max("offset") AS last_offset, arg_min(key, "offset") AS key,
+       count(*) AS records, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM runs WHERE value IS NOT NULL GROUP BY topic, "partition", run_start HAVING count(*) >= 2
+"""
+
+QUARANTINE_REASON_TREND_SQL = READINGS_CTE + _FAILURES + """
+SELECT make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000)::TIMESTAMPTZ AS hour, reason,
+       count(*) AS records
+FROM failures WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -59,6 +59,8 @@ CASES = {
     "reprocessed_records": (operations.reprocessed_records, ref.REPROCESSED_RECORDS_SQL),
     "offset_reset_events": (operations.offset_reset_events, ref.OFFSET_RESET_EVENTS_SQL),
     "latest_start_read": (operations.latest_start_read, ref.LATEST_START_READ_SQL),
+    "stuck_sensor_report": (operations.stuck_sensor_report, ref.STUCK_SENSOR_REPORT_SQL),
+    "quarantine_reason_trend": (readings.quarantine_reason_trend, ref.QUARANTINE_REASON_TREND_SQL),
 }
 
 STREAMING_CASES = {
