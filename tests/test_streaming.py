@@ -27,7 +27,8 @@ def envelope_rows():
     rows = []
     for p in (0, 1):
         for o in range(40):
-            ts = BAD_TIME if (o == 0 or o % 13 == 5) else T0 + timedelta(seconds=3 * o - (40 if o % 7 == 3 else 0))
+            late = 40 if o % 7 == 3 else (2 * 86_400 if o % 19 == 7 else 0)
+            ts = BAD_TIME if (o == 0 or o % 13 == 5) else T0 + timedelta(seconds=3 * o - late)
             depth = 500 + (o * 7 + p) % 40
             value = None if o % 17 == 9 else f'{{"deepNum":{depth},"macId":"m{p}","facilityName":"f"}}'
             key = None if o % 11 == 4 else f"10{o % 3}"
@@ -116,3 +117,35 @@ def test_classifier_stream_restart_loses_and_repeats_nothing(spark, scratch):
     distinct = {(p, o) for (_, _, _, p, o, _) in rows}
     assert len(positions) + quarantine.count() == len(distinct)
     assert alerts.filter(~F.col("value").contains('"isWarn":true')).count() == 0
+
+
+def test_event_time_counter_equals_batch_across_restart(spark, scratch):
+    from sluice.operators.counting import count_key_windows
+    from sluice.operators.ordered import cluster_positions
+    from sluice.operators.timing import repair_times, stream_times, within_grace
+    from sluice.functions.codec import with_reading
+    from sluice.streaming.jobs import readings_for_counting, start_event_time_counter
+
+    rows = envelope_rows()
+    df = write_slices(spark, rows, f"{scratch}/in")
+    # Batch rule on the same rows.
+    decoded = with_reading(df)
+    counted = F.col("is_valid") & rules.is_alert(F.col("deep_num")) & F.col("key").isNotNull()
+    timed = repair_times(cluster_positions(decoded.select("topic", "partition", "offset", "timestamp", "key",
+                                                          "is_valid", "deep_num")))
+    cond = counted & F.col("event_time").isNotNull()
+    kept = stream_times(timed, cond).filter(cond).filter(within_grace(F.col("event_time"), F.col("stream_time")))
+    expected = sorted(map(tuple, count_key_windows(kept, "event_time", 5000).collect()))
+
+    src, store = f"{scratch}/src", CountStore(f"{scratch}/store", combine="sum")
+    for i in range(4):
+        spark.read.parquet(f"{scratch}/in/slice={i}").write.mode("append").parquet(f"{src}/batch={i}")
+        stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        records, flag = readings_for_counting(stream)
+        run_until_idle(start_event_time_counter(records, flag, store, f"{scratch}/ckpt",
+                                                quarantine_dir=f"{scratch}/quarantine"))
+    assert sorted(map(tuple, store.read(spark).collect())) == expected
+    assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
+    dropped = stream_times(timed, cond).filter(cond).filter(
+        ~within_grace(F.col("event_time"), F.col("stream_time"))).count()
+    assert dropped > 0
