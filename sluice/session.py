@@ -44,10 +44,14 @@ def work_dir(spark: SparkSession) -> str:
 
     Jobs that materialise tables or checkpoints put them under this folder, so
     that every executor (and a restarted job) sees them.  It is read from the
-    session; a job never invents a machine-local folder.
+    session.  Only a local-mode session without one gets a fresh scratch
+    folder (there the machine is the whole cluster); on a cluster an unset
+    folder is an error rather than a machine-local guess.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sluice-work-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
