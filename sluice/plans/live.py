@@ -98,7 +98,8 @@ def running_store_scan(spark: SparkSession, base: str, batches_before_scan: int
 
 def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Alert counts per key per 5-second window of the live wall clock when the counter reads the
-    alert topic, as the reference topology counts (not reproducible between runs)."""
+    alert topic: the counting job with processing time taken from the clock, as a stream
+    processor without a timestamp extractor counts (not reproducible between runs)."""
     folder = _run_folder(spark, "wall-clock-counts")
     stream = stamp_processing_time(
         read_topic_stream(spark, base, "facility_assessments*").filter(F.col("topic") == rules.ALERT_TOPIC))
