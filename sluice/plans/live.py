@@ -149,14 +149,17 @@ def readings_table_upsert(spark: SparkSession, base: str, batches: int = 4) -> D
     """Load the readings topic into the typed readings table in batches, merging each batch on
     (topic, partition, offset) so that only new positions are inserted.
 
-    The topic is cut into ``batches`` offset ranges; the last batch is loaded
-    twice to show that a rerun adds nothing.
+    The decoded, timed rows are written once to the work folder (cutting the
+    lineage), then loaded in ``batches`` offset ranges; the last batch is
+    loaded twice to show that a rerun adds nothing.
     """
     from sluice.plans.routing import readings_table_rows
     from sluice.streaming.tables import PositionTable
 
     folder = _run_folder(spark, "readings-table")
-    rows = readings_table_rows(spark, base)
+    readings_table_rows(spark, base).write.mode("overwrite").parquet(f"{folder}/input")
+    rows = spark.read.parquet(f"{folder}/input")
+    # Offset bounds: one row of two numbers, used to cut the load into batches.
     bounds = rows.agg(F.min("offset"), F.max("offset")).first()
     table = PositionTable(f"{folder}/table")
     if bounds[0] is not None:
@@ -164,9 +167,9 @@ def readings_table_upsert(spark: SparkSession, base: str, batches: int = 4) -> D
         step = max(1, (hi - lo + batches) // batches)
         cuts = [lo + i * step for i in range(batches)] + [hi + 1]
         plan = list(range(batches)) + [batches - 1]
-        for batch_id, i in enumerate(plan):
+        for load_id, i in enumerate(plan):
             part = rows.filter((F.col("offset") >= cuts[i]) & (F.col("offset") < cuts[i + 1]))
-            table.merge(spark, part, batch_id)
+            table.merge(spark, part, load_id)
     loaded = table.read(spark)
     return (loaded if loaded is not None else rows.limit(0)).drop("topic")
 
