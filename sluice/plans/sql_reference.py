@@ -51,8 +51,8 @@ WITH recs AS (
 """
 
 TUMBLING_ALERT_COUNTS_SQL = READINGS_CTE + r"""
-SELECT key, make_timestamp(epoch_us(event_time) // 5000000 * 5000000)::TIMESTAMPTZ AS window_start,
-       make_timestamp(epoch_us(event_time) // 5000000 * 5000000 + 5000000)::TIMESTAMPTZ AS window_end,
+SELECT key, (to_timestamp(0) + to_microseconds(epoch_us(event_time) // 5000000 * 5000000)) AS window_start,
+       (to_timestamp(0) + to_microseconds(epoch_us(event_time) // 5000000 * 5000000 + 5000000)) AS window_end,
        count(*) AS cnt
 FROM counted GROUP BY ALL
 """
@@ -62,11 +62,11 @@ _MS = "epoch_ms({t})"
 
 
 def _bucket_start(t: str, size_ms: int) -> str:
-    return f"make_timestamp(epoch_us({t}) // {size_ms * 1000} * {size_ms * 1000})::TIMESTAMPTZ"
+    return f"(to_timestamp(0) + to_microseconds(epoch_us({t}) // {size_ms * 1000} * {size_ms * 1000}))"
 
 
 def _bucket_end(t: str, size_ms: int) -> str:
-    return f"make_timestamp(epoch_us({t}) // {size_ms * 1000} * {size_ms * 1000} + {size_ms * 1000})::TIMESTAMPTZ"
+    return f"(to_timestamp(0) + to_microseconds(epoch_us({t}) // {size_ms * 1000} * {size_ms * 1000} + {size_ms * 1000}))"
 
 
 ALERT_SUFFIX_SQL = "'号水位线已经超出预警标准!'"
@@ -192,8 +192,8 @@ HOPPING_ALERT_COUNTS_SQL = READINGS_CTE + """
   SELECT key, (epoch_us(event_time) // 21600000000 - i) * 21600000000 AS start_us
   FROM counted, range(4) r(i)
 )
-SELECT key, make_timestamp(start_us)::TIMESTAMPTZ AS window_start,
-       make_timestamp(start_us + 86400000000)::TIMESTAMPTZ AS window_end, count(*) AS cnt
+SELECT key, (to_timestamp(0) + to_microseconds(start_us)) AS window_start,
+       (to_timestamp(0) + to_microseconds(start_us + 86400000000)) AS window_end, count(*) AS cnt
 FROM hops GROUP BY ALL
 """
 
@@ -543,7 +543,7 @@ FROM runs WHERE value IS NOT NULL GROUP BY topic, "partition", run_start HAVING
 """
 
 QUARANTINE_REASON_TREND_SQL = READINGS_CTE + _FAILURES + """
-SELECT make_timestamp(epoch_us(event_time) // 3600000000 * 3600000000)::TIMESTAMPTZ AS hour, reason,
+SELECT (to_timestamp(0) + to_microseconds(epoch_us(event_time) // 3600000000 * 3600000000)) AS hour, reason,
        count(*) AS records
 FROM failures WHERE reason IS NOT NULL GROUP BY ALL
 """

@@ -13,7 +13,8 @@ TABLES = ["facility_messages", "facility_assessments", "consumed_records", "offs
 
 def duck(base: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC zone on purpose: the statements must not depend on it.
+    con.execute("SET TimeZone = 'America/Los_Angeles'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     return con
