@@ -9,6 +9,7 @@ read back from there.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,24 @@ from sluice.streaming.store import CountStore
 REPLAY_BATCHES = 4
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` state partitions (default: the cluster's
+    parallelism).
+
+    A stateful query fixes its partition count at its first start and keeps it
+    in the checkpoint; a streaming query copies the session settings when it
+    starts, so the setting is only changed around the start call.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
@@ -52,8 +71,9 @@ def poll_time_store(spark: SparkSession, base: str, folder: str | None = None,
     stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
                        .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
     store = CountStore(f"{folder}/store")
-    query = start_counter(counted_stream(stream, "processing_time", size_ms), store,
-                          f"{folder}/checkpoint", lines_dir=f"{folder}/lines")
+    with state_partitions(spark):
+        query = start_counter(counted_stream(stream, "processing_time", size_ms), store,
+                              f"{folder}/checkpoint", lines_dir=f"{folder}/lines")
     run_until_idle(query)
     return store
 
@@ -87,7 +107,8 @@ def running_store_scan(spark: SparkSession, base: str, batches_before_scan: int
     stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
                        .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
     store = CountStore(f"{folder}/store")
-    query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
+    with state_partitions(spark):
+        query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
     try:
         wait_for_batches(query, batches_before_scan)
         scan_lines(store.read(spark)).write.mode("overwrite").parquet(f"{folder}/scan")
@@ -104,7 +125,9 @@ def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     stream = stamp_processing_time(
         read_topic_stream(spark, base, "facility_assessments*").filter(F.col("topic") == rules.ALERT_TOPIC))
     store = CountStore(f"{folder}/store")
-    run_until_idle(start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint"))
+    with state_partitions(spark):
+        query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
+    run_until_idle(query)
     return store.read(spark)
 
 
@@ -126,7 +149,9 @@ def watermark_window_counts(spark: SparkSession, base: str, size_ms: int = DEFAU
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
     store = CountStore(f"{folder}/store")
-    run_until_idle(start_counter(counts, store, f"{folder}/checkpoint"))
+    with state_partitions(spark):
+        query = start_counter(counts, store, f"{folder}/checkpoint")
+    run_until_idle(query)
     return store.read(spark)
 
 
@@ -137,8 +162,9 @@ def streaming_timestamp_repair(spark: SparkSession, base: str) -> DataFrame:
     raw = messages(spark, base).select("topic", "partition", "offset", "timestamp")
     stream = _replayed(spark, raw, "offset", folder)
     repaired = repair_times_stream(stream)
-    query = (repaired.writeStream.format("parquet").option("path", f"{folder}/out")
-             .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())
+    with state_partitions(spark):
+        query = (repaired.writeStream.format("parquet").option("path", f"{folder}/out")
+                 .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())
     run_until_idle(query)
     return (spark.read.schema("topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP, "
                               "repaired_time TIMESTAMP").parquet(f"{folder}/out")
@@ -190,8 +216,10 @@ def fused_readings_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     folder = _run_folder(spark, "fused-counts")
     decoded, counted = readings_for_counting(_replayed_topic(spark, messages(spark, base), folder))
     store = CountStore(f"{folder}/store", combine="sum")
-    run_until_idle(start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
-                                            quarantine_dir=f"{folder}/quarantine"))
+    with state_partitions(spark):
+        query = start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
+                                         quarantine_dir=f"{folder}/quarantine")
+    run_until_idle(query)
     return store.read(spark)
 
 
@@ -204,6 +232,8 @@ def alert_counts_event_time(spark: SparkSession, base: str) -> DataFrame:
     raw = assessments(spark, base, [rules.ALERT_TOPIC])
     decoded, counted = assessments_for_counting(_replayed_topic(spark, raw, folder))
     store = CountStore(f"{folder}/store", combine="sum")
-    run_until_idle(start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
-                                            quarantine_dir=f"{folder}/quarantine"))
+    with state_partitions(spark):
+        query = start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
+                                         quarantine_dir=f"{folder}/quarantine")
+    run_until_idle(query)
     return store.read(spark)
