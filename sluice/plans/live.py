@@ -122,8 +122,12 @@ def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     alert topic: the counting job with processing time taken from the clock, as a stream
     processor without a timestamp extractor counts (not reproducible between runs)."""
     folder = _run_folder(spark, "wall-clock-counts")
-    stream = stamp_processing_time(
+    # Copies of a position in the dump are read in the same moment: drop them with
+    # state bounded by an hour of processing time.
+    stream = (stamp_processing_time(
         read_topic_stream(spark, base, "facility_assessments*").filter(F.col("topic") == rules.ALERT_TOPIC))
+        .withWatermark("processing_time", "1 hour")
+        .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     store = CountStore(f"{folder}/store")
     with state_partitions(spark):
         query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
