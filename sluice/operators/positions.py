@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions import rules
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -30,9 +29,3 @@ def first_commits(commits: DataFrame, group_id: str) -> DataFrame:
             .groupBy("topic", "partition")
             .agg(F.min(F.struct("commit_time", "committed_offset")).alias("_first"))
             .select("topic", "partition", F.col("_first.committed_offset").alias("start_offset")))
-
-
-def group_topics(group_map: dict[str, str] | None = None, spark=None) -> DataFrame:
-    """The (group_id, topic) pairs each group reads, as a tiny table."""
-    pairs = list((group_map or rules.GROUP_TOPICS).items())
-    return spark.createDataFrame(pairs, "group_id STRING, topic STRING")

@@ -108,16 +108,3 @@ class CountStore:
             cutoff = F.lit(stream_time).cast("timestamp") - F.expr(f"INTERVAL {int(retention_ms)} MILLISECONDS")
             table = table.filter(F.col("window_start") > cutoff)
         table.select(*COLUMNS).write.mode("overwrite").parquet(f"{self.snapshots}/upto={int(upto)}")
-
-
-def expire_windows(counts: DataFrame, stream_time_col_df: DataFrame, retention_ms: int) -> DataFrame:
-    """Keep windows that start after stream time minus ``retention_ms``.
-
-    ``stream_time_col_df`` is a one-row DataFrame with column ``stream_time``;
-    it is cross-joined as a single value (one row, so the join is a broadcast
-    of one row).
-    """
-    cutoff = stream_time_col_df.select(
-        (F.col("stream_time") - F.expr(f"INTERVAL {int(retention_ms)} MILLISECONDS")).alias("_cutoff"))
-    return (counts.join(F.broadcast(cutoff), how="inner")
-                  .filter(F.col("window_start") > F.col("_cutoff")).drop("_cutoff"))
