@@ -241,3 +241,47 @@ def alert_counts_event_time(spark: SparkSession, base: str) -> DataFrame:
                                          quarantine_dir=f"{folder}/quarantine")
     run_until_idle(query)
     return store.read(spark)
+
+
+def _classifier_run(spark: SparkSession, base: str) -> str:
+    """Run the classifier stream over the readings topic (replayed in offset-range batches,
+    both routes on) and return the folder holding its topic folders."""
+    from sluice.streaming.jobs import start_classifier
+    folder = _run_folder(spark, "classifier")
+    stream = _replayed_topic(spark, messages(spark, base), folder)
+    with state_partitions(spark):
+        query = start_classifier(stream, f"{folder}/topics", f"{folder}/quarantine", f"{folder}/checkpoint",
+                                 route_safe=True)
+    run_until_idle(query)
+    return f"{folder}/topics"
+
+
+def _decoded_route(spark: SparkSession, topics_dir: str, topic: str | None = None) -> DataFrame:
+    from sluice.functions.codec import with_assessment
+    from sluice.streaming.jobs import read_routed
+    return with_assessment(read_routed(spark, topics_dir, topic))
+
+
+def readings_to_alert_topic(spark: SparkSession, base: str) -> DataFrame:
+    """The classifier job as a stream: readings read from the earliest offset with the envelope
+    schema, invalid or timeless records quarantined with a reason, alerts appended to the alert
+    topic as key plus JSON; the topic is read back and decoded."""
+    routed = _decoded_route(spark, _classifier_run(spark, base), rules.ALERT_TOPIC)
+    return routed.select("source_partition", "source_offset", "key", "value", "timestamp", "mac_id",
+                         "facility_name", "deep_num", "is_warn", "warn_message")
+
+
+def safe_route_job(spark: SparkSession, base: str) -> DataFrame:
+    """The second route as a stream: safe readings appended to the second topic with their
+    assessment JSON (null fields omitted), read back and decoded."""
+    routed = _decoded_route(spark, _classifier_run(spark, base), rules.SECOND_TOPIC)
+    return routed.select("source_partition", "source_offset", "key", "value", "timestamp",
+                         "mac_id", "facility_name", "deep_num", "is_warn", "warn_message")
+
+
+def routed_assessment_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Every valid, timed reading written by the classifier stream to exactly one of the two
+    topics, read back from the topic folders."""
+    routed = _decoded_route(spark, _classifier_run(spark, base))
+    return routed.select("source_partition", "source_offset", "topic", "key", "is_warn", "warn_message",
+                         "timestamp")

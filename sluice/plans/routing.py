@@ -1,8 +1,10 @@
-"""The classifier jobs: validate readings, classify them and route assessments to topics.
+"""The classifier in batch: validate readings, classify them and route assessments to topics.
 
-Each query returns the rows a job appends; the ``run_*`` functions perform
-the writes (topic folders as key plus JSON value, and a quarantine folder for
-records that would stop the classifier).
+The ``*_rows`` functions return the rows the classifier appends to each topic
+for a whole topic dump at once (the streaming job is
+:func:`sluice.streaming.jobs.start_classifier`); :func:`run_routing` performs
+the batch writes (topic folders as key plus JSON value, and a quarantine
+folder for records that would stop the classifier).
 """
 
 from __future__ import annotations
@@ -37,17 +39,17 @@ def _assessment_rows(df: DataFrame, keep_nulls: bool) -> DataFrame:
                      "mac_id", "facility_name", "deep_num", "is_warn", "warn_message")
 
 
-def readings_to_alert_topic(spark: SparkSession, base: str) -> DataFrame:
+def alert_topic_rows(spark: SparkSession, base: str) -> DataFrame:
     """The classifier job: alerts of valid, timed readings with their five-field JSON assessment."""
     return _assessment_rows(classified(spark, base).filter("is_warn"), keep_nulls=True)
 
 
-def safe_route_job(spark: SparkSession, base: str) -> DataFrame:
+def safe_topic_rows(spark: SparkSession, base: str) -> DataFrame:
     """The dormant second route: safe readings with their assessment JSON, null fields omitted."""
     return _assessment_rows(classified(spark, base).filter(~F.col("is_warn")), keep_nulls=False)
 
 
-def routed_assessment_topics(spark: SparkSession, base: str) -> DataFrame:
+def routed_topic_rows(spark: SparkSession, base: str) -> DataFrame:
     """Every valid, timed reading routed to exactly one topic: alerts to the standard topic,
     safe readings to the second."""
     df = classified(spark, base)
@@ -76,11 +78,6 @@ def readings_table_rows(spark: SparkSession, base: str) -> DataFrame:
                      "timestamp", "event_time")
 
 
-def readings_table_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The readings table keyed by position (see :func:`merge_new_positions` for batch loads)."""
-    return readings_table_rows(spark, base).drop("topic")
-
-
 def run_routing(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Write routed assessments to one folder per topic and failing records to a quarantine folder.
 

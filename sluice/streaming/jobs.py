@@ -39,29 +39,36 @@ def classified_stream(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD) ->
                     .withColumn("warn_message", rules.warn_message(F.col("key"), F.col("is_warn"))))
 
 
-def start_classifier(readings: DataFrame, out: str, checkpoint: str,
+def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str, checkpoint: str,
                      route_safe: bool = False, trigger_once: bool = False) -> StreamingQuery:
     """The classifier job: append alerts (and, with ``route_safe``, safe assessments) to topic
     folders as key plus JSON value, and quarantine records that cannot be classified.
 
-    ``<out>/<topic>/batch_id=<n>/`` and ``<out>/quarantine/batch_id=<n>/``.
+    Output: ``<topics_dir>/topic=<name>/batch_id=<n>/`` (key, value, timestamp,
+    source position) and ``<quarantine_dir>/batch_id=<n>/`` (position, raw
+    value, reason).  A batch re-run after a restart overwrites its own folders.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         routable = batch.filter(F.col("reason").isNull())
-        value = encode_assessment(F.col("mac_id"), F.col("facility_name"), F.col("deep_num"),
-                                  F.col("is_warn"), F.col("warn_message"))
-        rows = routable.select("key", value.alias("value"), F.col("event_time").alias("timestamp"),
-                               F.col("partition").alias("source_partition"),
-                               F.col("offset").alias("source_offset"), "is_warn")
-        rows.filter("is_warn").drop("is_warn").write.mode("overwrite").parquet(
-            f"{out}/{rules.ALERT_TOPIC}/batch_id={batch_id}")
+
+        def topic_rows(keep_nulls: bool) -> DataFrame:
+            value = encode_assessment(F.col("mac_id"), F.col("facility_name"), F.col("deep_num"),
+                                      F.col("is_warn"), F.col("warn_message"), keep_nulls=keep_nulls)
+            return routable.select("key", value.alias("value"), F.col("event_time").alias("timestamp"),
+                                   F.col("partition").alias("source_partition"),
+                                   F.col("offset").alias("source_offset"), "is_warn")
+
+        # The alert topic carries the five-field codec (nulls written); the second route
+        # uses the plain JSON writer, which omits null fields.
+        topic_rows(True).filter("is_warn").drop("is_warn").write.mode("overwrite").parquet(
+            f"{topics_dir}/topic={rules.ALERT_TOPIC}/batch_id={batch_id}")
         if route_safe:
-            rows.filter(~F.col("is_warn")).drop("is_warn").write.mode("overwrite").parquet(
-                f"{out}/{rules.SECOND_TOPIC}/batch_id={batch_id}")
+            topic_rows(False).filter(~F.col("is_warn")).drop("is_warn").write.mode("overwrite").parquet(
+                f"{topics_dir}/topic={rules.SECOND_TOPIC}/batch_id={batch_id}")
         (batch.filter(F.col("reason").isNotNull())
               .select("topic", "partition", "offset", "key", "value", "timestamp", "reason")
-              .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+              .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
         batch.unpersist()
 
     writer = (classified_stream(readings).writeStream.foreachBatch(write_batch)
@@ -71,6 +78,17 @@ def start_classifier(readings: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
+ROUTED_SCHEMA = ("key STRING, value STRING, `timestamp` TIMESTAMP, source_partition INT, "
+                 "source_offset BIGINT, topic STRING, batch_id BIGINT")
+
+
+def read_routed(spark: SparkSession, topics_dir: str, topic: str | None = None) -> DataFrame:
+    """Read the topic folders written by :func:`start_classifier` (with ``topic`` and
+    ``batch_id`` columns), optionally one topic only."""
+    df = spark.read.schema(ROUTED_SCHEMA).option("basePath", topics_dir).parquet(topics_dir)
+    return df if topic is None else df.filter(F.col("topic") == topic)
+
+
 def counted_stream(records: DataFrame, time_col: str, size_ms: int = DEFAULT_WINDOW_MS,
                    watermark_ms: int | None = None) -> DataFrame:
     """Count decodable, keyed assessment records per key and window of ``time_col``.

@@ -14,7 +14,7 @@ BATCH_QUERIES = [readings.reading_decode, readings.reading_validation, readings.
                  readings.daily_alert_share, alert_counts.tumbling_alert_counts,
                  alert_counts.per_record_running_counts, alert_counts.alert_counts_with_grace,
                  assessments.alert_counts_by_poll_time, assessments.consumption_latency_quantiles,
-                 operations.offset_gaps, operations.consumer_lag, routing.readings_to_alert_topic]
+                 operations.offset_gaps, operations.consumer_lag, routing.alert_topic_rows]
 
 
 def _plan(df) -> str:

@@ -34,9 +34,9 @@ CASES = {
     "late_record_report": (alert_counts.late_record_report, ref.LATE_RECORD_REPORT_SQL),
     "alert_counts_with_grace": (alert_counts.alert_counts_with_grace, ref.FUSED_READINGS_ALERT_COUNTS_SQL),
     "per_record_running_counts": (alert_counts.per_record_running_counts, ref.PER_RECORD_RUNNING_COUNTS_SQL),
-    "readings_to_alert_topic": (routing.readings_to_alert_topic, ref.READINGS_TO_ALERT_TOPIC_SQL),
-    "safe_route_job": (routing.safe_route_job, ref.SAFE_ROUTE_JOB_SQL),
-    "routed_assessment_topics": (routing.routed_assessment_topics, ref.ROUTED_ASSESSMENT_TOPICS_SQL),
+    "alert_topic_rows": (routing.alert_topic_rows, ref.READINGS_TO_ALERT_TOPIC_SQL),
+    "safe_topic_rows": (routing.safe_topic_rows, ref.SAFE_ROUTE_JOB_SQL),
+    "routed_topic_rows": (routing.routed_topic_rows, ref.ROUTED_ASSESSMENT_TOPICS_SQL),
     "assessment_decode": (assessments.assessment_decode, ref.ASSESSMENT_DECODE_SQL),
     "assessment_rule_audit": (assessments.assessment_rule_audit, ref.ASSESSMENT_RULE_AUDIT_SQL),
     "payload_value_counts": (assessments.payload_value_counts, ref.PAYLOAD_VALUE_COUNTS_SQL),
@@ -64,6 +64,9 @@ CASES = {
 }
 
 STREAMING_CASES = {
+    "readings_to_alert_topic": (live.readings_to_alert_topic, ref.READINGS_TO_ALERT_TOPIC_SQL),
+    "safe_route_job": (live.safe_route_job, ref.SAFE_ROUTE_JOB_SQL),
+    "routed_assessment_topics": (live.routed_assessment_topics, ref.ROUTED_ASSESSMENT_TOPICS_SQL),
     "fused_readings_alert_counts": (live.fused_readings_alert_counts, ref.FUSED_READINGS_ALERT_COUNTS_SQL),
     "alert_counts_event_time": (live.alert_counts_event_time, ref.ALERT_COUNTS_EVENT_TIME_SQL),
     "readings_table_upsert": (live.readings_table_upsert, ref.READINGS_TABLE_UPSERT_SQL),

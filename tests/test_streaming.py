@@ -11,7 +11,8 @@ from sluice.operators.counting import count_key_windows
 from sluice.operators.ordered import cluster_positions
 from sluice.operators.timing import repair_times
 from sluice.sources.topics import ENVELOPE_SCHEMA
-from sluice.streaming.jobs import counted_stream, run_until_idle, start_classifier, start_counter
+from sluice.streaming.jobs import (counted_stream, read_routed, run_until_idle, start_classifier,
+                                   start_counter)
 from sluice.streaming.repair import repair_times_stream
 from sluice.streaming.store import CountStore
 
@@ -108,11 +109,11 @@ def test_classifier_stream_restart_loses_and_repeats_nothing(spark, scratch):
     for i in range(4):
         spark.read.parquet(f"{scratch}/in/slice={i}").write.mode("append").parquet(f"{src}/batch={i}")
         stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-        run_until_idle(start_classifier(stream, out, ckpt, route_safe=True))
-    alerts = spark.read.parquet(f"{out}/{rules.ALERT_TOPIC}")
-    safe = spark.read.parquet(f"{out}/{rules.SECOND_TOPIC}")
+        run_until_idle(start_classifier(stream, f"{out}/topics", f"{out}/quarantine", ckpt, route_safe=True))
+    alerts = read_routed(spark, f"{out}/topics", rules.ALERT_TOPIC)
+    safe = read_routed(spark, f"{out}/topics", rules.SECOND_TOPIC)
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    positions = [(r.source_partition, r.source_offset) for r in alerts.union(safe).collect()]
+    positions = [(r.source_partition, r.source_offset) for r in alerts.unionByName(safe).collect()]
     assert len(positions) == len(set(positions))
     distinct = {(p, o) for (_, _, _, p, o, _) in rows}
     assert len(positions) + quarantine.count() == len(distinct)
