@@ -67,7 +67,7 @@ def legacy_route_job(spark: SparkSession, base: str) -> DataFrame:
                      rules.route_topic(warn, alert_topic=rules.SECOND_TOPIC,
                                        safe_topic=rules.ALERT_TOPIC).alias("topic"),
                      "key", warn.alias("is_warn"), rules.legacy_warn_message(warn).alias("warn_message"),
-                     F.current_timestamp().alias("timestamp"))
+                     F.current_timestamp().alias("timestamp"), "mac_id", "facility_name", "deep_num")
 
 
 def readings_table_rows(spark: SparkSession, base: str) -> DataFrame:

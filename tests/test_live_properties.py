@@ -76,3 +76,18 @@ def test_position_table_inserts_only_new_positions(spark, scratch):
     table.merge(spark, second, 1)
     rows = sorted((r.offset, r.key) for r in table.read(spark).collect())
     assert rows == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_legacy_route_puts_each_valid_reading_in_one_topic(spark, data_dir):
+    from sluice.plans import jobs, readings
+    base = f"{data_dir}/sf0.01"
+    routed = jobs.route_legacy(spark, base)
+    valid = readings.threshold_classify(spark, base)
+    assert routed.count() == valid.count()
+    joined = routed.join(valid, (routed["source_partition"] == valid["partition"])
+                         & (routed["source_offset"] == valid["offset"]))
+    alert, topic, message = valid["is_warn"], routed["topic"], routed["warn_message"]
+    wrong = joined.filter(
+        (alert & ((topic != rules.SECOND_TOPIC) | (message != rules.LEGACY_ALERT_MESSAGE)))
+        | (~alert & ((topic != rules.ALERT_TOPIC) | (message != rules.SAFE_MESSAGE))))
+    assert joined.count() == valid.count() and wrong.count() == 0

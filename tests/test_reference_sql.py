@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import alert_counts, assessments, live, operations, readings, routing
+from sluice.plans import alert_counts, assessments, jobs, live, operations, readings, routing
 from sluice.plans import sql_reference as ref
 from tests.compare import assert_same
 
@@ -64,6 +64,10 @@ CASES = {
 }
 
 STREAMING_CASES = {
+    "quarantine_failing_readings": (jobs.quarantine_failing_readings, ref.READING_VALIDATION_SQL),
+    "publish_valid_readings": (jobs.publish_valid_readings, ref.READINGS_REPUBLISH_SQL),
+    "record_committed_positions": (jobs.record_committed_positions, ref.COMMITTED_POSITIONS_SQL),
+    "read_alert_topic_from_latest": (jobs.read_alert_topic_from_latest, ref.LATEST_START_READ_SQL),
     "readings_to_alert_topic": (live.readings_to_alert_topic, ref.READINGS_TO_ALERT_TOPIC_SQL),
     "safe_route_job": (live.safe_route_job, ref.SAFE_ROUTE_JOB_SQL),
     "routed_assessment_topics": (live.routed_assessment_topics, ref.ROUTED_ASSESSMENT_TOPICS_SQL),
