@@ -58,3 +58,13 @@ def test_publish_writes_key_value_and_source_position(spark, data_dir, scratch):
     assert set(back.columns) == {"key", "value", "timestamp", "source_partition", "source_offset"}
     assert back.count() == rows.count()
     assert back.filter(F.col("value").contains("deepNum")).count() == back.count()
+
+
+def test_kafka_reader_reports_a_missing_connector(spark):
+    import pytest
+    from sluice.sources.kafka import ConnectorMissing, read_kafka
+    try:
+        read_kafka(spark, "localhost:9", rules.ALERT_TOPIC)
+    except ConnectorMissing:
+        return
+    pytest.skip("the Kafka connector is installed; nothing to check without a broker")
