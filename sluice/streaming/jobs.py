@@ -17,6 +17,7 @@ from sluice.functions import rules
 from sluice.functions.codec import NO_TIME, encode_assessment, with_assessment, with_reading
 from sluice.operators.counting import change_log_line, window_column
 from sluice.operators.timing import DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
+from sluice.sources.topics import is_valid_time
 from sluice.streaming.repair import repair_times_stream
 from sluice.streaming.store import CountStore
 
@@ -30,7 +31,11 @@ def classified_stream(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD) ->
     Adds ``event_time``, ``is_warn``, ``warn_message`` and ``reason`` (null for
     records that can be routed; ``no_time`` or a decoding reason otherwise).
     """
-    decoded = with_reading(readings).select(*DECODED, "value")
+    decoded = with_reading(readings)
+    # Only records that can end in quarantine need their raw value on the way through the
+    # stateful step; valid, timed readings travel without it.
+    can_fail = ~F.col("is_valid") | ~F.coalesce(is_valid_time(F.col("timestamp")), F.lit(False))
+    decoded = decoded.select(*DECODED, F.when(can_fail, F.col("value")).alias("value"))
     repaired = repair_times_stream(decoded, out_col="event_time")
     reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit(NO_TIME)))
     warn = rules.is_alert(F.col("deep_num"), threshold)
@@ -209,7 +214,8 @@ def readings_for_counting(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD
 def assessments_for_counting(records: DataFrame):
     """Decoded assessment records and the condition for a record the counter takes (a
     decodable value and a key; isWarn is not inspected)."""
-    decoded = with_assessment(records).withColumn(
-        "reason", F.when(~F.col("is_valid"), F.lit("undecodable")))
+    decoded = (with_assessment(records)
+               .select("topic", "partition", "offset", "key", "timestamp", "is_valid",
+                       F.when(~F.col("is_valid"), F.lit("undecodable")).alias("reason")))
     counted = F.col("is_valid") & F.col("key").isNotNull()
     return decoded, counted

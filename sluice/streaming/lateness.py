@@ -38,6 +38,22 @@ STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
 _NONE = np.iinfo("int64").min
 
 
+def first_in_offset_order(pdf: pd.DataFrame, after: int | None) -> pd.DataFrame:
+    """Rows sorted by offset, one per offset, keeping only offsets above ``after``.
+
+    Works on the offset column alone and takes the rows once, so wide string
+    columns are copied a single time.
+    """
+    offsets = pdf["offset"].to_numpy()
+    order = np.argsort(offsets, kind="stable")
+    ordered = offsets[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = ordered[1:] != ordered[:-1]
+    if after is not None:
+        keep &= ordered > after
+    return pdf.take(order[keep]).reset_index(drop=True)
+
+
 def _micros(ts: pd.Series) -> np.ndarray:
     null = ts.isna().to_numpy()
     us = ts.fillna(pd.Timestamp(0)).astype("datetime64[us]").astype("int64").to_numpy()
@@ -57,9 +73,7 @@ def _step(batches: Iterator[pd.DataFrame], state: GroupState, counted_col: str |
         p, s, last = state.get
         prior = _NONE if p is None else p
         stream = _NONE if s is None else s
-    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-    if last is not None:
-        pdf = pdf[pdf["offset"] > last]
+    pdf = first_in_offset_order(pdf, last)
     if not len(pdf):
         return
     us = _micros(pdf["timestamp"])

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from sluice.streaming.lateness import first_in_offset_order
+
 # Ship this module's functions to the Python workers by value, so a stream runs even where
 # the package is not installed next to the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,9 +43,7 @@ def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_c
     prior, last = (None, None)
     if state.exists:
         prior, last = state.get
-    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-    if last is not None:
-        pdf = pdf[pdf["offset"] > last]
+    pdf = first_in_offset_order(pdf, last)
     if len(pdf):
         ts = pdf["timestamp"]
         null = ts.isna().to_numpy()
