@@ -91,3 +91,34 @@ def test_legacy_route_puts_each_valid_reading_in_one_topic(spark, data_dir):
         (alert & ((topic != rules.SECOND_TOPIC) | (message != rules.LEGACY_ALERT_MESSAGE)))
         | (~alert & ((topic != rules.ALERT_TOPIC) | (message != rules.SAFE_MESSAGE))))
     assert joined.count() == valid.count() and wrong.count() == 0
+
+
+def test_latency_percentiles_are_within_one_percent_of_exact_ranks(spark, data_dir):
+    import math
+    from collections import defaultdict
+    base = f"{data_dir}/sf0.01"
+    got = (assessments.consumption_latency_quantiles(spark, base)
+           .withColumn("h", F.floor(F.unix_micros("hour") / 3_600_000_000)).collect())
+    # Brute force: every latency of every group and hour, sorted.
+    recs = assessments.distinct_assessments(spark, base, columns=["timestamp"])
+    polls = assessments.first_consumption(spark, base)
+    rows = (recs.join(polls, ["topic", "partition", "offset"])
+                .filter(F.unix_micros("timestamp") >= 0)
+                .select("group_id", F.floor(F.unix_micros("processing_time") / 3_600_000_000).alias("h"),
+                        (F.floor(F.unix_micros("processing_time") / 1000)
+                         - F.floor(F.unix_micros("timestamp") / 1000)).alias("ms"))
+                .collect())
+    lat = defaultdict(list)
+    for r in rows:
+        lat[(r.group_id, r.h)].append(int(r.ms))
+    assert len(got) == len(lat)
+    for r in got:
+        key = (r.group_id, r.h)
+        values = sorted(lat[key])
+        n = len(values)
+        assert r.records == n and r.max_latency_ms == values[-1]
+        for q, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            lo = values.index(v) + 1
+            hi = n - values[::-1].index(v)
+            exact = math.ceil(q * n)
+            assert lo - 0.01 * n <= exact <= hi + 0.01 * n, (key, q, v, exact, lo, hi)
