@@ -34,10 +34,12 @@ def assessments(spark: SparkSession, base: str, topics=None) -> DataFrame:
 
 
 def consumed(spark: SparkSession, base: str, group_id=None, topic=None) -> DataFrame:
+    """The consumption log, optionally for one group and topic (filters reach the scan)."""
     return read_consumed(spark, table_path(base, CONSUMED), group_id, topic)
 
 
 def commits(spark: SparkSession, base: str) -> DataFrame:
+    """The committed-offset log of the consumer groups."""
     return read_commits(spark, table_path(base, COMMITS))
 
 
