@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ from sluice.functions import rules
 from sluice.functions.codec import NO_TIME, encode_assessment, with_assessment, with_reading
 from sluice.operators.counting import change_log_line, window_column
 from sluice.operators.timing import DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
-from sluice.sources.topics import is_valid_time
+from sluice.sources.topics import ENVELOPE_SCHEMA, is_valid_time
 from sluice.streaming.repair import repair_times_stream
 from sluice.streaming.store import CountStore
 
@@ -46,31 +47,34 @@ def classified_stream(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD) ->
 
 def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str, checkpoint: str,
                      route_safe: bool = False, trigger_once: bool = False) -> StreamingQuery:
-    """The classifier job: append alerts (and, with ``route_safe``, safe assessments) to topic
-    folders as key plus JSON value, and quarantine records that cannot be classified.
-
-    Output: ``<topics_dir>/topic=<name>/batch_id=<n>/`` (key, value, timestamp,
-    source position) and ``<quarantine_dir>/batch_id=<n>/`` (position, raw
-    value, reason).  A batch re-run after a restart overwrites its own folders.
+    """The classifier job: append alerts (and, with ``route_safe``, safe assessments) to file
+    topics as key plus JSON value, and quarantine records that cannot be classified.
+
+    Each output topic is a file topic in the envelope layout,
+    ``<topics_dir>/<topic>/batch_id=<n>/``, readable with
+    :func:`sluice.sources.topics.read_topic` or ``read_topic_stream``; an
+    output record keeps the partition and offset of the reading it came from,
+    so positions stay unique.  Quarantined records go to
+    ``<quarantine_dir>/batch_id=<n>/`` with their position, raw value and
+    reason.  A batch re-run after a restart overwrites its own folders.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         routable = batch.filter(F.col("reason").isNull())
 
-        def topic_rows(keep_nulls: bool) -> DataFrame:
+        def topic_rows(topic: str, keep_nulls: bool) -> DataFrame:
             value = encode_assessment(F.col("mac_id"), F.col("facility_name"), F.col("deep_num"),
                                       F.col("is_warn"), F.col("warn_message"), keep_nulls=keep_nulls)
-            return routable.select("key", value.alias("value"), F.col("event_time").alias("timestamp"),
-                                   F.col("partition").alias("source_partition"),
-                                   F.col("offset").alias("source_offset"), "is_warn")
+            return routable.select("key", value.alias("value"), F.lit(topic).alias("topic"), "partition",
+                                   "offset", F.col("event_time").alias("timestamp"), "is_warn")
 
         # The alert topic carries the five-field codec (nulls written); the second route
         # uses the plain JSON writer, which omits null fields.
-        topic_rows(True).filter("is_warn").drop("is_warn").write.mode("overwrite").parquet(
-            f"{topics_dir}/topic={rules.ALERT_TOPIC}/batch_id={batch_id}")
+        (topic_rows(rules.ALERT_TOPIC, True).filter("is_warn").drop("is_warn")
+            .write.mode("overwrite").parquet(f"{topics_dir}/{rules.ALERT_TOPIC}/batch_id={batch_id}"))
         if route_safe:
-            topic_rows(False).filter(~F.col("is_warn")).drop("is_warn").write.mode("overwrite").parquet(
-                f"{topics_dir}/topic={rules.SECOND_TOPIC}/batch_id={batch_id}")
+            (topic_rows(rules.SECOND_TOPIC, False).filter(~F.col("is_warn")).drop("is_warn")
+                .write.mode("overwrite").parquet(f"{topics_dir}/{rules.SECOND_TOPIC}/batch_id={batch_id}"))
         (batch.filter(F.col("reason").isNotNull())
               .select("topic", "partition", "offset", "key", "value", "timestamp", "reason")
               .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
@@ -83,15 +87,25 @@ def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str,
     return writer.start()
 
 
-ROUTED_SCHEMA = ("key STRING, value STRING, `timestamp` TIMESTAMP, source_partition INT, "
-                 "source_offset BIGINT, topic STRING, batch_id BIGINT")
-
-
 def read_routed(spark: SparkSession, topics_dir: str, topic: str | None = None) -> DataFrame:
-    """Read the topic folders written by :func:`start_classifier` (with ``topic`` and
-    ``batch_id`` columns), optionally one topic only."""
-    df = spark.read.schema(ROUTED_SCHEMA).option("basePath", topics_dir).parquet(topics_dir)
-    return df if topic is None else df.filter(F.col("topic") == topic)
+    """Read the file topics written by :func:`start_classifier` (envelope columns plus
+    ``source_partition`` and ``source_offset``), one topic or both."""
+    topics = [topic] if topic else [rules.ALERT_TOPIC, rules.SECOND_TOPIC]
+    parts = []
+    for name in topics:
+        path = f"{topics_dir}/{name}"
+        try:
+            parts.append(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+    if not parts:
+        return spark.createDataFrame([], ENVELOPE_SCHEMA).select(
+            "*", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    df = parts[0]
+    for extra in parts[1:]:
+        df = df.unionByName(extra)
+    return df.select("*", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
 
 
 def counted_stream(records: DataFrame, time_col: str, size_ms: int = DEFAULT_WINDOW_MS,

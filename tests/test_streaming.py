@@ -150,3 +150,20 @@ def test_event_time_counter_equals_batch_across_restart(spark, scratch):
     dropped = stream_times(timed, cond).filter(cond).filter(
         ~within_grace(F.col("event_time"), F.col("stream_time"))).count()
     assert dropped > 0
+
+
+def test_classifier_topics_feed_the_counter_as_a_stream(spark, scratch):
+    from sluice.sources.topics import read_topic_stream
+    rows = envelope_rows()
+    write_slices(spark, rows, f"{scratch}/in", slices=1)
+    readings = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(
+        f"{scratch}/in")
+    run_until_idle(start_classifier(readings, f"{scratch}/topics", f"{scratch}/quarantine", f"{scratch}/ck1"))
+    alerts = read_topic_stream(spark, f"{scratch}/topics/{rules.ALERT_TOPIC}").withColumn(
+        "processing_time", F.col("timestamp"))
+    store = CountStore(f"{scratch}/store")
+    run_until_idle(start_counter(counted_stream(alerts, "processing_time"), store, f"{scratch}/ck2"))
+    written = read_routed(spark, f"{scratch}/topics", rules.ALERT_TOPIC)
+    expected = count_key_windows(written.filter(F.col("key").isNotNull()), "timestamp", 5000)
+    assert written.count() > 0
+    assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, expected.collect()))
