@@ -34,12 +34,19 @@ def tumbling_alert_counts(spark: SparkSession, base: str, size_ms: int = DEFAULT
     return count_key_windows(counted_alerts(spark, base), "event_time", size_ms)
 
 
-def hopping_alert_counts(spark: SparkSession, base: str, size_ms: int = DAY_MS,
-                         advance_ms: int = 6 * HOUR_MS) -> DataFrame:
-    """Alerts per station key in overlapping windows of event time (default 1 day every 6 h)."""
+def hopping_alert_counts(spark: SparkSession, base: str, size_ms: int = DEFAULT_WINDOW_MS,
+                         advance_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+    """Alerts per station key in windows of ``size_ms`` starting every ``advance_ms`` of event
+    time (``0 < advance <= size``); an alert counts in every window holding it.  The defaults
+    (5 s every 5 s) give tumbling windows."""
     return count_key_windows(counted_alerts(spark, base), "event_time", size_ms, advance_ms)
 
 
+def daily_hopping_alert_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts per station key in 1-day windows starting every 6 hours of event time."""
+    return hopping_alert_counts(spark, base, size_ms=DAY_MS, advance_ms=6 * HOUR_MS)
+
+
 def window_key_texts(spark: SparkSession, base: str) -> DataFrame:
     """Tumbling alert counts with the windowed key flattened to ``[key@startMs/endMs]``."""
     counts = tumbling_alert_counts(spark, base)

@@ -12,7 +12,7 @@ def test_window_counts_add_up_to_the_keyed_alerts(spark, data_dir):
     base = f"{data_dir}/odd"
     counted = alert_counts.counted_alerts(spark, base).count()
     tumbling = alert_counts.tumbling_alert_counts(spark, base).agg(F.sum("cnt")).first()[0]
-    hopping = alert_counts.hopping_alert_counts(spark, base).agg(F.sum("cnt")).first()[0]
+    hopping = alert_counts.daily_hopping_alert_counts(spark, base).agg(F.sum("cnt")).first()[0]
     assert tumbling == counted and hopping == 4 * counted
 
 
@@ -39,3 +39,10 @@ def test_sweep_is_monotone_in_the_threshold(spark, data_dir):
     rows = readings.threshold_sweep(spark, f"{data_dir}/odd", thresholds=["100", "500", "520.123", "540", "900"])
     alerts = [r.alerts for r in sorted(rows.collect(), key=lambda r: r.threshold)]
     assert alerts == sorted(alerts)
+
+
+def test_hopping_defaults_are_tumbling_windows(spark, data_dir):
+    base = f"{data_dir}/odd"
+    hop = alert_counts.hopping_alert_counts(spark, base)
+    tumble = alert_counts.tumbling_alert_counts(spark, base)
+    assert hop.exceptAll(tumble).count() == 0 and tumble.exceptAll(hop).count() == 0

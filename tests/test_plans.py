@@ -51,6 +51,6 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
     try:
         assert_same(readings.timestamp_repair(spark, base), base, ref.TIMESTAMP_REPAIR_SQL)
         assert_same(readings.daily_alert_share(spark, base), base, ref.DAILY_ALERT_SHARE_SQL)
-        assert_same(alert_counts.hopping_alert_counts(spark, base), base, ref.HOPPING_ALERT_COUNTS_SQL)
+        assert_same(alert_counts.daily_hopping_alert_counts(spark, base), base, ref.HOPPING_ALERT_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
