@@ -45,4 +45,4 @@ def test_hopping_defaults_are_tumbling_windows(spark, data_dir):
     base = f"{data_dir}/odd"
     hop = alert_counts.hopping_alert_counts(spark, base)
     tumble = alert_counts.tumbling_alert_counts(spark, base)
-    assert hop.exceptAll(tumble).count() == 0 and tumble.exceptAll(hop).count() == 0
+    assert sorted(map(tuple, hop.collect())) == sorted(map(tuple, tumble.collect()))
