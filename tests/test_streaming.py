@@ -100,6 +100,15 @@ def test_counter_store_equals_batch_and_reruns_change_nothing(spark, scratch):
     assert sorted(map(tuple, store.read(spark).collect())) == before
     lines = spark.read.text(f"{scratch}/lines").collect()
     assert all(r.value.startswith("[Customer Transactions Counts]: [k") for r in lines)
+    # The last printed total of each window is the stored total.
+    last = {}
+    for r in sorted(lines, key=lambda r: r.batch_id):
+        window, cnt = r.value.split(": ", 1)[1].rsplit(", ", 1)
+        last[window] = int(cnt)
+    stored = {f"[{row.key}@{int(row.window_start.replace(tzinfo=timezone.utc).timestamp() * 1000)}/"
+              f"{int(row.window_end.replace(tzinfo=timezone.utc).timestamp() * 1000)}]": row.cnt
+              for row in store.read(spark).collect()}
+    assert last == stored
 
 
 def test_classifier_stream_restart_loses_and_repeats_nothing(spark, scratch):
