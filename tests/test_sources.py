@@ -68,3 +68,13 @@ def test_kafka_reader_reports_a_missing_connector(spark):
     except ConnectorMissing:
         return
     pytest.skip("the Kafka connector is installed; nothing to check without a broker")
+
+
+def test_batch_routing_writes_topics_and_quarantine(spark, data_dir, scratch):
+    from sluice.plans import readings, routing
+    base = f"{data_dir}/sf0.001"
+    paths = routing.run_routing(spark, base, f"{scratch}/routed")
+    topics = spark.read.parquet(paths["topics"])
+    assert {r.topic for r in topics.select("topic").distinct().collect()} <= {rules.ALERT_TOPIC, rules.SECOND_TOPIC}
+    assert topics.count() == routing.routed_topic_rows(spark, base).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == readings.validation_failures(spark, base).count()
