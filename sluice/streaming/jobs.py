@@ -10,7 +10,7 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -182,7 +182,7 @@ def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: float = 120
         time.sleep(0.2)
 
 
-def start_event_time_counter(records: DataFrame, counted: "F.Column", store: CountStore, checkpoint: str,
+def start_event_time_counter(records: DataFrame, counted: Column, store: CountStore, checkpoint: str,
                              quarantine_dir: str | None = None, size_ms: int = DEFAULT_WINDOW_MS,
                              grace_ms: int = DEFAULT_GRACE_MS) -> StreamingQuery:
     """Count records per key and tumbling window of record time, as a stream, with the exact
