@@ -54,9 +54,8 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def _replayed(spark: SparkSession, records: DataFrame, order_col: str, folder: str) -> DataFrame:
     """``records`` written in ``order_col`` order and read back as a file stream of a few
     micro-batches (the schema is declared, not inferred)."""
-    per_batch = write_replay(spark, records, order_col, f"{folder}/replay", REPLAY_BATCHES)
-    return (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", str(per_batch))
-            .parquet(f"{folder}/replay"))
+    path, per_batch = write_replay(spark, records, order_col, f"{folder}/replay", REPLAY_BATCHES)
+    return spark.readStream.schema(records.schema).option("maxFilesPerTrigger", str(per_batch)).parquet(path)
 
 
 def poll_time_store(spark: SparkSession, base: str, folder: str | None = None,

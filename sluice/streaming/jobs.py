@@ -144,26 +144,43 @@ def start_counter(counts: DataFrame, store: CountStore, checkpoint: str, lines_d
 
 
 def write_replay(spark: SparkSession, records: DataFrame, order_col: str, folder: str,
-                 batches: int = 4, files_per_batch: int | None = None) -> int:
+                 batches: int = 4, files_per_batch: int | None = None,
+                 set_times: bool = True) -> tuple[str, int]:
     """Lay a table out as a file stream in ``order_col`` order, for replaying it in batches.
 
     The rows are cut into ``batches * files_per_batch`` range slices (equal
-    values stay in one slice); file modification times are set so that a file
-    source reading ``files_per_batch`` files per trigger (the return value)
-    takes the slices in order, one batch of consecutive ranges at a time.
+    values stay in one slice) under ``<folder>/slices``.  A file source takes
+    files in modification-time order, ``files_per_batch`` per trigger, so each
+    batch of consecutive ranges must be newer than the one before: the slice
+    files get their times set to that order where the file system allows it;
+    elsewhere (object stores) the batches are copied one after another into
+    ``<folder>/ordered``.  Returns the folder to stream from and the number of
+    files per trigger.
     """
     per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    slices = f"{folder}/slices"
     (records.repartitionByRange(batches * per_batch, order_col).sortWithinPartitions(order_col)
-            .write.mode("overwrite").parquet(folder))
+            .write.mode("overwrite").parquet(slices))
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path = jvm.org.apache.hadoop.fs.Path(slices)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parts = sorted((st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith("part-")),
                    key=lambda p: p.getName())
-    base_ms = int(time.time() * 1000) - 1000 * (len(parts) + 1)
-    for i, part in enumerate(parts):
-        fs.setTimes(part, base_ms + 1000 * (i // per_batch), -1)
-    return per_batch
+    if set_times:
+        base_ms = int(time.time() * 1000) - 1000 * (len(parts) + 1)
+        try:
+            for i, part in enumerate(parts):
+                fs.setTimes(part, base_ms + 1000 * (i // per_batch), -1)
+            return slices, per_batch
+        except Exception as err:  # file systems without settable times
+            if "unsupported" not in str(err).lower() and "not supported" not in str(err).lower():
+                raise
+    ordered = f"{folder}/ordered"
+    for i in range(0, len(parts), per_batch):
+        group = [part.toString() for part in parts[i:i + per_batch]]
+        spark.read.schema(records.schema).parquet(*group).write.mode("append").parquet(ordered)
+        time.sleep(1.0)  # the next batch's files get a later modification time
+    return ordered, per_batch
 
 
 def run_until_idle(query: StreamingQuery) -> None:

@@ -176,3 +176,20 @@ def test_classifier_topics_feed_the_counter_as_a_stream(spark, scratch):
     expected = count_key_windows(written.filter(F.col("key").isNotNull()), "timestamp", 5000)
     assert written.count() > 0
     assert sorted(map(tuple, store.read(spark).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_replay_without_settable_file_times_keeps_batch_order(spark, scratch):
+    from sluice.streaming.jobs import write_replay
+    df = spark.range(0, 400).withColumnRenamed("id", "offset")
+    path, per_batch = write_replay(spark, df, "offset", f"{scratch}/replay", batches=3, files_per_batch=2,
+                                   set_times=False)
+    stream = spark.readStream.schema("offset BIGINT").option("maxFilesPerTrigger", str(per_batch)).parquet(path)
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append((batch_id, batch.agg(F.min("offset"), F.max("offset")).first()))
+
+    run_until_idle(stream.writeStream.foreachBatch(record).option("checkpointLocation", f"{scratch}/ck").start())
+    ranges = [r for _, r in sorted(seen) if r[0] is not None]
+    assert len(ranges) >= 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sum(1 for _ in ranges) <= 3
