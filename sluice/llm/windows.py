@@ -44,11 +44,13 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, str, str, int]:
+def in_blocks(
+    docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES, most: int | None = None
+) -> tuple[DataFrame, str, str, int]:
     """Add the block of each document and its place in the order.
 
     Blocks follow the order of ``key`` (null: after all others) and hold about
-    ``block_bytes`` each.  Returns the frame, the two columns' names and the number
+    ``block_bytes`` each, or more where that made over ``most`` blocks.  Returns the frame, the two columns' names and the number
     of blocks.  Reads the ids and text sizes once; 128 ids reach the driver.
     """
     block, place = unused(docs, "block"), unused(docs, "place")
@@ -58,6 +60,7 @@ def in_blocks(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYT
         F.sum(F.octet_length(text)), F.percentile_approx(key, steps, 10_000), F.min(key), F.max(key)
     ).first()
     wanted = max(1, -(-(size or 0) // block_bytes))
+    wanted = min(wanted, most or wanted)
     if wanted == 1 or low is None:
         return docs.withColumns({block: F.lit(0).cast("long"), place: order}), block, place, 1
     edges = sorted({low, *bounds, high + 1})
