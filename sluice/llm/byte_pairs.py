@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +22,35 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 #: How the vocabulary's texts were split into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MOST_WORDS = 400_000
+MOST_WORDS = 500_000
+UNKNOWN = 1 << 40
 
 
-class Remembered(dict):
-    """Results of a function by argument, forgotten together when there are too many."""
+class WordMemory:
+    """Encodes texts word by word and remembers the words, about ``most`` of them.
 
-    def __init__(self, function: Callable, most: int = MOST_WORDS):
-        super().__init__()
-        self.function, self.most = function, most
+    When there are more, those of the latest texts stay.
+    """
 
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], most: int = MOST_WORDS):
+        self.encode, self.most, self.known = encode, most, {}
+
+    def encoded(self, texts: list, split: Callable[[Any], list]) -> list[bytes]:
+        """The joined codes of each text's words; ``split`` gives the words of a text."""
+        out, i = [], 0
+        while i < len(texts):
+            parts, size = [], 0
+            while i < len(texts) and size < 1 << 20:
+                parts.append(split(texts[i]) if texts[i] else [])
+                size += len(texts[i] or "")
+                i += 1
+            used = set().union(*parts)
+            if len(self.known) > self.most:
+                self.known = {word: self.known[word] for word in used & self.known.keys()}
+            new = list(used - self.known.keys())
+            self.known.update(zip(new, self.encode(new), strict=True))
+            out += [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        return out
 
 
 def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -43,15 +58,17 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     pieces = [word[i : i + 1] for i in range(len(word))]
-    joined = [ranks.get(a + b) for a, b in zip(pieces, pieces[1:], strict=False)]
-    while known := [r for r in joined if r is not None]:
-        i = joined.index(min(known))
-        pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
-        joined[i : i + 1] = []
+    rank = ranks.get
+    joined = [rank(word[i : i + 2], UNKNOWN) for i in range(len(word) - 1)]
+    while joined and (least := min(joined)) < UNKNOWN:
+        i = joined.index(least)
+        merged = pieces[i] + pieces.pop(i + 1)
+        pieces[i] = merged
+        del joined[i]
         if i:
-            joined[i - 1] = ranks.get(pieces[i - 1] + pieces[i])
+            joined[i - 1] = rank(pieces[i - 1] + merged, UNKNOWN)
         if i < len(joined):
-            joined[i] = ranks.get(pieces[i] + pieces[i + 1])
+            joined[i] = rank(merged + pieces[i + 1], UNKNOWN)
     return [ranks[p] for p in pieces]
 
 
@@ -88,8 +105,7 @@ def encode_texts(docs: DataFrame, rank_lines: str, text: str = "text", ids: str
     """
 
     def convert(texts: pa.Array) -> pa.Array:
-        words, known = regex.compile(split), _memory(rank_lines)
-        found = [b"".join(map(known.__getitem__, words.findall(t))) if t else b"" for t in texts.to_pylist()]
+        found = _memory(rank_lines).encoded(texts.to_pylist(), regex.compile(split).findall)
         offsets = np.concatenate([[0], np.cumsum([len(f) // 4 for f in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -97,9 +113,9 @@ def encode_texts(docs: DataFrame, rank_lines: str, text: str = "text", ids: str
 
 
 @cache
-def _memory(rank_lines: str) -> Remembered:
+def _memory(rank_lines: str) -> WordMemory:
     ranks = _rank_table(rank_lines)
-    return Remembered(lambda word: np.array(fold_merges(word.encode(), ranks), np.int32).tobytes())
+    return WordMemory(lambda words: (np.array(fold_merges(w.encode(), ranks), np.int32).tobytes() for w in words))
 
 
 def decode_ids(docs: DataFrame, rank_lines: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluice.llm.byte_pairs import Remembered
+from sluice.llm.byte_pairs import WordMemory
 from sluice.llm.graph import written
 from sluice.session import work_dir
 
@@ -79,11 +79,17 @@ class TokenFile:
 
 
 @cache
-def _words(tokenizer: str) -> Remembered:
+def _words(tokenizer: str) -> WordMemory:
     """Ids of words by their bytes; no token of the vocabulary reaches over white space."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
-    return Remembered(lambda word: np.array(model.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes())
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        found = model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return (np.array(f.ids, "<u4").tobytes() for f in found)
+
+    return WordMemory(encode)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,11 +107,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
         system, path = FileSystem.from_uri(folder)
         path, known, writer = f"{path}/tokens-{uuid4().hex}.zst", _words(tokenizer), None
         for batch in batches:
-            for number, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            found = known.encoded(batch.column(1).to_pylist(), bytes.split)
+            for number, ids in zip(batch.column(0).to_pylist(), found, strict=True):
                 if writer is None:
                     system.create_dir(os.path.dirname(path))
                     writer = TokenFileWriter(system.open_output_stream(path, compression=None))
-                writer.add(number, b"".join(map(known.__getitem__, (words or b"").split())) + end)
+                writer.add(number, ids + end)
         if writer:
             writer.finish()
             writer.file.close()
