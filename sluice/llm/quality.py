@@ -7,8 +7,6 @@ histograms say little, are judged by the other rules alone.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +74,20 @@ def _spread(starts: Column, window: int) -> Column:
     )
 
 
-def distance(one: list[Column], other: list[Column]) -> Column:
-    """Jensen-Shannon distance of two histograms given as counts (0 to 1; null if one is empty)."""
-    totals = [reduce(lambda a, b: a + b, side) for side in (one, other)]
-    shares = [[F.try_divide(c.cast("double"), total) for c in side] for side, total in zip((one, other), totals, strict=True)]
+def distance(one: Column, other: Column) -> Column:
+    """Jensen-Shannon distance of two histograms given as arrays of counts (0 to 1; null if one is empty)."""
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
+
+    def shares(counts: Column) -> Column:
+        return F.transform(counts, lambda x: F.try_divide(x.cast("double"), total(counts)))
 
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(F.when(p.isNotNull(), 0.0))
 
-    terms = [part(p, q) + part(q, p) for p, q in zip(*shares, strict=True)]
-    return F.sqrt(F.greatest(reduce(lambda a, b: a + b, terms) / 2, F.lit(0.0)))
+    terms = F.zip_with(shares(one), shares(other), lambda p, q: part(p, q) + part(q, p))
+    return F.sqrt(F.greatest(total(terms) / 2, F.when(total(terms).isNotNull(), 0.0)))
 
 
 def text_features(docs: DataFrame, key: str, text: str, language: str) -> DataFrame:
@@ -121,15 +123,16 @@ def text_features(docs: DataFrame, key: str, text: str, language: str) -> DataFr
     )
 
 
-def _histograms(prefix: str = "") -> tuple[list[Column], list[Column]]:
+def _histograms(prefix: str = "") -> tuple[Column, Column]:
     """Character classes and common words, each with the rest as the last bin."""
-    classes = [F.col(prefix + c) for c in ("digits", "capitals", "marks", "n_symbols")]
-    common = [F.coalesce(F.get(prefix + "common", F.lit(i)), F.lit(0)) for i in range(10)]
+    classes = F.array(*[F.col(prefix + c) for c in ("digits", "capitals", "marks", "n_symbols")])
+    common = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.coalesce(F.get(prefix + "common", i), F.lit(0)).cast("long"))
 
-    def rest(total: str, parts: list[Column]) -> Column:
-        return F.greatest(F.col(prefix + total) - reduce(lambda a, b: a + b, parts), F.lit(0))
+    def completed(parts: Column, total: str) -> Column:
+        known = F.aggregate(parts, F.lit(0).cast("long"), lambda s, x: s + x)
+        return F.concat(parts, F.array(F.greatest(F.col(prefix + total) - known, F.lit(0))))
 
-    return [*classes, rest("word_chars", classes)], [*common, rest("n_words", common)]
+    return completed(classes, "word_chars"), completed(common, "n_words")
 
 
 def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -148,19 +151,22 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
         *[F.sum(c).alias(f"all_{c}") for c in sums],
         F.array(*[F.sum(F.coalesce(F.get("common", F.lit(i)), F.lit(0))) for i in range(10)]).alias("all_common"),
     )
-    own, usual = _histograms(), _histograms("all_")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = features.withColumn("named", F.coalesce("language", F.lit(""))).join(reference, "named")
-    near = (F.coalesce(distance(own[0], usual[0]), F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
-        F.coalesce(distance(own[1], usual[1]), F.lit(0.0)) <= MOST_WORD_DISTANCE
+    joined = features.withColumn("named", F.coalesce("language", F.lit(""))).join(reference, "named")
+    own, usual = _histograms(), _histograms("all_")
+    measured = joined.withColumns({"own": F.array(*own), "usual": F.array(*usual)}).withColumns(
+        {name: distance(F.get("own", F.lit(i)), F.get("usual", F.lit(i))) for i, name in enumerate(["character_distance", "word_distance"])}
+    )
+    near = (F.coalesce("character_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
+        F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE
     )
     return measured.select(
         F.col("key").alias(key),
         *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         base_failed.alias("base_failed"),
         (~base_failed & ((F.col("n_words") < COMPARED_WORDS) | near)).alias("kept"),
-        distance(own[0], usual[0]).alias("character_distance"),
-        distance(own[1], usual[1]).alias("word_distance"),
+        "character_distance",
+        "word_distance",
     )
 
 
