@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -94,7 +94,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """Hash of every word, worked out over about a million bytes at a time."""
+    """Hash of every word, worked out over half a million bytes at a time."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):

@@ -157,7 +157,9 @@ def near_copy_groups(
             F.greatest("own", "with").alias("other"),
         )
     )
-    linked = components(written(_confirmed(placed.join(texts, placed["node"] == texts["id"]).drop("id"), words, similarity)))
+    # Texts are too large to be sent everywhere, whatever the size of the other side.
+    chosen = texts.hint("merge").join(placed.hint("merge"), texts["id"] == placed["node"]).drop("id")
+    linked = components(written(_confirmed(chosen, words, similarity)))
     named = nodes.join(linked, "node", "left").select("same", F.coalesce("component", "node").alias("component_id"))
     return signed.join(named, "same", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")

@@ -19,7 +19,8 @@ from sluice.llm.hashing import BYTE_VALUES, text_bytes
 from sluice.llm.windows import mark_repeats
 
 LENGTH = 50
-SAMPLE = 16
+#: Longer samples lie closer together, shorter ones occur more often by chance.
+SAMPLE = 22
 SPANS = ArrayType(StructType().add("start", "long").add("end", "long"))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from sluice.llm.hashing import CHUNK, gram_hashes, prefix, span_hash
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 #: Id ranges read off the data; each is divided further by even steps.
 RANGES = 128
 LAST_ID = (1 << 63) - 1
@@ -118,7 +118,7 @@ class Block:
         self.sample, self.content = self.sample.astype(np.uint64), self.content.astype(np.uint64)
 
     def _runs(self, offsets) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
-        """Neighbouring texts of about a million tokens together; longer ones in overlapping parts."""
+        """Neighbouring texts of half a million tokens together; longer ones in overlapping parts."""
         lengths, i = np.diff(offsets), 0
         while i < len(lengths):
             if lengths[i] > CHUNK:
@@ -178,14 +178,14 @@ class Block:
         base = np.array([run.start for _, run in self.pieces] or [0], np.int64)
         first, last = self.first[self.repeated], self.last[self.repeated]
         start, piece = self.window_start[again], self.piece[self.repeated]
-        edge = np.zeros(self.size + 1, np.int64)
+        edge = np.zeros(self.size + 1, np.int32)
         for opened, closed in (
             (first + base[piece], last + base[piece]),
             (start + base[self.window_piece[again]],) * 2,
         ):
-            edge += np.bincount(opened, minlength=self.size + 1)
-            edge -= np.bincount(closed + self.length, minlength=self.size + 1)
-        return np.cumsum(edge[:-1]) > 0
+            edge += np.bincount(opened, minlength=self.size + 1).astype(np.int32)
+            edge -= np.bincount(closed + self.length, minlength=self.size + 1).astype(np.int32)
+        return np.cumsum(edge[:-1], dtype=np.int32) > 0
 
 
 def _packed(owner: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
@@ -200,8 +200,8 @@ def _packed(owner: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list
         yield int(owner[a]), [c[a:b].tobytes() for c in columns]
 
 
-def _numbers(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+def _numbers(column, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def _owners(table: pa.Table, column: str) -> np.ndarray:
@@ -210,7 +210,7 @@ def _owners(table: pa.Table, column: str) -> np.ndarray:
 
 def _sort_samples(table: pa.Table) -> pa.Table:
     """Sort one bucket of cells by sample and surroundings; tell each block what it has to know."""
-    sample, content, owner = _numbers(table["sample"]), _numbers(table["content"]), _owners(table, "sample")
+    sample, content, owner = _numbers(table["sample"], np.uint32), _numbers(table["content"]), _owners(table, "content")
     order = np.lexsort((owner, content, sample))
     sample, content, owner = sample[order], content[order], owner[order]
     new_sample = np.concatenate([[True], sample[1:] != sample[:-1]])
@@ -269,7 +269,9 @@ def mark_repeats(
     def send_cells(rows: pa.Table) -> pa.Table:
         number = rows[block][0].as_py()
         sample, content = opened(rows)[2].distinct()
-        sent = list(_packed((sample % np.uint64(count)).astype(np.int64), sample, content))
+        # Within a bucket 32 bits name a sample; two that share them only cost a closer look.
+        short = (sample >> np.uint64(32)).astype(np.uint32)
+        sent = list(_packed((sample % np.uint64(count)).astype(np.int64), short, content))
         return pa.table(
             [pa.array([s[0] for s in sent], pa.int64()), pa.array([number] * len(sent), pa.int64())]
             + [pa.array([s[1][i] for s in sent], pa.binary()) for i in (0, 1)],
