@@ -118,6 +118,11 @@ def _memory(rank_lines: str) -> WordMemory:
     return WordMemory(lambda words: (np.array(fold_merges(w.encode(), ranks), np.int32).tobytes() for w in words))
 
 
+@cache
+def _pieces(rank_lines: str) -> dict[int, bytes]:
+    return {rank: piece for piece, rank in _rank_table(rank_lines).items()}
+
+
 def decode_ids(docs: DataFrame, rank_lines: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that each array of token ids stands for as ``decoded``.
 
@@ -125,11 +130,10 @@ def decode_ids(docs: DataFrame, rank_lines: str, ids: str = "ids", decoded: str
     """
 
     def convert(arrays: pa.Array) -> pa.Array:
-        pieces = {rank: piece for piece, rank in _rank_table(rank_lines).items()}
-        values, ends = arrays.flatten().to_pylist(), np.cumsum(arrays.value_lengths().fill_null(0).to_numpy())
-        return pa.array(
-            [b"".join(map(pieces.__getitem__, values[a:b])) for a, b in zip([0, *ends[:-1]], ends, strict=False)], pa.binary()
-        )
+        values, ends = arrays.flatten().to_numpy(), np.cumsum(arrays.value_lengths().fill_null(0).to_numpy())
+        piece = _pieces(rank_lines).__getitem__
+        texts = (b"".join(map(piece, values[a:b].tolist())) for a, b in zip([0, *ends[:-1]], ends, strict=False))
+        return pa.array(texts, pa.binary())
 
     return _replaced(docs, decoded, ids, BinaryType(), convert)
 

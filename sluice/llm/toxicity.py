@@ -34,6 +34,8 @@ EVIDENCE = 8.0
 TOXIC_PART = 0.1
 #: Grams with a smaller share in both classes' counts are rare; this bounds the model to two million.
 LEAST_SHARE = 1e-6
+#: Grams that a task adds up at a time.
+MOST_HELD = 2_000_000
 THRESHOLD = 0.3
 #: Of the curve from mean log-likelihood ratios to probabilities.
 OFFSET, BINS = 5e-4, 200
@@ -112,22 +114,34 @@ def _spaced(text: str) -> Column:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each group (two classes by two folds) every gram stands."""
+    """In how many texts of each group (two classes by two folds) every gram stands.
+
+    A text counts once for each part of half a million bytes that it reaches into.
+    """
+    held, size = [], 0
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
-        group, parts = batch.column(0).to_numpy(), []
+        group = batch.column(0).to_numpy()
         for at, context, gram in letter_grams(data):
             text = np.searchsorted(offsets, at, "right") - 1
             order = np.lexsort((gram, text))
             new = np.ones(len(order), bool)
             new[1:] = (np.diff(text[order]) != 0) | (gram[order][1:] != gram[order][:-1])
-            parts.append((context[order[new]], gram[order[new]], group[text[order[new]]]))
-        if parts:
-            context, gram, group = (np.concatenate(x) for x in zip(*parts, strict=True))
-            _, first, same = np.unique(gram, return_index=True, return_inverse=True)
-            counts = [np.bincount(same[group == g], minlength=len(first)) for g in range(4)]
-            columns = [context[first].view(np.int64), gram[first].view(np.int64), *counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["context", "gram", "n0", "n1", "n2", "n3"])
+            held.append((context[order[new]], gram[order[new]], group[text[order[new]]]))
+            size += len(held[-1][0])
+            if size > MOST_HELD:
+                yield _summed(held)
+                held, size = [], 0
+    if held:
+        yield _summed(held)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    context, gram, group = (np.concatenate(x) for x in zip(*parts, strict=True))
+    _, first, same = np.unique(gram, return_index=True, return_inverse=True)
+    counts = [np.bincount(same[group == g], minlength=len(first)) for g in range(4)]
+    columns = [context[first].view(np.int64), gram[first].view(np.int64), *counts]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["context", "gram", "n0", "n1", "n2", "n3"])
 
 
 def _curve(bins: list[tuple[int, int, int]]) -> tuple[float, float]:
