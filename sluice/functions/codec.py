@@ -55,6 +55,23 @@ def _parsed(df: DataFrame, value: Column, schema: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed))))
 
 
+def _one_value(value: Column) -> Column:
+    """Whether nothing follows the first JSON value.
+
+    The parser stops at the end of an object.  Text whose only closing brace is its last
+    character has nothing behind it; anything else is read again as the first of two
+    elements of an array.
+    """
+    braces = F.length(value) - F.length(F.replace(value, F.lit("}")))
+    return ((braces == 1) & value.endswith("}")) | F.coalesce(
+        F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2, F.lit(False))
+
+
+def _comma_in_depth(value: Column) -> Column:
+    """Whether the depth is text with a comma, which the decimal parser would skip."""
+    return value.rlike(r'(?<!\\)"deepNum"\s*:\s*"[^"]*,')
+
+
 def _shape_ok(value: Column) -> Column:
     shape = F.from_json(value, _SHAPE_SCHEMA, JSON_OPTIONS)
     return shape.isNotNull() & shape[CORRUPT].isNull()
@@ -80,11 +97,12 @@ def with_reading(df: DataFrame, value_col: str = "value") -> DataFrame:
     parsed = _parsed(df, value, READING_SCHEMA)
     p = F.col("_p")
     corrupt = p[CORRUPT].isNotNull()
-    is_object = (F.when(value.isNull() | p.isNull(), F.lit(False))
+    is_object = (F.when(value.isNull() | p.isNull() | ~_one_value(value), F.lit(False))
                  .when(~corrupt, F.lit(True))
                  .otherwise(_shape_ok(value)))
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
-              .when(p.isNull(), F.lit(NOT_OBJECT))
+              .when(p.isNull() | ~_one_value(value), F.lit(NOT_OBJECT))
+              .when(~corrupt & _comma_in_depth(value), F.lit(BAD_DEPTH))
               .when(~corrupt & p["deepNum"].isNull(), F.lit(MISSING_DEPTH))
               .when(~corrupt, F.lit(None).cast("string"))
               .when(~_shape_ok(value), F.lit(NOT_OBJECT))
@@ -115,8 +133,9 @@ def with_assessment(df: DataFrame, value_col: str = "value", partial: bool = Fal
     parsed = _parsed(df, value, ASSESSMENT_SCHEMA)
     p = F.col("_p")
     corrupt = p[CORRUPT].isNotNull()
-    valid = F.coalesce(value.isNotNull() & p.isNotNull() & ~corrupt, F.lit(False))
-    is_object = (F.when(value.isNull() | p.isNull(), F.lit(False))
+    valid = F.coalesce(value.isNotNull() & p.isNotNull() & ~corrupt & _one_value(value) & ~_comma_in_depth(value),
+                       F.lit(False))
+    is_object = (F.when(value.isNull() | p.isNull() | ~_one_value(value), F.lit(False))
                  .when(~corrupt, F.lit(True))
                  .otherwise(_shape_ok(value)))
     fields = [("macId", "mac_id"), ("facilityName", "facility_name"), ("deepNum", "deep_num"),

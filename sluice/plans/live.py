@@ -95,7 +95,7 @@ def window_expiry(spark: SparkSession, base: str, retention_ms: int = DAY_MS) ->
     store = poll_time_store(spark, base, folder)
     # Stream time is one value: the latest processing time among the counted records.
     stream_time = poll_time_counted(spark, base).agg(F.max("processing_time")).first()[0]
-    store.compact(spark, upto=1 << 40, retention_ms=retention_ms, stream_time=stream_time)
+    store.compact(spark, retention_ms=retention_ms, stream_time=stream_time)
     return store.read(spark)
 
 
@@ -121,10 +121,11 @@ def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     alert topic: the counting job with processing time taken from the clock, as a stream
     processor without a timestamp extractor counts (not reproducible between runs)."""
     folder = _run_folder(spark, "wall-clock-counts")
+    # The pattern finds the table both as one file and as a folder of files.
     # Copies of a position in the dump are read in the same moment: drop them with
     # state bounded by an hour of processing time.
     stream = (stamp_processing_time(
-        read_topic_stream(spark, base, "facility_assessments*").filter(F.col("topic") == rules.ALERT_TOPIC))
+        read_topic_stream(spark, f"{base}/facility_assessments.parquet*").filter(F.col("topic") == rules.ALERT_TOPIC))
         .withWatermark("processing_time", "1 hour")
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     store = CountStore(f"{folder}/store")

@@ -141,7 +141,7 @@ def stuck_sensor_report(spark: SparkSession, base: str) -> DataFrame:
     this shows as consecutive records (in offset order within a topic
     partition) with the same non-null value.  One row per run of two or more
     records: its offset and time range, record count and the key of its first
-    record.
+    record.  Invalid times are left out of the range.
 
     Runs are found without a per-partition window: the previous record comes
     from :func:`with_previous` and the run start is a running maximum over
@@ -151,13 +151,14 @@ def stuck_sensor_report(spark: SparkSession, base: str) -> DataFrame:
     recs = cluster_positions(assessments(spark, base).select("topic", "partition", "offset", "key", "value",
                                                              "timestamp"))
     recs = with_previous(recs, ["value"], partition_cols=["topic", "partition"], order_cols=["offset"])
+    time = F.when(is_valid_time(F.col("timestamp")), F.col("timestamp"))
     starts = F.col("value").isNull() | ~F.col("value").eqNullSafe(F.col("previous_value"))
     runs = running_max(recs, F.when(starts, F.col("offset")), "run_start", inclusive=True)
     return (runs.filter(F.col("value").isNotNull())
                 .groupBy("topic", "partition", "run_start")
                 .agg(F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records"),
-                     F.min_by("key", "offset").alias("key"), F.min("timestamp").alias("first_time"),
-                     F.max("timestamp").alias("last_time"))
+                     F.min_by("key", "offset").alias("key"), F.min(time).alias("first_time"),
+                     F.max(time).alias("last_time"))
                 .filter(F.col("records") >= 2)
                 .select("topic", "partition", F.col("run_start").alias("first_offset"), "last_offset", "key",
                         "records", "first_time", "last_time"))

@@ -538,7 +538,8 @@ WITH recs AS (
   FROM marked
 )
 SELECT topic, "partition", run_start AS first_offset, max("offset") AS last_offset, arg_min(key, "offset") AS key,
-       count(*) AS records, min("timestamp") AS first_time, max("timestamp") AS last_time
+       count(*) AS records, min("timestamp") FILTER (epoch_us("timestamp") >= 0) AS first_time,
+       max("timestamp") FILTER (epoch_us("timestamp") >= 0) AS last_time
 FROM runs WHERE value IS NOT NULL GROUP BY topic, "partition", run_start HAVING count(*) >= 2
 """
 

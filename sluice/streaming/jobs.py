@@ -190,13 +190,22 @@ def run_until_idle(query: StreamingQuery) -> None:
 
 
 def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: float = 120.0) -> None:
-    """Block until the query has committed ``batches`` micro-batches (or stopped)."""
+    """Block until the query has committed ``batches`` micro-batches.
+
+    Raises the query's error if it failed, and ``TimeoutError`` if it stopped
+    or took longer than ``timeout_s`` before that.
+    """
     deadline = time.time() + timeout_s
     while time.time() < deadline:
         progress = query.recentProgress
-        if len(progress) >= batches or not query.isActive:
+        if len(progress) >= batches:
             return
+        if not query.isActive:
+            break
         time.sleep(0.2)
+    if query.exception():
+        raise query.exception()
+    raise TimeoutError(f"the query committed {len(query.recentProgress)} of {batches} batches")
 
 
 def start_event_time_counter(records: DataFrame, counted: Column, store: CountStore, checkpoint: str,

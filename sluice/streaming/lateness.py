@@ -23,8 +23,9 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sluice.operators.timing import DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
 
@@ -35,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
                            StructField("stream_us", LongType()),
                            StructField("last_offset", LongType())])
-_NONE = np.iinfo("int64").min
+NONE = np.iinfo("int64").min
 
 
 def first_in_offset_order(pdf: pd.DataFrame, after: int | None) -> pd.DataFrame:
@@ -54,45 +55,55 @@ def first_in_offset_order(pdf: pd.DataFrame, after: int | None) -> pd.DataFrame:
     return pdf.take(order[keep]).reset_index(drop=True)
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    null = ts.isna().to_numpy()
-    us = ts.fillna(pd.Timestamp(0)).astype("datetime64[us]").astype("int64").to_numpy()
-    return np.where(null, _NONE, us)
+def in_micros(records: DataFrame) -> DataFrame:
+    """Record times as microseconds since the epoch: pandas would see them in the session's
+    time zone, where times around the epoch change sides."""
+    return records.withColumn("timestamp", F.unix_micros("timestamp"))
 
 
-def _timestamps(us: np.ndarray, index) -> pd.Series:
-    # int64 minimum is NaT in datetime64, so missing values need no float detour.
-    return pd.Series(np.asarray(us, dtype="int64").astype("datetime64[us]"), index=index)
+def timestamps(records: DataFrame, *columns: str) -> DataFrame:
+    """The columns of microseconds as timestamps again."""
+    return records.withColumns({c: F.timestamp_micros(c) for c in columns})
+
+
+def micros(values: pd.Series) -> np.ndarray:
+    """Microseconds as int64, with the smallest number for a missing time."""
+    return np.where(values.isna(), NONE, values.fillna(0).astype("int64"))
+
+
+def nullable(us: np.ndarray) -> pd.arrays.IntegerArray:
+    return pd.arrays.IntegerArray(np.asarray(us, "int64"), np.asarray(us) == NONE)
 
 
 def _step(batches: Iterator[pd.DataFrame], state: GroupState, counted_col: str | None,
           size_ms: int, grace_ms: int):
     pdf = pd.concat(list(batches), ignore_index=True)
-    prior, stream, last = (_NONE, _NONE, None)
+    prior, stream, last = (NONE, NONE, None)
     if state.exists:
         p, s, last = state.get
-        prior = _NONE if p is None else p
-        stream = _NONE if s is None else s
+        prior = NONE if p is None else p
+        stream = NONE if s is None else s
     pdf = first_in_offset_order(pdf, last)
     if not len(pdf):
         return
-    us = _micros(pdf["timestamp"])
-    valid = (us != _NONE) & (us >= 0)
-    running = np.maximum.accumulate(np.where(valid, us, _NONE))
-    before = np.maximum(np.concatenate([[_NONE], running[:-1]]), prior)
+    us = micros(pdf["timestamp"])
+    pdf["timestamp"] = nullable(us)
+    valid = (us != NONE) & (us >= 0)
+    running = np.maximum.accumulate(np.where(valid, us, NONE))
+    before = np.maximum(np.concatenate([[NONE], running[:-1]]), prior)
     event = np.where(valid, us, before)
-    pdf["event_time"] = _timestamps(event, pdf.index)
+    pdf["event_time"] = nullable(event)
     new_prior = max(prior, int(running[-1]))
     if counted_col is not None:
         flags = pdf[counted_col].astype("boolean").fillna(False).to_numpy(dtype=bool)
-        counted = flags & (event != _NONE)
-        stream_now = np.maximum(np.maximum.accumulate(np.where(counted, event, _NONE)), stream)
+        counted = flags & (event != NONE)
+        stream_now = np.maximum(np.maximum.accumulate(np.where(counted, event, NONE)), stream)
         window_end_ms = np.floor_divide(event, 1000 * size_ms) * size_ms + size_ms
         kept = counted & (window_end_ms > np.floor_divide(stream_now, 1000) - grace_ms)
-        pdf["stream_time"] = _timestamps(np.where(counted, stream_now, _NONE), pdf.index)
+        pdf["stream_time"] = nullable(np.where(counted, stream_now, NONE))
         pdf["kept"] = kept
         stream = max(stream, int(stream_now[-1]))
-    state.update((None if new_prior == _NONE else new_prior, None if stream == _NONE else stream,
+    state.update((None if new_prior == NONE else new_prior, None if stream == NONE else stream,
                   int(pdf["offset"].iloc[-1])))
     yield pdf
 
@@ -102,14 +113,16 @@ def graced_stream(records: DataFrame, counted_col: str | None = "counted",
     """Add ``event_time`` and, when ``counted_col`` is given, ``stream_time`` and ``kept``
     to a streaming DataFrame of records (``topic, partition, offset, timestamp`` plus any
     columns, which pass through)."""
-    extra = [StructField("event_time", TimestampType())]
+    records = in_micros(records)
+    extra = [StructField("event_time", LongType())]
     if counted_col is not None:
-        extra += [StructField("stream_time", TimestampType()), StructField("kept", BooleanType())]
+        extra += [StructField("stream_time", LongType()), StructField("kept", BooleanType())]
     schema = StructType(records.schema.fields + extra)
 
     def fn(key, batches, state):
         return _step(batches, state, counted_col, size_ms, grace_ms)
 
-    return records.groupBy("topic", "partition").applyInPandasWithState(
+    times = ["timestamp", *(f.name for f in extra if f.name != "kept")]
+    return timestamps(records.groupBy("topic", "partition").applyInPandasWithState(
         fn, outputStructType=schema, stateStructType=STATE_SCHEMA, outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+        timeoutConf=GroupStateTimeout.NoTimeout), *times)

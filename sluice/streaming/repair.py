@@ -22,9 +22,9 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from sluice.streaming.lateness import first_in_offset_order
+from sluice.streaming.lateness import NONE, first_in_offset_order, in_micros, micros, nullable, timestamps
 
 # Ship this module's functions to the Python workers by value, so a stream runs even where
 # the package is not installed next to the executors.
@@ -34,10 +34,6 @@ STATE_SCHEMA = StructType([StructField("max_valid_us", LongType()),
                            StructField("last_offset", LongType())])
 
 
-def _to_us(ts: pd.Series) -> np.ndarray:
-    return ts.astype("datetime64[us]").astype("int64").to_numpy()
-
-
 def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_col: str):
     pdf = pd.concat(list(batches), ignore_index=True)
     prior, last = (None, None)
@@ -45,20 +41,17 @@ def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_c
         prior, last = state.get
     pdf = first_in_offset_order(pdf, last)
     if len(pdf):
-        ts = pdf["timestamp"]
-        null = ts.isna().to_numpy()
-        us = np.where(null, np.iinfo("int64").min, _to_us(ts.fillna(pd.Timestamp(0))))
-        valid = (~null) & (us >= 0)
-        vals = np.where(valid, us, np.iinfo("int64").min)
+        us = micros(pdf["timestamp"])
+        valid = us >= 0
+        vals = np.where(valid, us, NONE)
         running = np.maximum.accumulate(vals)
-        before = np.concatenate([[np.iinfo("int64").min], running[:-1]])
+        before = np.concatenate([[NONE], running[:-1]])
         if prior is not None:
             before = np.maximum(before, prior)
         repaired = np.where(valid, us, before)
-        # int64 minimum (no earlier valid time) is NaT in datetime64.
-        pdf[out_col] = pd.Series(repaired.astype("int64").astype("datetime64[us]"), index=pdf.index)
+        pdf["timestamp"], pdf[out_col] = nullable(us), nullable(repaired)
         new_max = running[-1] if prior is None else max(prior, running[-1])
-        state.update((None if new_max == np.iinfo("int64").min else int(new_max),
+        state.update((None if new_max == NONE else int(new_max),
                       int(pdf["offset"].iloc[-1])))
         yield pdf
 
@@ -66,11 +59,12 @@ def _repair_group(key, batches: Iterator[pd.DataFrame], state: GroupState, out_c
 def repair_times_stream(records: DataFrame, out_col: str = "repaired_time") -> DataFrame:
     """Add ``out_col`` to a streaming DataFrame of records (needs ``topic, partition, offset,
     timestamp``; other columns pass through)."""
-    schema = StructType(records.schema.fields + [StructField(out_col, TimestampType())])
+    records = in_micros(records)
+    schema = StructType(records.schema.fields + [StructField(out_col, LongType())])
 
     def fn(key, batches, state):
         return _repair_group(key, batches, state, out_col)
 
-    return records.groupBy("topic", "partition").applyInPandasWithState(
+    return timestamps(records.groupBy("topic", "partition").applyInPandasWithState(
         fn, outputStructType=schema, stateStructType=STATE_SCHEMA, outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout)
+        timeoutConf=GroupStateTimeout.NoTimeout), "timestamp", out_col)

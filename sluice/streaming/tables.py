@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.streaming.store import _child_ids
+from sluice.streaming.store import child_ids
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -19,7 +19,7 @@ class PositionTable:
         self.path = path.rstrip("/")
 
     def _loads(self, spark: SparkSession, below: int | None = None) -> list[int]:
-        ids = _child_ids(spark, self.path, "load")
+        ids = child_ids(spark, self.path, "load")
         return [i for i in ids if below is None or i < below]
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:

@@ -20,6 +20,12 @@ READING_CASES = [
     ('[{"deepNum":1}]', False, "not_object", None),
     ('{"deepNum":', False, "not_object", None),
     ("{'deepNum':1}", False, "not_object", None),
+    # Made-up broken records: text behind the object, and depths with a comma.
+    ('{"deepNum":1} junk', False, "not_object", None),
+    ('{"deepNum":1}{"deepNum":2}', False, "not_object", None),
+    ('{"deepNum":1}}', False, "not_object", None),
+    ('{"deepNum":"520,5"}', False, "bad_depth", None),
+    ('{"deepNum":5,"macId":"}"}\n', True, None, "5"),
     ('{"macId":"m"}', False, "missing_depth", None),
     ('{"deepNum":null}', False, "missing_depth", None),
     ('{"deepnum":1}', False, "missing_depth", None),

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
-from sluice.plans import alert_counts, assessments, live
+from sluice.plans import alert_counts, assessments, live, readings
 from sluice.streaming.store import CountStore
 from sluice.streaming.tables import PositionTable
 
@@ -57,6 +57,47 @@ def test_count_store_latest_total_wins_and_compaction_expires(spark, scratch):
     assert _totals(store.read(spark)) == {("c", w(90_000).replace(tzinfo=None)): 5}
 
 
+def test_compaction_leaves_later_batches_to_be_added(spark, scratch):
+    store = CountStore(f"{scratch}/sum", combine="sum")
+    for batch_id, count in enumerate([1, 2, 3]):
+        store.upsert(spark.createDataFrame([("a", T0, T0 + timedelta(seconds=5), count)], COUNTS), batch_id)
+    store.compact(spark, upto=1)
+    assert list(_totals(store.read(spark)).values()) == [6]
+    store.compact(spark)
+    store.compact(spark)
+    assert list(_totals(store.read(spark)).values()) == [6]
+
+
+def test_totals_after_an_expiry_are_read(spark, scratch):
+    store = CountStore(f"{scratch}/latest")
+    store.upsert(spark.createDataFrame([("a", T0, T0 + timedelta(seconds=5), 1)], COUNTS), 0)
+    for _ in range(2):
+        store.compact(spark, retention_ms=86_400_000, stream_time=T0 + timedelta(seconds=5))
+    store.upsert(spark.createDataFrame([("a", T0, T0 + timedelta(seconds=5), 7)], COUNTS), 1)
+    assert list(_totals(store.read(spark)).values()) == [7]
+
+
+def test_wall_clock_counts_read_a_table_of_several_files(spark, data_dir, scratch):
+    table = spark.read.parquet(f"{data_dir}/sf0.001/facility_assessments.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/facility_assessments.parquet")
+    one, several = (live.wall_clock_alert_counts(spark, base).agg(F.sum("cnt")).first()[0]
+                    for base in (f"{data_dir}/sf0.001", scratch))
+    assert one == several > 0
+
+
+def test_streamed_repair_equals_batch_in_another_time_zone(spark, data_dir):
+    base, zone = f"{data_dir}/sf0.001", spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        streamed, batch = (
+            {tuple(r) for r in df.select("partition", "offset", F.unix_micros("repaired_time")).collect()}
+            for df in (live.streaming_timestamp_repair(spark, base), readings.timestamp_repair(spark, base))
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert streamed == batch
+
+
 def test_summed_store_adds_batches_and_reruns_replace(spark, scratch):
     store = CountStore(f"{scratch}/sum", combine="sum")
     batch = spark.createDataFrame([("a", T0, T0 + timedelta(seconds=5), 2)], COUNTS)
