@@ -26,6 +26,8 @@ SHINGLE = 4
 SIMILARITY = 80
 KEYS, HASHES = 16, 3
 FACTORS = mix(np.arange(1, 2 * KEYS * HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+#: Texts whose words are held at a time.
+ROWS = 500
 #: Texts of one rough group that are compared at a time; larger groups meet part by part.
 PART = 1500
 
@@ -51,7 +53,7 @@ def _signatures(words: int):
     weight = FACTORS[: 2 * KEYS * HASHES].reshape(-1, HASHES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             size, same, keys = [], [], []
             for shingles in shingle_sets(batch.column(1), words):
                 size.append(len(shingles))
