@@ -33,6 +33,8 @@ KEYS_FRAME, TABLE_FRAME, TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Words that a task remembers; new ones take most of the time.
+MOST_WORDS = 1_000_000
 
 
 class TokenFileWriter:
@@ -89,7 +91,7 @@ def _words(tokenizer: str) -> WordMemory:
         found = model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return (np.array(f.ids, "<u4").tobytes() for f in found)
 
-    return WordMemory(encode)
+    return WordMemory(encode, MOST_WORDS)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
