@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
@@ -47,6 +47,32 @@ def daily_hopping_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     return hopping_alert_counts(spark, base, size_ms=DAY_MS, advance_ms=6 * HOUR_MS)
 
 
+def burst_windows(counts: DataFrame, multiple: float = 3) -> DataFrame:
+    """Rows of ``counts(key, window_start, window_end, cnt)`` whose ``cnt`` is more than
+    ``multiple`` times ``median_cnt``, the exact median over all windows of the key.
+
+    The median is read off the number of windows per key and count, so the windows
+    of a busy key are never sorted together.  A median is at least 1, which rules out
+    most windows before they are joined with it.
+    """
+    by_count = Window.partitionBy("key").orderBy("cnt")
+    levels = (counts.groupBy("key", "cnt").agg(F.count(F.lit(1)).alias("windows"))
+              .withColumn("up_to", F.sum("windows").over(by_count)))
+    total = F.sum("windows").over(Window.partitionBy("key"))
+    levels = levels.withColumn("total", total)
+    lower = F.min(F.when(2 * F.col("up_to") >= F.col("total"), F.col("cnt")))
+    upper = F.min(F.when(2 * F.col("up_to") > F.col("total"), F.col("cnt")))
+    medians = levels.groupBy("key").agg(((lower + upper) / 2).alias("median_cnt"))
+    return (counts.filter(F.col("cnt") > multiple).join(medians, "key")
+            .filter(F.col("cnt") > multiple * F.col("median_cnt"))
+            .select("key", "window_start", "window_end", "cnt", "median_cnt"))
+
+
+def alert_burst_windows(spark: SparkSession, base: str, multiple: float = 3) -> DataFrame:
+    """Windows of 5 seconds in which a station has far more alerts than it usually has."""
+    return burst_windows(tumbling_alert_counts(spark, base), multiple)
+
+
 def window_key_texts(spark: SparkSession, base: str) -> DataFrame:
     """Tumbling alert counts with the windowed key flattened to ``[key@startMs/endMs]``."""
     counts = tumbling_alert_counts(spark, base)

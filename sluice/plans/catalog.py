@@ -25,6 +25,7 @@ QUERIES = {
     "partition_stream_time": readings.partition_stream_time,
     "alert_counts_per_key": alert_counts.alert_counts_per_key,
     "tumbling_alert_counts": alert_counts.tumbling_alert_counts,
+    "alert_burst_windows": alert_counts.alert_burst_windows,
     "hopping_alert_counts": alert_counts.daily_hopping_alert_counts,
     "window_key_text": alert_counts.window_key_texts,
     "device_window_counts": alert_counts.device_window_counts,

@@ -57,6 +57,14 @@ SELECT key, (to_timestamp(0) + to_microseconds(epoch_us(event_time) // 5000000 *
 FROM counted GROUP BY ALL
 """
 
+# Windows with more than three times the key's median count.
+ALERT_BURST_WINDOWS_SQL = f"""
+WITH counts AS ({TUMBLING_ALERT_COUNTS_SQL}),
+medians AS (SELECT key, CAST(median(cnt) AS DOUBLE) AS median_cnt FROM counts GROUP BY key)
+SELECT key, window_start, window_end, cnt, median_cnt
+FROM counts JOIN medians USING (key) WHERE cnt > 3 * median_cnt
+"""
+
 # Millisecond text of a timestamp and the epoch-aligned window helpers used below.
 _MS = "epoch_ms({t})"
 

@@ -27,6 +27,7 @@ CASES = {
     "partition_stream_time": (readings.partition_stream_time, ref.PARTITION_STREAM_TIME_SQL),
     "alert_counts_per_key": (alert_counts.alert_counts_per_key, ref.ALERT_COUNTS_PER_KEY_SQL),
     "tumbling_alert_counts": (alert_counts.tumbling_alert_counts, ref.TUMBLING_ALERT_COUNTS_SQL),
+    "alert_burst_windows": (alert_counts.alert_burst_windows, ref.ALERT_BURST_WINDOWS_SQL),
     "hopping_alert_counts": (alert_counts.daily_hopping_alert_counts, ref.HOPPING_ALERT_COUNTS_SQL),
     "window_key_text": (alert_counts.window_key_texts, ref.WINDOW_KEY_TEXT_SQL),
     "device_window_counts": (alert_counts.device_window_counts, ref.DEVICE_WINDOW_COUNTS_SQL),

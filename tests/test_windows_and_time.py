@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sluice.operators.counting import count_key_windows
 from sluice.operators.ordered import cluster_positions, running_count, running_max, with_previous
 from sluice.operators.timing import repair_times, within_grace
+from sluice.plans import alert_counts
 
 T0 = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -115,3 +116,13 @@ def test_running_count_matches_row_number(spark):
     pdf = pd.DataFrame(rows, columns=["k", "t", "id"]).sort_values(["k", "t", "id"])
     pdf["n"] = pdf.groupby("k").cumcount() + 1
     assert all(result[i] == n for i, n in zip(pdf.id, pdf.n))
+
+
+def test_bursts_exceed_a_multiple_of_the_median(spark):
+    counts = {"odd": [1, 2, 7], "even": [1, 2, 4, 8], "equal": [1, 1, 3], "": [5], " busy": [2, 2, 2, 2, 7]}
+    rows = [(key, i, i + 1, cnt) for key, found in counts.items() for i, cnt in enumerate(found)]
+    df = spark.createDataFrame(rows, "key string, window_start long, window_end long, cnt long")
+    found = {tuple(r) for r in alert_counts.burst_windows(df).collect()}
+    assert found == {("odd", 2, 3, 7, 2.0), (" busy", 4, 5, 7, 2.0)}
+    found = {tuple(r) for r in alert_counts.burst_windows(df, 2).collect()}
+    assert found == {("odd", 2, 3, 7, 2.0), ("even", 3, 4, 8, 3.0), ("equal", 2, 3, 3, 1.0), (" busy", 4, 5, 7, 2.0)}
