@@ -23,6 +23,8 @@ COMPARED_WORDS = 50
 #: Largest Jensen-Shannon distances (0 to 1) from the language's reference.
 MOST_CHARACTER_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.5
+#: Copies of each language's reference, so that a common language is joined in as many parts.
+PARTS = 64
 #: Characters that aren't counted in a class of their own are letters.
 CLASSES = {"digits": "[0-9]+", "capitals": r"\p{Lu}+", "marks": r"[.,;:!?'\"()\[\]{}/\\_=+@~^`-]+", "symbols": "[#*$%&|<>]+"}
 #: Frequent words of each language, the bins of the word histogram.
@@ -152,7 +154,9 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
         F.array(*[F.sum(F.coalesce(F.get("common", F.lit(i)), F.lit(0))) for i in range(10)]).alias("all_common"),
     )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    joined = features.withColumn("named", F.coalesce("language", F.lit(""))).join(reference, "named")
+    part = F.pmod(F.xxhash64("key", "n_words", "word_chars"), F.lit(PARTS)).cast("int")
+    copies = reference.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    joined = features.withColumns({"named": F.coalesce("language", F.lit("")), "part": part}).join(copies, ["named", "part"])
     own, usual = _histograms(), _histograms("all_")
     measured = joined.withColumns({"own": F.array(*own), "usual": F.array(*usual)}).withColumns(
         {name: distance(F.get("own", F.lit(i)), F.get("usual", F.lit(i))) for i, name in enumerate(["character_distance", "word_distance"])}
