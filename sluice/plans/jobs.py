@@ -55,8 +55,8 @@ def read_alert_topic_from_latest(spark: SparkSession, base: str) -> DataFrame:
     the first start and reused afterwards."""
     folder = _run_folder(spark, "latest-reader")
     starts = saved_positions(spark, first_commits(commits(spark, base), rules.COUNTER_GROUP), folder)
-    recs = distinct_records(assessments(spark, base, [rules.ALERT_TOPIC]).select(*ENVELOPE_COLUMNS))
-    return from_positions(recs, starts).select(*ENVELOPE_COLUMNS)
+    recs = assessments(spark, base, [rules.ALERT_TOPIC])
+    return distinct_records(from_positions(recs, starts).select(*ENVELOPE_COLUMNS))
 
 
 def route_legacy(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,8 @@ from sluice.functions import rules
 from sluice.operators.ordered import cluster_positions, with_previous
 from sluice.operators.positions import first_commits, latest_commits
 from sluice.plans.common import assessments, commits, consumed, messages
-from sluice.sources.topics import ENVELOPE_COLUMNS, distinct_records, from_positions, is_valid_time
+from sluice.sources.topics import (ENVELOPE_COLUMNS, distinct_records, from_positions, is_valid_time,
+                                   with_positions)
 
 GAP_BUCKET = 1 << 22     # offsets per range when ordering one partition's offsets
 COMMIT_BUCKET_US = 86_400_000_000  # one day of commits per range
@@ -64,8 +65,8 @@ def committed_positions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _group_records(spark, base) -> DataFrame:
-    """Distinct positions of every topic, tagged with the group that reads it."""
-    recs = distinct_records(all_records(spark, base).select(*ENVELOPE_COLUMNS))
+    """Records of every topic (repeats kept), tagged with the group that reads it."""
+    recs = all_records(spark, base).select(*ENVELOPE_COLUMNS)
     pairs = [(g, t) for g, t in rules.GROUP_TOPICS.items()]
     mapping = F.create_map(*[F.lit(x) for pair in [(t, g) for g, t in pairs] for x in pair])
     return recs.withColumn("group_id", mapping[F.col("topic")]).filter(F.col("group_id").isNotNull())
@@ -75,8 +76,8 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Records each group still has to read in each committed partition of its topic."""
     positions = latest_commits(commits(spark, base)).select("group_id", "topic", "partition",
                                                             "committed_offset")
-    recs = _group_records(spark, base).select("group_id", "topic", "partition", "offset")
-    joined = recs.join(positions, ["group_id", "topic", "partition"])
+    recs = distinct_records(_group_records(spark, base).select("group_id", "topic", "partition", "offset"))
+    joined = with_positions(recs, positions, ["group_id", "topic", "partition"])
     return (joined.groupBy("group_id", "topic", "partition", "committed_offset")
                   .agg((F.max("offset") + 1).alias("end_offset"),
                        F.count(F.when(F.col("offset") >= F.col("committed_offset"), 1)).alias("lag_records"))
@@ -92,10 +93,11 @@ def restart_resume_backlog(spark: SparkSession, base: str) -> DataFrame:
     positions = latest_commits(commits(spark, base)).select(
         "group_id", "topic", "partition", F.col("committed_offset").alias("start_offset"))
     recs = _group_records(spark, base)
-    joined = recs.join(positions, ["group_id", "topic", "partition"], "left")
+    joined = with_positions(recs, positions, ["group_id", "topic", "partition"], "left")
     from_start = (F.col("group_id") == rules.CLASSIFIER_GROUP) & F.col("start_offset").isNull()
     keep = from_start | (F.col("offset") >= F.col("start_offset"))
-    return joined.filter(keep).select("group_id", "topic", "partition", "offset", "key", "value", "timestamp")
+    backlog = joined.filter(keep).select("group_id", "topic", "partition", "offset", "key", "value", "timestamp")
+    return distinct_records(backlog)
 
 
 def reprocessed_records(spark: SparkSession, base: str) -> DataFrame:
@@ -130,8 +132,8 @@ def start_positions(spark: SparkSession, base: str, group_id: str = rules.COUNTE
 def latest_start_read(spark: SparkSession, base: str) -> DataFrame:
     """The alert topic as a group starting at the latest offset reads it: the backlog present at
     its first start is skipped."""
-    recs = distinct_records(assessments(spark, base, [rules.ALERT_TOPIC]).select(*ENVELOPE_COLUMNS))
-    return from_positions(recs, start_positions(spark, base)).select(*ENVELOPE_COLUMNS)
+    recs = assessments(spark, base, [rules.ALERT_TOPIC])
+    return distinct_records(from_positions(recs, start_positions(spark, base)).select(*ENVELOPE_COLUMNS))
 
 
 def stuck_sensor_report(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ ENVELOPE_SCHEMA = ("key STRING, value STRING, topic STRING, `partition` INT, "
                    "`offset` BIGINT, `timestamp` TIMESTAMP")
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 POSITION = ["topic", "partition", "offset"]
+POSITION_PARTS = 64
 
 CONSUMED_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, `offset` BIGINT, "
                    "consumed_at TIMESTAMP")
@@ -104,6 +105,17 @@ def is_valid_time(ts: Column) -> Column:
     return F.unix_micros(ts) >= F.lit(0)
 
 
+def with_positions(records: DataFrame, positions: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``records`` joined with one row of ``positions`` per ``keys`` (partitions of a topic).
+
+    Positions are repeated for each of ``POSITION_PARTS`` parts of the offsets, so that
+    a busy partition is spread over as many tasks when the join shuffles.
+    """
+    part = F.pmod("offset", F.lit(POSITION_PARTS)).cast("int")
+    repeated = positions.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(POSITION_PARTS - 1))))
+    return records.withColumn("_part", part).join(repeated, [*keys, "_part"], how).drop("_part")
+
+
 def from_positions(records: DataFrame, positions: DataFrame, offset_col: str = "start_offset",
                    keep_unpositioned: bool = False) -> DataFrame:
     """Records at or after a per-partition position.
@@ -113,8 +125,8 @@ def from_positions(records: DataFrame, positions: DataFrame, offset_col: str = "
     dropped, or kept whole when ``keep_unpositioned``.
     """
     how = "left" if keep_unpositioned else "inner"
-    joined = records.join(positions.select("topic", "partition", offset_col),
-                          ["topic", "partition"], how)
+    joined = with_positions(records, positions.select("topic", "partition", offset_col),
+                            ["topic", "partition"], how)
     cond = F.col("offset") >= F.col(offset_col)
     if keep_unpositioned:
         cond = F.col(offset_col).isNull() | cond

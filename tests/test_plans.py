@@ -54,3 +54,18 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_dir):
         assert_same(alert_counts.daily_hopping_alert_counts(spark, base), base, ref.HOPPING_ALERT_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("query", [operations.consumer_lag, operations.restart_resume_backlog,
+                                   operations.latest_start_read], ids=lambda q: q.__name__)
+def test_joins_with_positions_split_a_busy_partition(spark, data_dir, query):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", _plan(query(spark, f"{data_dir}/sf0.01")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert joins and all("_part#" in keys for keys in joins)
