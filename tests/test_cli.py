@@ -7,8 +7,9 @@ from sluice.plans.catalog import QUERIES
 
 
 def test_catalog_names_callables():
-    assert len(QUERIES) == 59 and all(callable(f) for f in QUERIES.values())
-    assert {"tumbling_alert_counts", "consumer_lag", "count_store_scan", "stuck_sensor_report"} <= set(QUERIES)
+    assert len(QUERIES) == 60 and all(callable(f) for f in QUERIES.values())
+    assert {"tumbling_alert_counts", "alert_burst_windows", "consumer_lag", "count_store_scan",
+            "stuck_sensor_report"} <= set(QUERIES)
 
 
 def test_run_writes_parquet(spark, data_dir, scratch):
