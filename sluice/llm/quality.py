@@ -23,6 +23,10 @@ COMPARED_WORDS = 50
 #: Largest Jensen-Shannon distances (0 to 1) from the language's reference.
 MOST_CHARACTER_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.5
+#: A text with fewer common words than usual may go this part of the way to one without any.
+MOST_WORDS_MISSED = 0.8
+#: Common words that a text of its length usually has, from which on their lack counts.
+EXPECTED_COMMON = 5
 #: Copies of each language's reference, so that a common language is joined in as many parts.
 PARTS = 64
 #: Characters that aren't counted in a class of their own are letters.
@@ -125,14 +129,17 @@ def text_features(docs: DataFrame, key: str, text: str, language: str) -> DataFr
     )
 
 
+def _count(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda s, x: s + x)
+
+
 def _histograms(prefix: str = "") -> tuple[Column, Column]:
     """Character classes and common words, each with the rest as the last bin."""
     classes = F.array(*[F.col(prefix + c) for c in ("digits", "capitals", "marks", "n_symbols")])
     common = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.coalesce(F.get(prefix + "common", i), F.lit(0)).cast("long"))
 
     def completed(parts: Column, total: str) -> Column:
-        known = F.aggregate(parts, F.lit(0).cast("long"), lambda s, x: s + x)
-        return F.concat(parts, F.array(F.greatest(F.col(prefix + total) - known, F.lit(0))))
+        return F.concat(parts, F.array(F.greatest(F.col(prefix + total) - _count(parts), F.lit(0))))
 
     return completed(classes, "word_chars"), completed(common, "n_words")
 
@@ -142,7 +149,8 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
 
     ``base_failed``: under 10 words, or over 20 % of them in windows of five words that
     occur again in the text.  Others are kept unless they have 50 words or more and
-    diverge from all text of their language.  A null text has no words and fails; a null
+    diverge from all text of their language, be it in their characters, in which common
+    words they use, or in having hardly any of them.  A null text has no words and fails; a null
     or unknown language has a reference of its own, without common words.  Repeated rows
     are judged one by one.
     """
@@ -153,6 +161,13 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
         *[F.sum(c).alias(f"all_{c}") for c in sums],
         F.array(*[F.sum(F.coalesce(F.get("common", F.lit(i)), F.lit(0))) for i in range(10)]).alias("all_common"),
     )
+    without_common = F.array(*[F.lit(0)] * 10, F.lit(1))
+    reference = reference.withColumns(
+        {
+            "usual_share": F.try_divide(_count(F.col("all_common")), "all_n_words"),
+            "least_common": MOST_WORDS_MISSED * distance(without_common, _histograms("all_")[1]),
+        }
+    )
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     part = F.pmod(F.xxhash64("key", "n_words", "word_chars"), F.lit(PARTS)).cast("int")
     copies = reference.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
@@ -161,8 +176,12 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     measured = joined.withColumns({"own": F.array(*own), "usual": F.array(*usual)}).withColumns(
         {name: distance(F.get("own", F.lit(i)), F.get("usual", F.lit(i))) for i, name in enumerate(["character_distance", "word_distance"])}
     )
-    near = (F.coalesce("character_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE
+    expected = F.col("usual_share") * F.col("n_words")
+    lacking = (expected >= EXPECTED_COMMON) & (_count(F.col("common")) < expected) & (F.col("word_distance") > F.col("least_common"))
+    near = (
+        (F.coalesce("character_distance", F.lit(0.0)) <= MOST_CHARACTER_DISTANCE)
+        & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
+        & ~F.coalesce(lacking, F.lit(False))
     )
     return measured.select(
         F.col("key").alias(key),

@@ -170,6 +170,26 @@ def test_quality_counts_match_brute_force(docs, rows):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_rejects_texts_without_common_words(spark):
+    # Invented texts: "en" ones use common words, the last of them only fragments; in "de" common words are rare.
+    draw = random.Random(4)
+    parts = ["".join(draw.choices("adeinorst", k=draw.randint(4, 7))) for _ in range(400)]
+    clean = [" ".join(draw.choices(parts, k=80) + draw.choices(quality.COMMON_WORDS["en"], k=20)) for _ in range(60)]
+    rare = [" ".join(draw.choices(parts, k=100) + ["der"] * (i % 9 == 0)) for i in range(60)]
+    rows = [*[(t, "en") for t in clean], *[(t, "de") for t in rare], (" ".join(draw.choices(parts, k=100)), "en")]
+    found = _by_id(quality.quality_verdicts(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")))
+    assert [i for i, r in found.items() if not r.kept] == [len(rows) - 1]
+    assert not found[len(rows) - 1].base_failed
+
+
+def test_quality_keeps_clean_labelled_documents(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    judged = quality.quality_verdicts(docs).join(labels, "doc_id").where("not base_failed and n_words >= 50")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] >= 0.99
+    assert kept[0] <= 0.1
+
+
 def test_preferences_share_their_first_turns(spark):
     # Invented conversations; the last pair is equal.
     turns = "array<struct<role:string,text:string>>"
