@@ -13,10 +13,11 @@ probability by a curve fitted to labelled texts that the models haven't seen.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,8 +33,8 @@ PRIOR = 1.0
 EVIDENCE = 8.0
 #: How much of a toxic text the toxic model writes.
 TOXIC_PART = 0.1
-#: Grams with a smaller share in both classes' counts are rare; this bounds the model to two million.
-LEAST_SHARE = 1e-6
+#: Grams of a model that are sent to the executors at a time; a larger model takes several passes over the texts.
+MOST_SENT = 8_000_000
 #: Grams that a task adds up at a time.
 MOST_HELD = 2_000_000
 THRESHOLD = 0.3
@@ -144,6 +145,28 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Record
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["context", "gram", "n0", "n1", "n2", "n3"])
 
 
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log ratios of all grams that tell the classes apart, from counts in the order of their contexts.
+
+    ``first`` leaves out the texts that the curve is fitted to; ``final`` has them all.
+    """
+    rest = np.zeros((6, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        whole = np.searchsorted(rows[0], rows[0, -1]) if rows.size else 0
+        rest = rows[:, whole:]
+        if whole:
+            yield _told_apart(*rows[:, :whole])
+    if rest.size:
+        yield _told_apart(*rest)
+
+
+def _told_apart(context: np.ndarray, gram: np.ndarray, *n: np.ndarray) -> pa.RecordBatch:
+    first, final = log_ratios(context, n[1], n[0]), log_ratios(context, n[1] + n[3], n[0] + n[2])
+    found = (first != 0) | (final != 0)
+    return pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (gram, first, final)], ["gram", "first", "final"])
+
+
 def _curve(bins: list[tuple[int, int, int]]) -> tuple[float, float]:
     """Logistic curve over the logs of the ratios, by Newton's method: (level, slope)."""
     x, toxic, count = (np.array(c, float) for c in zip(*bins, strict=True))
@@ -169,6 +192,26 @@ def _means(model) -> Callable:
     return read
 
 
+def _read(texts: DataFrame, ratios: DataFrame, name: str) -> DataFrame:
+    """``id`` and ``mean``, the mean log ratio, of each of ``texts`` by the model in column ``name``."""
+    model = ratios.where(F.col(name) != 0).select("gram", name)
+    parts = max(1, -(-model.count() // MOST_SENT))
+
+    def means(rows: DataFrame, part: int) -> DataFrame:
+        table = model.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).toArrow()
+        sent = Model(table["gram"].to_numpy().view(np.uint64), table[name].to_numpy())
+        schema = StructType().add("id", rows.schema["id"].dataType).add("mean", "double")
+        return rows.mapInArrow(_means(rows.sparkSession.sparkContext.broadcast(sent)), schema)
+
+    if parts == 1:
+        return means(texts, 0)
+    rows = texts.select(F.struct("id", F.xxhash64("text").alias("hash")).alias("id"), "text")
+    passes = reduce(DataFrame.union, [means(rows, p).withColumn("part", F.lit(p)) for p in range(parts)])
+    found = [F.max(F.when(F.col("part") == p, F.col("mean"))) for p in range(parts)]
+    summed = passes.groupBy("id").agg(reduce(Column.__add__, found).alias("mean"), F.count_if(F.col("part") == 0).cast("int").alias("copies"))
+    return summed.select(F.col("id.id").alias("id"), F.explode(F.array_repeat("mean", F.col("copies"))).alias("mean"))
+
+
 def toxicity_scores(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic"
 ) -> DataFrame:
@@ -180,7 +223,6 @@ def toxicity_scores(
     have equal scores.  Null and empty texts get the score of a text without evidence.
     Without labelled texts of both classes every score is 0.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("id"), _spaced(text).alias("text"))
     marked = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(key).alias("id")).agg(F.max(toxic).cast("long").alias("toxic"))
     fold = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(3)) == 0).cast("long")
@@ -191,22 +233,17 @@ def toxicity_scores(
         .groupBy("context", "gram")
         .agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(4)])
     )
-    counts = written(counts)
-    totals = counts.agg(F.sum(F.col("n0") + F.col("n2")), F.sum(F.col("n1") + F.col("n3"))).first()
-    if not (totals[0] and totals[1]):
+    seen = Observation()
+    counts = counts.observe(seen, F.max(F.col("n0") + F.col("n2")).alias("ordinary"), F.max(F.col("n1") + F.col("n3")).alias("toxic"))
+    ordered = counts.repartition("context").sortWithinPartitions("context")
+    ratios = written(ordered.mapInArrow(_compared, "gram long, first double, final double"))
+    if not (seen.get.get("ordinary") and seen.get.get("toxic")):
         return docs.select(key, F.lit(0.0).alias("score"))
-    common = (F.col("n0") + F.col("n2") >= LEAST_SHARE * totals[0]) | (F.col("n1") + F.col("n3") >= LEAST_SHARE * totals[1])
-    table = counts.where(common).toArrow()
-    context, gram = (table[c].to_numpy().view(np.uint64) for c in ("context", "gram"))
-    n = [table[f"n{i}"].to_numpy() for i in range(4)]
-    first = spark.sparkContext.broadcast(Model(gram, log_ratios(context, n[1], n[0])))
-    final = spark.sparkContext.broadcast(Model(gram, log_ratios(context, n[1] + n[3], n[0] + n[2])))
-
-    unseen = known.where("fold = 1").select(F.struct("id", "toxic").alias("id"), "text")
-    unseen = unseen.mapInArrow(_means(first), StructType().add("id", unseen.schema["id"].dataType).add("mean", "double"))
+
+    unseen = _read(known.where("fold = 1").select(F.struct("id", "toxic").alias("id"), "text"), ratios, "first")
     bins = unseen.groupBy(F.least(F.round(_position(F.col("mean"))), F.lit(BINS)).alias("bin")).agg(F.sum("id.toxic"), F.count("*"))
     level, slope = _curve([tuple(r) for r in bins.collect()] or [(0, 0, 1)])
-    scored = texts.mapInArrow(_means(final), StructType().add("id", texts.schema["id"].dataType).add("mean", "double"))
+    scored = _read(texts, ratios, "final")
     logit = F.lit(level) + slope * _position(F.col("mean")) / BINS * 10
     return scored.select(F.col("id").alias(key), (1 / (1 + F.exp(-logit))).alias("score"))
 

@@ -215,6 +215,31 @@ def test_toxicity_finds_held_out_insults(spark):
     assert scores[-1].score == scores[-2].score < toxicity.THRESHOLD
 
 
+def test_toxicity_learns_rare_insults_from_many_texts(spark):
+    # Invented texts: long ones that say nothing, and an invented insult in 15 of them.
+    draw = random.Random(6)
+    plain = " ".join("".join(draw.choices("abcdefghiklmnoprstu", k=7)) for _ in range(6000))
+    many = spark.range(1400).select(F.col("id").alias("doc_id"), F.lit(plain).alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    short = [(2000 + i, "a zugglump again" if i < 15 else "a bread again", int(i < 15)) for i in range(30)]
+    asked = [(-1, "no zugglump here", None), (-2, "no bread here", None)]
+    table = many.union(spark.createDataFrame(short + asked, many.schema))
+    scores = _by_id(toxicity.toxicity_scores(table.drop("toxic"), table.drop("text")).where("doc_id < 0"))
+    assert scores[-1].score > scores[-2].score + 0.1
+
+
+def test_toxicity_models_can_be_read_in_parts(spark, monkeypatch):
+    # Invented texts; the last two rows are equal.
+    rows = [(i, f"word{'abcde'[i % 5]} " + ("zugglump vexnard" if i % 3 else "bread and tea"), int(i % 3 > 0)) for i in range(300)]
+    table = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string, toxic int")
+    read = lambda: sorted((r.doc_id, r.score) for r in toxicity.toxicity_scores(table.drop("toxic"), table.drop("text")).collect())
+    whole = read()
+    monkeypatch.setattr(toxicity, "MOST_SENT", 2)
+    parts = read()
+    assert [k for k, _ in parts] == [k for k, _ in whole]
+    assert [s for _, s in parts] == pytest.approx([s for _, s in whole])
+    assert len({round(s, 3) for _, s in whole}) > 1
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, lines = docs.limit(0), byte_pairs.rank_lines()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
