@@ -10,6 +10,7 @@ import os
 from base64 import b64decode
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 from typing import Any
 
 import numpy as np
@@ -24,6 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MOST_WORDS = 200_000
 UNKNOWN = 1 << 40
+#: From this length on, a word's pairs are kept in a heap.
+LONG_WORD = 200
 
 
 class WordMemory:
@@ -57,6 +60,8 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge neighbouring pieces, the pair of the lowest rank first, until no pair has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) >= LONG_WORD:
+        return fold_long_word(word, ranks)
     pieces = [word[i : i + 1] for i in range(len(word))]
     rank = ranks.get
     joined = [rank(word[i : i + 2], UNKNOWN) for i in range(len(word) - 1)]
@@ -72,6 +77,30 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in pieces]
 
 
+def fold_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for long words, in time that hardly grows faster than their length.
+
+    Pieces are known by where they start.  A pair in the heap is out of date when one of
+    its pieces has changed since.
+    """
+    size = len(word)
+    end, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(rank, i, i + 2) for i in range(size - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapify(pairs)
+    while pairs:
+        _, i, until = heappop(pairs)
+        middle = end[i]
+        if not middle or middle == size or end[middle] != until:
+            continue
+        end[i], end[middle] = until, 0
+        if until < size:
+            before[until] = i
+        for a, b in ((before[i], until), (i, end[until] if until < size else 0)):
+            if a >= 0 and b and (rank := ranks.get(word[a:b])) is not None:
+                heappush(pairs, (rank, a, b))
+    return [ranks[word[i : end[i]]] for i in range(size) if end[i]]
+
+
 def read_ranks(lines: str) -> dict[bytes, int]:
     """Ranks by piece, from lines of a piece in base 64 and its rank."""
     return {b64decode(piece): int(rank) for piece, rank in (line.split() for line in lines.splitlines() if line.strip())}

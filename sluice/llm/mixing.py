@@ -76,12 +76,13 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
     within = Window.partitionBy(*group).orderBy("drawn", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("sent") + F.col("until") - F.col("size") / 2
-    copies = F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))
+    # A source without words has nothing to send.
+    copies = F.coalesce(F.ceil(F.try_divide(F.col("target") - F.col("middle"), "source_size")), F.lit(0))
     return (
         rows.withColumn("until", F.sum("size").over(within))
         .join(parts, group)
         .withColumn("middle", middle)
-        .withColumn("copies", F.coalesce(F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), copies)), F.lit(0)).cast("int"))
+        .withColumn("copies", F.greatest(F.lit(0), F.least(F.lit(MOST_COPIES), copies)).cast("int"))
         .select(
             "row.*",
             "size",

@@ -106,6 +106,15 @@ def test_byte_pairs_match_the_library_and_decode(docs, rows):
         assert found[key].decoded == text.encode()
 
 
+def test_long_words_match_the_library():
+    # Invented words; neighbours of equal rank and merges that undo others' pairs among them.
+    ranks, draw = byte_pairs.read_ranks(byte_pairs.rank_lines()), random.Random(8)
+    library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for letters, size in (("a", 777), ("ab", 3000), ("etaoinshr", 5000), ("é水a", 900), ("abcdefghijklmnopqrstuvwxyz", 100_000)):
+        word = "".join(draw.choices(letters, k=size))
+        assert byte_pairs.fold_merges(word.encode(), ranks) == library.encode_ordinary(word)
+
+
 def test_token_files_read_back(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
@@ -155,6 +164,13 @@ def test_mix_reaches_its_targets(docs, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_without_words_are_mixed(spark):
+    rows = [(1, "a b c", "full"), (2, None, "null"), (3, " ", "blank"), (4, "d", "full")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.taken for r in mixing.mix_sources(table).collect()} == {1: 3, 2: 0, 3: 0, 4: 1}
+    assert {r.doc_id for r in mixing.mixed_documents(table).collect()} == {1, 4}
+
+
 def test_quality_counts_match_brute_force(docs, rows):
     found = _by_id(quality.quality_verdicts(docs))
     for key, text in rows:
