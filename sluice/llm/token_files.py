@@ -22,10 +22,9 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from sluice.llm.byte_pairs import WordMemory
 from sluice.llm.graph import written
+from sluice.llm.word_pieces import TextEncoder
 from sluice.session import work_dir
 
 #: Numbers that mark the frames of the seekable format.
@@ -33,8 +32,6 @@ KEYS_FRAME, TABLE_FRAME, TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words that a task remembers; new ones take most of the time.
-MOST_WORDS = 1_000_000
 
 
 class TokenFileWriter:
@@ -81,17 +78,8 @@ class TokenFile:
 
 
 @cache
-def _words(tokenizer: str) -> WordMemory:
-    """Ids of words by their bytes; no token of the vocabulary reaches over white space."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        found = model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return (np.array(f.ids, "<u4").tobytes() for f in found)
-
-    return WordMemory(encode, MOST_WORDS)
+def _encoder(tokenizer: str) -> TextEncoder:
+    return TextEncoder(tokenizer)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -107,10 +95,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(folder)
-        path, known, writer = f"{path}/tokens-{uuid4().hex}.zst", _words(tokenizer), None
+        path, encoder, writer = f"{path}/tokens-{uuid4().hex}.zst", _encoder(tokenizer), None
         for batch in batches:
-            found = known.encoded(batch.column(1).to_pylist(), bytes.split)
-            for number, ids in zip(batch.column(0).to_pylist(), found, strict=True):
+            for number, ids in zip(batch.column(0).to_pylist(), encoder.encoded(batch.column(1)), strict=True):
                 if writer is None:
                     system.create_dir(os.path.dirname(path))
                     writer = TokenFileWriter(system.open_output_stream(path, compression=None))
