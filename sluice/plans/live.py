@@ -1,9 +1,9 @@
-"""Queries that run the streaming jobs: the counting job's live table, its scans and expiry,
-the wall-clock counter, the watermark counter and the streaming timestamp repair.
+"""Queries that run the streaming jobs and return what these have written.
 
-Each run works in a fresh folder under the session's ``spark.checkpoint.dir``
-(stream checkpoints, replay files, the count table), then returns the result
-read back from there.
+A job keeps its checkpoint, its named tables and its topics in one folder.  Without a
+``folder``, a run takes a fresh one under the session's ``spark.checkpoint.dir``; with the
+folder of an earlier run, it carries on from there and reads only new files.  Streams read
+the tables' own files, so nothing is copied first.
 """
 
 from __future__ import annotations
@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
-from sluice.functions.codec import with_reading
+from sluice.functions.codec import with_assessment, with_reading
 from sluice.operators.timing import DAY_MS, DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS, stamp_processing_time
-from sluice.plans.assessments import poll_stamped, poll_time_counted, scan_lines
-from sluice.plans.common import messages
+from sluice.plans.assessments import PAYLOAD, scan_lines
+from sluice.plans.common import ASSESSMENTS, MESSAGES, consumed, messages
 from sluice.session import work_dir
-from sluice.sources.topics import ENVELOPE_COLUMNS, is_valid_time, read_topic_stream
-from sluice.streaming.jobs import (counted_stream, run_until_idle, start_counter, wait_for_batches,
-                                   write_replay)
-from sluice.streaming.repair import repair_times_stream
+from sluice.sources.topics import BATCH_BYTES, is_valid_time, stream_table
+from sluice.streaming import jobs
+from sluice.streaming.named import NamedTable, hash_bucket, day_bucket, scan
 from sluice.streaming.store import CountStore
 
 REPLAY_BATCHES = 4
+#: Names of the lasting tables.
+ALERT_COUNTS, PAYLOAD_COUNTS = "alert_counts", "payload_counts"
+STATION_STATUS, LEVEL_HISTORY = "station_status", "level_history"
+COUNTED = ["window_start", "window_end", "cnt"]
 
 
 @contextmanager
@@ -54,84 +57,103 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 def _replayed(spark: SparkSession, records: DataFrame, order_col: str, folder: str) -> DataFrame:
     """``records`` written in ``order_col`` order and read back as a file stream of a few
     micro-batches (the schema is declared, not inferred)."""
-    path, per_batch = write_replay(spark, records, order_col, f"{folder}/replay", REPLAY_BATCHES)
+    path, per_batch = jobs.write_replay(spark, records, order_col, f"{folder}/replay", REPLAY_BATCHES)
     return spark.readStream.schema(records.schema).option("maxFilesPerTrigger", str(per_batch)).parquet(path)
 
 
-def poll_time_store(spark: SparkSession, base: str, folder: str | None = None,
-                    size_ms: int = DEFAULT_WINDOW_MS) -> CountStore:
-    """Run the counting job over the alert topic as the counting group consumed it.
+def start_poll_time_counts(spark: SparkSession, base: str, folder: str, topic: str = rules.ALERT_TOPIC,
+                           group_id: str = rules.COUNTER_GROUP, keys: tuple[str, ...] = ("key",), name: str = ALERT_COUNTS,
+                           retention_ms: int | None = None, batch_bytes: int = BATCH_BYTES):
+    """Start the counting job of a group on its topic; returns the query and its named table."""
+    table = NamedTable(spark, folder, name, day_bucket("window_start"))
+    records = stream_table(spark, base, ASSESSMENTS, batch_bytes).where(F.col("topic") == topic)
+    query = jobs.start_poll_time_counter(
+        records, consumed(spark, base, group_id, topic), table, f"{folder}/{name}_checkpoint", list(keys),
+        lines_dir=f"{folder}/{name}_lines", quarantine_dir=f"{folder}/{name}_quarantine", retention_ms=retention_ms)
+    return query, table
 
-    Records are replayed in first-consumption order, one file per
-    micro-batch; the stream counts them per key and 5-second window of
-    processing time and upserts the changed totals into the count table.
+
+def alert_counts_by_poll_time(spark: SparkSession, base: str, folder: str | None = None, retention_ms: int | None = None) -> DataFrame:
+    """The counting job: alerts per key per 5-second window of the time the group first polled them.
+
+    The group skipped the backlog at its first start.  Totals are kept in a named table,
+    every changed total is printed as a line, and undecodable values are quarantined.
     """
-    folder = folder or _run_folder(spark, "poll-time-counts")
-    stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
-                       .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
-    store = CountStore(f"{folder}/store")
-    with state_partitions(spark):
-        query = start_counter(counted_stream(stream, "processing_time", size_ms), store,
-                              f"{folder}/checkpoint", lines_dir=f"{folder}/lines")
-    run_until_idle(query)
-    return store
+    query, table = start_poll_time_counts(spark, base, folder or _run_folder(spark, "counts"), retention_ms=retention_ms)
+    jobs.run_until_idle(query)
+    return table.read().select("key", *COUNTED)
 
 
-def count_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The named count table after the counting job has merged every batch's changed totals."""
-    return poll_time_store(spark, base).read(spark)
+def payload_counts_by_poll_time(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The second counter: identical payloads on the second topic per 5-second poll window."""
+    query, table = start_poll_time_counts(spark, base, folder or _run_folder(spark, "payloads"), rules.SECOND_TOPIC,
+                                          rules.VALUE_COUNTER_GROUP, tuple(PAYLOAD), PAYLOAD_COUNTS)
+    jobs.run_until_idle(query)
+    return table.read().select(*PAYLOAD, *COUNTED)
 
 
-def count_store_scan(spark: SparkSession, base: str) -> DataFrame:
-    """The interactive query: every stored key and window with its ``Count for<key>:<cnt>`` line,
-    read from the count table."""
-    return scan_lines(poll_time_store(spark, base).read(spark))
+def count_change_log(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The counting job's printed lines: for each key and window the last one."""
+    folder = folder or _run_folder(spark, "lines")
+    alert_counts_by_poll_time(spark, base, folder)
+    lines = spark.read.schema("value STRING, batch_id BIGINT").text(f"{folder}/{ALERT_COUNTS}_lines")
+    window = F.regexp_extract("value", r"(?s)^(.*), \d+$", 1)
+    return lines.groupBy(window.alias("window")).agg(F.max_by("value", "batch_id").alias("line")).select("line")
 
 
-def window_expiry(spark: SparkSession, base: str, retention_ms: int = DAY_MS) -> DataFrame:
-    """The count table rewritten without windows older than the retention behind stream time
-    (the latest processing time counted)."""
-    folder = _run_folder(spark, "poll-time-expiry")
-    store = poll_time_store(spark, base, folder)
-    # Stream time is one value: the latest processing time among the counted records.
-    stream_time = poll_time_counted(spark, base).agg(F.max("processing_time")).first()[0]
-    store.compact(spark, retention_ms=retention_ms, stream_time=stream_time)
-    return store.read(spark)
+def count_store_scan(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The interactive query: every stored key and window with its ``Count for<key>:<cnt>`` line.
+
+    Only the named count table is read.  Without a ``folder`` that holds one, the counting
+    job fills it first.
+    """
+    if folder is None:
+        folder = _run_folder(spark, "scan")
+        alert_counts_by_poll_time(spark, base, folder)
+    return scan_lines(scan(spark, folder, ALERT_COUNTS))
+
 
+def window_expiry(spark: SparkSession, base: str, retention_ms: int = DAY_MS, folder: str | None = None) -> DataFrame:
+    """The count table of a job that drops windows older than the retention behind stream time
+    (the latest processing time counted) with every batch."""
+    return alert_counts_by_poll_time(spark, base, folder, retention_ms)
 
-def running_store_scan(spark: SparkSession, base: str, batches_before_scan: int = 2) -> DataFrame:
-    """Scan the count table while the counting stream still runs (after a few batches), as the
-    interactive query does after a fixed wait.  The scan is written out before the stream stops."""
+
+def running_store_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Scan the count table while the counting job still runs, as the interactive query does
+    after a fixed wait.  The scan is written out before the job stops."""
     folder = _run_folder(spark, "running-scan")
-    stream = _replayed(spark, poll_stamped(spark, base, columns=("key", "value", "timestamp"))
-                       .select(*ENVELOPE_COLUMNS, "processing_time"), "processing_time", folder)
-    store = CountStore(f"{folder}/store")
-    with state_partitions(spark):
-        query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
+    query, table = start_poll_time_counts(spark, base, folder)
     try:
-        wait_for_batches(query, batches_before_scan)
-        scan_lines(store.read(spark)).write.mode("overwrite").parquet(f"{folder}/scan")
+        jobs.wait_for(query, lambda: table.version() is not None)
+        scan_lines(scan(spark, folder, ALERT_COUNTS)).write.parquet(f"{folder}/scan")
     finally:
         query.stop()
     return spark.read.parquet(f"{folder}/scan")
 
 
+def count_store_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The named count table after the counting job has merged every batch's changed totals."""
+    folder = _run_folder(spark, "upsert")
+    alert_counts_by_poll_time(spark, base, folder)
+    return scan(spark, folder, ALERT_COUNTS).select("key", *COUNTED)
+
+
 def wall_clock_alert_counts(spark: SparkSession, base: str) -> DataFrame:
     """Alert counts per key per 5-second window of the live wall clock when the counter reads the
     alert topic: the counting job with processing time taken from the clock, as a stream
     processor without a timestamp extractor counts (not reproducible between runs)."""
     folder = _run_folder(spark, "wall-clock-counts")
-    # The pattern finds the table both as one file and as a folder of files.
     # Copies of a position in the dump are read in the same moment: drop them with
     # state bounded by an hour of processing time.
     stream = (stamp_processing_time(
-        read_topic_stream(spark, f"{base}/facility_assessments.parquet*").filter(F.col("topic") == rules.ALERT_TOPIC))
+        stream_table(spark, base, ASSESSMENTS).filter(F.col("topic") == rules.ALERT_TOPIC))
         .withWatermark("processing_time", "1 hour")
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     store = CountStore(f"{folder}/store")
     with state_partitions(spark):
-        query = start_counter(counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
-    run_until_idle(query)
+        query = jobs.start_counter(jobs.counted_stream(stream, "processing_time"), store, f"{folder}/checkpoint")
+    jobs.run_until_idle(query)
     return store.read(spark)
 
 
@@ -154,134 +176,102 @@ def watermark_window_counts(spark: SparkSession, base: str, size_ms: int = DEFAU
               .select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
     store = CountStore(f"{folder}/store")
     with state_partitions(spark):
-        query = start_counter(counts, store, f"{folder}/checkpoint")
-    run_until_idle(query)
+        query = jobs.start_counter(counts, store, f"{folder}/checkpoint")
+    jobs.run_until_idle(query)
     return store.read(spark)
 
 
-def streaming_timestamp_repair(spark: SparkSession, base: str) -> DataFrame:
-    """Timestamp repair run as a stream: the readings topic replayed in offset-range micro-batches,
-    each partition's greatest valid time carried in the state store between batches."""
-    folder = _run_folder(spark, "stream-repair")
-    raw = messages(spark, base).select("topic", "partition", "offset", "timestamp")
-    stream = _replayed(spark, raw, "offset", folder)
-    repaired = repair_times_stream(stream)
-    with state_partitions(spark):
-        query = (repaired.writeStream.format("parquet").option("path", f"{folder}/out")
-                 .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append").start())
-    run_until_idle(query)
-    return (spark.read.schema("topic STRING, `partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP, "
-                              "repaired_time TIMESTAMP").parquet(f"{folder}/out")
-            .select("partition", "offset", "timestamp", "repaired_time"))
+def streaming_timestamp_repair(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Timestamp repair run as a stream: each partition's greatest valid time is carried from one
+    micro-batch to the next, and through restarts."""
+    folder = folder or _run_folder(spark, "stream-repair")
+    records = stream_table(spark, base, MESSAGES).select("topic", "partition", "offset", "timestamp")
+    jobs.run_until_idle(jobs.start_time_repair(records, f"{folder}/out", f"{folder}/checkpoint"))
+    return (spark.read.schema("`partition` INT, `offset` BIGINT, `timestamp` TIMESTAMP, repaired_time TIMESTAMP")
+            .parquet(f"{folder}/out").select("partition", "offset", "timestamp", "repaired_time"))
 
 
-def readings_table_upsert(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
-    """Load the readings topic into the typed readings table in batches, merging each batch on
-    (topic, partition, offset) so that only new positions are inserted.
+def readings_table_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The typed readings table, loaded from the topic in batches that insert only new positions;
+    invalid records go to a quarantine folder."""
+    folder = folder or _run_folder(spark, "readings-table")
+    table = jobs.PositionTable(f"{folder}/table")
+    jobs.run_until_idle(jobs.start_readings_table(stream_table(spark, base, MESSAGES), table, f"{folder}/quarantine",
+                                                  f"{folder}/checkpoint"))
+    return table.read(spark).drop("topic")
 
-    The decoded, timed rows are written once to the work folder (cutting the
-    lineage), then loaded in ``batches`` offset ranges; the last batch is
-    loaded twice to show that a rerun adds nothing.
-    """
-    from sluice.plans.routing import readings_table_rows
-    from sluice.streaming.tables import PositionTable
-
-    folder = _run_folder(spark, "readings-table")
-    readings_table_rows(spark, base).write.mode("overwrite").parquet(f"{folder}/input")
-    rows = spark.read.parquet(f"{folder}/input")
-    # Offset bounds: one row of two numbers, used to cut the load into batches.
-    bounds = rows.agg(F.min("offset"), F.max("offset")).first()
-    table = PositionTable(f"{folder}/table")
-    if bounds[0] is not None:
-        lo, hi = int(bounds[0]), int(bounds[1])
-        step = max(1, (hi - lo + batches) // batches)
-        cuts = [lo + i * step for i in range(batches)] + [hi + 1]
-        plan = list(range(batches)) + [batches - 1]
-        for load_id, i in enumerate(plan):
-            part = rows.filter((F.col("offset") >= cuts[i]) & (F.col("offset") < cuts[i + 1]))
-            table.merge(spark, part, load_id)
-    loaded = table.read(spark)
-    return (loaded if loaded is not None else rows.limit(0)).drop("topic")
-
-
-def _replayed_topic(spark: SparkSession, raw: DataFrame, folder: str) -> DataFrame:
-    """A topic dump replayed as a file stream in offset-range micro-batches (every partition's
-    batches move forward in offsets)."""
-    return _replayed(spark, raw, "offset", folder)
-
-
-def fused_readings_alert_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Readings to alert counts in one streaming job: the readings topic is read as a stream
-    from its earliest offset, invalid readings are quarantined, alerts are counted per key and
-    5-second window of record time under the per-partition grace rule, and the counts are kept
-    in a named table (checkpointed; a restart re-runs at most the last batch, which replaces
-    its own counts)."""
-    from sluice.streaming.jobs import readings_for_counting, start_event_time_counter
-    folder = _run_folder(spark, "fused-counts")
-    decoded, counted = readings_for_counting(_replayed_topic(spark, messages(spark, base), folder))
-    store = CountStore(f"{folder}/store", combine="sum")
-    with state_partitions(spark):
-        query = start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
-                                         quarantine_dir=f"{folder}/quarantine")
-    run_until_idle(query)
-    return store.read(spark)
+
+def fused_readings_alert_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Readings to alert counts in one streaming job: invalid readings are quarantined, alerts are
+    counted per key and 5-second window of record time under the per-partition grace rule, and
+    the totals are kept in a named table."""
+    return _event_time_counts(spark, base, MESSAGES, None, jobs.decoded_readings, jobs.counted_reading(),
+                              folder or _run_folder(spark, "fused-counts"))
 
 
-def alert_counts_event_time(spark: SparkSession, base: str) -> DataFrame:
+def alert_counts_event_time(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The counting job on record time, as a stream over the alert topic: decodable keyed
     records per key and 5-second window, records past their window's grace dropped."""
-    from sluice.plans.common import assessments
-    from sluice.streaming.jobs import assessments_for_counting, start_event_time_counter
-    folder = _run_folder(spark, "event-time-counts")
-    raw = assessments(spark, base, [rules.ALERT_TOPIC])
-    decoded, counted = assessments_for_counting(_replayed_topic(spark, raw, folder))
-    store = CountStore(f"{folder}/store", combine="sum")
-    with state_partitions(spark):
-        query = start_event_time_counter(decoded, counted, store, f"{folder}/checkpoint",
-                                         quarantine_dir=f"{folder}/quarantine")
-    run_until_idle(query)
-    return store.read(spark)
+    return _event_time_counts(spark, base, ASSESSMENTS, rules.ALERT_TOPIC, jobs.decoded_assessments,
+                              jobs.counted_assessment(), folder or _run_folder(spark, "event-time-counts"))
 
 
-def _classifier_run(spark: SparkSession, base: str) -> str:
-    """Run the classifier stream over the readings topic (replayed in offset-range batches,
-    both routes on) and return the folder holding its topic folders."""
-    from sluice.streaming.jobs import start_classifier
-    folder = _run_folder(spark, "classifier")
-    stream = _replayed_topic(spark, messages(spark, base), folder)
-    with state_partitions(spark):
-        query = start_classifier(stream, f"{folder}/topics", f"{folder}/quarantine", f"{folder}/checkpoint",
-                                 route_safe=True)
-    run_until_idle(query)
-    return f"{folder}/topics"
+def _event_time_counts(spark, base, source, topic, prepare, counted, folder) -> DataFrame:
+    records = stream_table(spark, base, source)
+    if topic:
+        records = records.where(F.col("topic") == topic)
+    table = NamedTable(spark, folder, ALERT_COUNTS, day_bucket("window_start"))
+    jobs.run_until_idle(jobs.start_event_time_counter(records, table, f"{folder}/checkpoint", prepare, counted,
+                                                      quarantine_dir=f"{folder}/quarantine"))
+    return table.read().select("key", *COUNTED)
+
+
+def station_current_status(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Every station's newest reading by event time, kept in a named table while readings arrive."""
+    folder = folder or _run_folder(spark, "station-status")
+    table = NamedTable(spark, folder, STATION_STATUS, hash_bucket("key"))
+    jobs.run_until_idle(jobs.start_station_status(stream_table(spark, base, MESSAGES), table, f"{folder}/checkpoint",
+                                                  f"{folder}/quarantine"))
+    return table.read()
+
+
+def station_level_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Hourly water levels per station, kept as a lasting table; a run adds only new readings."""
+    folder = folder or _run_folder(spark, "level-history")
+    table = NamedTable(spark, folder, LEVEL_HISTORY, day_bucket("hour"))
+    jobs.run_until_idle(jobs.start_level_history(stream_table(spark, base, MESSAGES), table, f"{folder}/checkpoint",
+                                                 f"{folder}/quarantine"))
+    return jobs.level_history(table)
+
+
+def _classifier_run(spark: SparkSession, base: str, folder: str | None, alerts: bool, safe: bool) -> DataFrame:
+    """Run the classifier stream over the readings topic and return the routed records, decoded."""
+    folder = folder or _run_folder(spark, "classifier")
+    jobs.run_until_idle(jobs.start_classifier(stream_table(spark, base, MESSAGES), f"{folder}/topics", f"{folder}/quarantine",
+                                              f"{folder}/checkpoint", route_safe=safe, route_alerts=alerts))
+    topic = None if alerts and safe else rules.ALERT_TOPIC if alerts else rules.SECOND_TOPIC
+    return with_assessment(jobs.read_routed(spark, f"{folder}/topics", topic))
 
 
-def _decoded_route(spark: SparkSession, topics_dir: str, topic: str | None = None) -> DataFrame:
-    from sluice.functions.codec import with_assessment
-    from sluice.streaming.jobs import read_routed
-    return with_assessment(read_routed(spark, topics_dir, topic))
+_ROUTED = ["source_partition", "source_offset", "key", "value", "timestamp", "mac_id", "facility_name", "deep_num",
+           "is_warn", "warn_message"]
 
 
-def readings_to_alert_topic(spark: SparkSession, base: str) -> DataFrame:
+def readings_to_alert_topic(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The classifier job as a stream: readings read from the earliest offset with the envelope
     schema, invalid or timeless records quarantined with a reason, alerts appended to the alert
     topic as key plus JSON; the topic is read back and decoded."""
-    routed = _decoded_route(spark, _classifier_run(spark, base), rules.ALERT_TOPIC)
-    return routed.select("source_partition", "source_offset", "key", "value", "timestamp", "mac_id",
-                         "facility_name", "deep_num", "is_warn", "warn_message")
+    return _classifier_run(spark, base, folder, alerts=True, safe=False).select(*_ROUTED)
 
 
-def safe_route_job(spark: SparkSession, base: str) -> DataFrame:
+def safe_route_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """The second route as a stream: safe readings appended to the second topic with their
     assessment JSON (null fields omitted), read back and decoded."""
-    routed = _decoded_route(spark, _classifier_run(spark, base), rules.SECOND_TOPIC)
-    return routed.select("source_partition", "source_offset", "key", "value", "timestamp",
-                         "mac_id", "facility_name", "deep_num", "is_warn", "warn_message")
+    return _classifier_run(spark, base, folder, alerts=False, safe=True).select(*_ROUTED)
 
 
-def routed_assessment_topics(spark: SparkSession, base: str) -> DataFrame:
+def routed_assessment_topics(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Every valid, timed reading written by the classifier stream to exactly one of the two
     topics, read back from the topic folders."""
-    routed = _decoded_route(spark, _classifier_run(spark, base))
-    return routed.select("source_partition", "source_offset", "topic", "key", "is_warn", "warn_message",
-                         "timestamp")
+    return _classifier_run(spark, base, folder, alerts=True, safe=True).select(
+        "source_partition", "source_offset", "topic", "key", "is_warn", "warn_message", "timestamp")

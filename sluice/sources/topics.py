@@ -17,6 +17,8 @@ ENVELOPE_SCHEMA = ("key STRING, value STRING, topic STRING, `partition` INT, "
 ENVELOPE_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 POSITION = ["topic", "partition", "offset"]
 POSITION_PARTS = 64
+#: Size of the files that a micro-batch takes from a table, unless the caller says otherwise.
+BATCH_BYTES = 64 << 30
 
 CONSUMED_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, `offset` BIGINT, "
                    "consumed_at TIMESTAMP")
@@ -57,7 +59,7 @@ def read_topic(spark: SparkSession, path: str, topics: list[str] | str | None =
 
 
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a file topic as a stream from its earliest record.
 
     File sources start with every file already present (the earliest offset);
@@ -70,9 +72,21 @@ def read_topic_stream(spark: SparkSession, folder: str, file_glob: str | None =
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, base: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A table of ``base`` as a stream of its own files, which may be one or a folder of them.
+
+    Nothing is copied; ``max_bytes_per_trigger`` bounds a micro-batch.
+    """
+    # A file source takes one file only by way of a pattern; this one has no other match.
+    path = table_path(base, name)
+    return read_topic_stream(spark, f"{path[:-1]}[{path[-1]}]", max_bytes_per_trigger=max_bytes_per_trigger)
+
+
 def read_consumed(spark: SparkSession, path: str, group_id: str | None = None,
                   topic: str | None = None) -> DataFrame:
     """Read the consumption log of the consumer groups (one row per poll of a record)."""

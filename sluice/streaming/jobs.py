@@ -8,6 +8,7 @@ re-run after a restart), so a restart neither loses nor repeats output.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,38 +16,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions import rules
-from sluice.functions.codec import NO_TIME, encode_assessment, with_assessment, with_reading
-from sluice.operators.counting import change_log_line, window_column
+from sluice.functions.codec import NO_TIME, UNDECODABLE, encode_assessment, with_assessment, with_reading
+from sluice.operators.counting import change_log_line, count_key_windows, count_windows, window_column
 from sluice.operators.timing import DEFAULT_GRACE_MS, DEFAULT_WINDOW_MS
-from sluice.sources.topics import ENVELOPE_SCHEMA, is_valid_time
-from sluice.streaming.repair import repair_times_stream
+from sluice.sources.topics import ENVELOPE_SCHEMA, POSITION, distinct_records, is_valid_time
+from sluice.streaming.named import DAY_MS, NamedTable
+from sluice.streaming.ordered import OrderedBatches, start_ordered
 from sluice.streaming.store import CountStore
+from sluice.streaming.tables import PositionTable
 
+HOUR_MS = 3_600_000
 DECODED = ["topic", "partition", "offset", "key", "timestamp", "mac_id", "facility_name", "deep_num",
            "is_valid", "reason"]
+QUARANTINED = ["topic", "partition", "offset", "key", "value", "timestamp", "reason"]
 
 
-def classified_stream(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD) -> DataFrame:
-    """Decode, repair times (stateful, per topic partition) and classify a readings stream.
-
-    Adds ``event_time``, ``is_warn``, ``warn_message`` and ``reason`` (null for
-    records that can be routed; ``no_time`` or a decoding reason otherwise).
-    """
-    decoded = with_reading(readings)
-    # Only records that can end in quarantine need their raw value on the way through the
-    # stateful step; valid, timed readings travel without it.
+def decoded_readings(records: DataFrame) -> DataFrame:
+    """Readings with their decoded fields.  Only records that can end in quarantine keep their
+    raw value on the way through the shuffle."""
+    decoded = with_reading(records)
     can_fail = ~F.col("is_valid") | ~F.coalesce(is_valid_time(F.col("timestamp")), F.lit(False))
-    decoded = decoded.select(*DECODED, F.when(can_fail, F.col("value")).alias("value"))
-    repaired = repair_times_stream(decoded, out_col="event_time")
-    reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit(NO_TIME)))
-    warn = rules.is_alert(F.col("deep_num"), threshold)
-    return (repaired.withColumn("reason", reason)
-                    .withColumn("is_warn", F.when(F.col("reason").isNull(), warn))
-                    .withColumn("warn_message", rules.warn_message(F.col("key"), F.col("is_warn"))))
+    return decoded.withColumn("value", F.when(can_fail, F.col("value")))
+
+
+def decoded_assessments(records: DataFrame) -> DataFrame:
+    """Assessment records with their decoded fields; ``reason`` is null for usable ones."""
+    decoded = with_assessment(records).withColumn("reason", F.when(~F.col("is_valid"), F.lit(UNDECODABLE)))
+    return decoded.withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
+
+
+def _quarantine(records: DataFrame, folder: str, batch_id: int, timed: bool = True) -> None:
+    late = F.when(F.col("event_time").isNull(), F.lit(NO_TIME)) if timed else F.lit(None)
+    failed = records.withColumn("reason", F.coalesce(F.col("reason"), late)).where("reason is not null")
+    failed.select(*QUARANTINED).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+
+def start_time_repair(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Write every record of a topic once, with ``repaired_time``, to ``<out>/batch_id=<n>/``."""
+    def write(timed: DataFrame, batch_id: int) -> None:
+        timed.withColumnRenamed("event_time", "repaired_time").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return start_ordered(records, checkpoint, write)
 
 
 def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str, checkpoint: str,
-                     route_safe: bool = False, trigger_once: bool = False) -> StreamingQuery:
+                     route_safe: bool = False, route_alerts: bool = True,
+                     threshold=rules.DEFAULT_THRESHOLD) -> StreamingQuery:
     """The classifier job: append alerts (and, with ``route_safe``, safe assessments) to file
     topics as key plus JSON value, and quarantine records that cannot be classified.
 
@@ -58,33 +73,24 @@ def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str,
     ``<quarantine_dir>/batch_id=<n>/`` with their position, raw value and
     reason.  A batch re-run after a restart overwrites its own folders.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        routable = batch.filter(F.col("reason").isNull())
-
-        def topic_rows(topic: str, keep_nulls: bool) -> DataFrame:
-            value = encode_assessment(F.col("mac_id"), F.col("facility_name"), F.col("deep_num"),
-                                      F.col("is_warn"), F.col("warn_message"), keep_nulls=keep_nulls)
-            return routable.select("key", value.alias("value"), F.lit(topic).alias("topic"), "partition",
-                                   "offset", F.col("event_time").alias("timestamp"), "is_warn")
-
-        # The alert topic carries the five-field codec (nulls written); the second route
-        # uses the plain JSON writer, which omits null fields.
-        (topic_rows(rules.ALERT_TOPIC, True).filter("is_warn").drop("is_warn")
-            .write.mode("overwrite").parquet(f"{topics_dir}/{rules.ALERT_TOPIC}/batch_id={batch_id}"))
-        if route_safe:
-            (topic_rows(rules.SECOND_TOPIC, False).filter(~F.col("is_warn")).drop("is_warn")
-                .write.mode("overwrite").parquet(f"{topics_dir}/{rules.SECOND_TOPIC}/batch_id={batch_id}"))
-        (batch.filter(F.col("reason").isNotNull())
-              .select("topic", "partition", "offset", "key", "value", "timestamp", "reason")
-              .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
-        batch.unpersist()
-
-    writer = (classified_stream(readings).writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if trigger_once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # The alert topic carries the five-field codec (nulls written); the second route
+    # uses the plain JSON writer, which omits null fields.
+    routes = [(rules.ALERT_TOPIC, True)] * route_alerts + [(rules.SECOND_TOPIC, False)] * route_safe
+
+    def write(timed: DataFrame, batch_id: int) -> None:
+        warn = rules.is_alert(F.col("deep_num"), threshold)
+        usable = timed.where("reason is null and event_time is not null").withColumn("is_warn", warn)
+        usable = usable.withColumn("warn_message", rules.warn_message(F.col("key"), F.col("is_warn")))
+        for topic, alerts in routes:
+            value = encode_assessment(*[F.col(c) for c in ("mac_id", "facility_name", "deep_num", "is_warn", "warn_message")],
+                                      keep_nulls=alerts)
+            (usable.where(F.col("is_warn") == alerts)
+                   .select("key", value.alias("value"), F.lit(topic).alias("topic"), "partition", "offset",
+                           F.col("event_time").alias("timestamp"))
+                   .write.mode("overwrite").parquet(f"{topics_dir}/{topic}/batch_id={batch_id}"))
+        _quarantine(timed, quarantine_dir, batch_id)
+
+    return start_ordered(readings, checkpoint, write, decoded_readings)
 
 
 def read_routed(spark: SparkSession, topics_dir: str, topic: str | None = None) -> DataFrame:
@@ -189,73 +195,168 @@ def run_until_idle(query: StreamingQuery) -> None:
     query.stop()
 
 
-def wait_for_batches(query: StreamingQuery, batches: int, timeout_s: float = 120.0) -> None:
-    """Block until the query has committed ``batches`` micro-batches.
-
-    Raises the query's error if it failed, and ``TimeoutError`` if it stopped
-    or took longer than ``timeout_s`` before that.
-    """
+def wait_for(query: StreamingQuery, done: Callable[[], bool], timeout_s: float = 300.0) -> None:
+    """Block until ``done``; raises the query's error if it failed, and ``TimeoutError`` if it
+    stopped or took longer before that."""
     deadline = time.time() + timeout_s
-    while time.time() < deadline:
-        progress = query.recentProgress
-        if len(progress) >= batches:
-            return
-        if not query.isActive:
-            break
+    while not done():
+        if query.exception():
+            raise query.exception()
+        if not query.isActive or time.time() > deadline:
+            raise TimeoutError("the query stopped or took too long")
         time.sleep(0.2)
-    if query.exception():
-        raise query.exception()
-    raise TimeoutError(f"the query committed {len(query.recentProgress)} of {batches} batches")
 
 
-def start_event_time_counter(records: DataFrame, counted: Column, store: CountStore, checkpoint: str,
-                             quarantine_dir: str | None = None, size_ms: int = DEFAULT_WINDOW_MS,
+def add_counts(table: NamedTable, counts: DataFrame, number: int, keys: list[str], reached_ms: int | None = None,
+               retention_ms: int | None = None) -> None:
+    """Add the counts of one batch (``*keys, window_start, window_end, cnt``) to a named table.
+
+    ``changed_in`` tells the last batch that changed a row.  With ``retention_ms``, windows
+    that start so long before the greatest ``reached_ms`` of all batches leave the table:
+    those of whole days as files, those of the day in between row by row.
+    """
+    facts, cutoff = {}, None
+    if reached_ms is not None or table.version() is not None:
+        known = table.facts().get("reached_ms") if table.version() is not None else None
+        facts["reached_ms"] = max((t for t in (known, reached_ms) if t is not None), default=None)
+    if retention_ms is not None and facts.get("reached_ms") is not None:
+        cutoff = facts["reached_ms"] - retention_ms
+
+    def combine(rows: DataFrame) -> DataFrame:
+        total = rows.groupBy(*keys, "window_start").agg(
+            F.max("window_end").alias("window_end"), F.sum("cnt").alias("cnt"), F.max("changed_in").alias("changed_in"))
+        return total if cutoff is None else total.where(F.unix_millis("window_start") > cutoff)
+
+    edge = None if cutoff is None else cutoff // DAY_MS
+    table.change(counts.withColumn("changed_in", F.lit(number).cast("long")), number, combine,
+                 expired=None if edge is None else lambda day: int(day) < edge,
+                 also=None if edge is None else str(edge), facts=facts)
+
+
+def write_lines(table: NamedTable, folder: str, number: int, keys: list[str], label: str = rules.CHANGE_LOG_LABEL) -> None:
+    """Write one line for each total that batch ``number`` changed, to ``<folder>/batch_id=<number>/``."""
+    name = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
+    line = change_log_line(label, name, F.col("window_start"), F.col("window_end"), F.col("cnt"))
+    changed = table.read().where(F.col("changed_in") == number)
+    changed.select(line.alias("line")).write.mode("overwrite").text(f"{folder}/batch_id={number}")
+
+
+def start_event_time_counter(records: DataFrame, table: NamedTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame],
+                             counted: Column, quarantine_dir: str | None = None, size_ms: int = DEFAULT_WINDOW_MS,
                              grace_ms: int = DEFAULT_GRACE_MS) -> StreamingQuery:
     """Count records per key and tumbling window of record time, as a stream, with the exact
     per-partition lateness rule.
 
-    ``records`` is a decoded streaming DataFrame (envelope columns plus decoded
-    fields, ``reason`` null for usable records); ``counted`` says which rows
-    count.  A stateful step per topic partition repairs times and flags kept
-    rows (see :mod:`sluice.streaming.lateness`); each micro-batch then counts
-    its kept rows and writes them as that batch's change set of a
-    ``combine="sum"`` table, so a re-run batch replaces its own counts.
-    Records that cannot be decoded or timed go to ``quarantine_dir``.
+    ``prepare`` decodes the records (``reason`` null for usable ones) and ``counted`` says
+    which of them count.  The table holds the totals of all windows; a batch that runs again
+    after a restart isn't added again.  Records that cannot be decoded or timed go to
+    ``quarantine_dir``.
     """
-    from sluice.operators.counting import count_key_windows
-    from sluice.streaming.lateness import graced_stream
+    def write(timed: DataFrame, batch_id: int) -> None:
+        add_counts(table, count_key_windows(timed.filter("kept"), "event_time", size_ms), batch_id, ["key"])
+        if quarantine_dir:
+            _quarantine(timed, quarantine_dir, batch_id)
+
+    return start_ordered(records, checkpoint, write, prepare, OrderedBatches(checkpoint, counted, size_ms, grace_ms))
 
-    if store.combine != "sum":
-        raise ValueError("an event-time counter writes per-batch counts: use CountStore(combine='sum')")
-    graced = graced_stream(records.withColumn("counted", counted), "counted", size_ms, grace_ms)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        store.upsert(count_key_windows(batch.filter("kept"), "event_time", size_ms), batch_id)
+def start_poll_time_counter(records: DataFrame, polls: DataFrame, table: NamedTable, checkpoint: str, keys: list[str],
+                            lines_dir: str | None = None, quarantine_dir: str | None = None,
+                            size_ms: int = DEFAULT_WINDOW_MS, retention_ms: int | None = None) -> StreamingQuery:
+    """Count assessment records per ``keys`` and tumbling window of the time a group first polled them.
+
+    ``polls`` holds ``topic, partition, offset, consumed_at``.  A group that starts at the
+    latest offset never polls the backlog, so the records before its first poll of a
+    partition aren't counted.  Null station keys aren't counted either; payload fields may be
+    null.  Each total that changes is printed to ``lines_dir`` as a line.
+    """
+    batches = OrderedBatches(checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = distinct_records(decoded_assessments(batches.fresh(batch, batch_id))).persist()
+        low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
+        # The bounds reach the scan of the log, which lies in about the same order.
+        own = polls.where(F.col("offset").between(low, high)) if low is not None else polls.limit(0)
+        times = own.groupBy(*POSITION).agg(F.min("consumed_at").alias("polled_at"))
+        counted = fresh.where("is_valid").join(times, POSITION)
+        if keys == ["key"]:
+            counted = counted.where("key is not null")
+        reached = counted.agg(F.max(F.unix_millis("polled_at"))).first()[0]
+        add_counts(table, count_windows(counted, keys, "polled_at", size_ms), batch_id, keys, reached, retention_ms)
+        if lines_dir:
+            write_lines(table, lines_dir, batch_id, keys)
         if quarantine_dir:
-            reason = F.coalesce(F.col("reason"), F.when(F.col("event_time").isNull(), F.lit(NO_TIME)))
-            (batch.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-                  .select("topic", "partition", "offset", "key", "timestamp", "reason")
-                  .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
-        batch.unpersist()
-
-    return (graced.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .outputMode("append").start())
-
-
-def readings_for_counting(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD):
-    """Decoded readings and the condition for an alert the counter takes (valid, below the
-    threshold, keyed)."""
-    decoded = with_reading(readings).select(*DECODED)
-    counted = F.col("is_valid") & rules.is_alert(F.col("deep_num"), threshold) & F.col("key").isNotNull()
-    return decoded, counted
-
-
-def assessments_for_counting(records: DataFrame):
-    """Decoded assessment records and the condition for a record the counter takes (a
-    decodable value and a key; isWarn is not inspected)."""
-    decoded = (with_assessment(records)
-               .select("topic", "partition", "offset", "key", "timestamp", "is_valid",
-                       F.when(~F.col("is_valid"), F.lit("undecodable")).alias("reason")))
-    counted = F.col("is_valid") & F.col("key").isNotNull()
-    return decoded, counted
+            _quarantine(fresh, quarantine_dir, batch_id, timed=False)
+        batches.save(fresh, batch_id)
+        fresh.unpersist()
+
+    return records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
+
+
+def counted_reading(threshold=rules.DEFAULT_THRESHOLD) -> Column:
+    """Whether a counter takes a decoded reading: a valid alert with a key."""
+    return F.col("is_valid") & rules.is_alert(F.col("deep_num"), threshold) & F.col("key").isNotNull()
+
+
+def counted_assessment() -> Column:
+    """Whether a counter takes a decoded assessment: any decodable value with a key."""
+    return F.col("is_valid") & F.col("key").isNotNull()
+
+
+def start_readings_table(readings: DataFrame, table: PositionTable, quarantine_dir: str, checkpoint: str) -> StreamingQuery:
+    """Load valid readings into a typed table keyed by position, and quarantine the others."""
+    columns = ["topic", "partition", "offset", "key", "mac_id", "facility_name", "deep_num", "timestamp", "event_time"]
+
+    def write(timed: DataFrame, batch_id: int) -> None:
+        table.merge(timed.sparkSession, timed.where("is_valid").select(*columns), batch_id)
+        _quarantine(timed.withColumn("event_time", F.coalesce("event_time", "timestamp")), quarantine_dir, batch_id)
+
+    return start_ordered(readings, checkpoint, write, decoded_readings)
+
+
+def start_station_status(readings: DataFrame, table: NamedTable, checkpoint: str, quarantine_dir: str,
+                         threshold=rules.DEFAULT_THRESHOLD) -> StreamingQuery:
+    """Keep one row per station key: its valid reading with the greatest event time (ties: greatest
+    partition, then offset).  A late reading never replaces a newer one, so the cut into
+    batches doesn't matter, and a change rewrites only the buckets of its stations."""
+    newest = ["event_time", "partition", "offset", "mac_id", "facility_name", "deep_num"]
+
+    def latest(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("key").agg(F.max(F.struct(*newest)).alias("r"))
+        return found.select("key", "r.partition", "r.offset", "r.event_time", "r.mac_id", "r.facility_name", "r.deep_num",
+                            rules.is_alert(F.col("r.deep_num"), threshold).alias("is_warn"))
+
+    def write(timed: DataFrame, batch_id: int) -> None:
+        table.change(latest(timed.where("is_valid and key is not null and event_time is not null")), batch_id, latest)
+        _quarantine(timed, quarantine_dir, batch_id)
+
+    return start_ordered(readings, checkpoint, write, decoded_readings)
+
+
+def start_level_history(readings: DataFrame, table: NamedTable, checkpoint: str, quarantine_dir: str) -> StreamingQuery:
+    """Condense valid readings to one row per station key and UTC hour of event time.
+
+    The table holds sums rather than means, so new readings of an hour are added to it
+    without reading its old ones again.
+    """
+    def condensed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key", "hour").agg(
+            F.sum("readings").alias("readings"), F.min("min_level").alias("min_level"), F.max("max_level").alias("max_level"),
+            F.sum("level_sum").alias("level_sum"), F.max("last").alias("last"))
+
+    def write(timed: DataFrame, batch_id: int) -> None:
+        hour = F.timestamp_millis(F.floor(F.unix_millis("event_time") / HOUR_MS) * HOUR_MS)
+        level = F.col("deep_num")
+        single = timed.where("is_valid and key is not null and event_time is not null").select(
+            "key", hour.alias("hour"), F.lit(1).cast("long").alias("readings"), level.alias("min_level"), level.alias("max_level"),
+            level.cast("double").alias("level_sum"), F.struct("event_time", "partition", "offset", "deep_num").alias("last"))
+        table.change(condensed(single), batch_id, condensed)
+        _quarantine(timed, quarantine_dir, batch_id)
+
+    return start_ordered(readings, checkpoint, write, decoded_readings)
+
+
+def level_history(table: NamedTable) -> DataFrame:
+    """The history as it is read: with means instead of sums."""
+    return table.read().select("key", "hour", "readings", "min_level", "max_level",
+                               (F.col("level_sum") / F.col("readings")).alias("mean_level"), F.col("last.deep_num").alias("last_level"))

@@ -8,6 +8,7 @@ re-run), so redelivered records and repeated loads never create a second row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.streaming.store import child_ids
 
@@ -34,5 +35,8 @@ class PositionTable:
         fresh = batch.dropDuplicates(POSITION)
         existing = self.read(spark, below=load_id)
         if existing is not None:
+            # Only the batch's own offsets are compared; the bounds reach the table's scan.
+            low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
+            existing = existing.where(F.col("offset").between(low, high)) if low is not None else existing.limit(0)
             fresh = fresh.join(existing.select(*POSITION), POSITION, "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.path}/load={load_id}")

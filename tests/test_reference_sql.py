@@ -65,6 +65,9 @@ CASES = {
 }
 
 STREAMING_CASES = {
+    "live_alert_counts_by_poll_time": (live.alert_counts_by_poll_time, ref.ALERT_COUNTS_BY_POLL_TIME_SQL),
+    "live_payload_counts_by_poll_time": (live.payload_counts_by_poll_time, ref.PAYLOAD_COUNTS_BY_POLL_TIME_SQL),
+    "live_count_change_log": (live.count_change_log, ref.COUNT_CHANGE_LOG_SQL),
     "quarantine_failing_readings": (jobs.quarantine_failing_readings, ref.READING_VALIDATION_SQL),
     "publish_valid_readings": (jobs.publish_valid_readings, ref.READINGS_REPUBLISH_SQL),
     "record_committed_positions": (jobs.record_committed_positions, ref.COMMITTED_POSITIONS_SQL),

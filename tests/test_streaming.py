@@ -12,8 +12,7 @@ from sluice.operators.ordered import cluster_positions
 from sluice.operators.timing import repair_times
 from sluice.sources.topics import ENVELOPE_SCHEMA
 from sluice.streaming.jobs import (counted_stream, read_routed, run_until_idle, start_classifier,
-                                   start_counter)
-from sluice.streaming.repair import repair_times_stream
+                                   start_counter, start_time_repair)
 from sluice.streaming.store import CountStore
 
 T0 = datetime(2024, 6, 1, tzinfo=timezone.utc)
@@ -65,9 +64,7 @@ def test_stream_repair_equals_batch_across_restart(spark, scratch):
     for i in range(4):
         spark.read.parquet(f"{scratch}/in/slice={i}").write.mode("append").parquet(f"{src}/batch={i}")
         stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-        query = (repair_times_stream(stream.select("topic", "partition", "offset", "timestamp"))
-                 .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt).start())
-        run_until_idle(query)
+        run_until_idle(start_time_repair(stream.select("topic", "partition", "offset", "timestamp"), out, ckpt))
     got = {(r.partition, r.offset): r.repaired_time for r in spark.read.parquet(out).collect()}
     assert len(spark.read.parquet(out).collect()) == len(expected)
     assert got == expected
@@ -134,7 +131,8 @@ def test_event_time_counter_equals_batch_across_restart(spark, scratch):
     from sluice.operators.ordered import cluster_positions
     from sluice.operators.timing import repair_times, stream_times, within_grace
     from sluice.functions.codec import with_reading
-    from sluice.streaming.jobs import readings_for_counting, start_event_time_counter
+    from sluice.streaming.jobs import counted_reading, decoded_readings, start_event_time_counter
+    from sluice.streaming.named import NamedTable, day_bucket
 
     rows = envelope_rows()
     df = write_slices(spark, rows, f"{scratch}/in")
@@ -147,14 +145,13 @@ def test_event_time_counter_equals_batch_across_restart(spark, scratch):
     kept = stream_times(timed, cond).filter(cond).filter(within_grace(F.col("event_time"), F.col("stream_time")))
     expected = sorted(map(tuple, count_key_windows(kept, "event_time", 5000).collect()))
 
-    src, store = f"{scratch}/src", CountStore(f"{scratch}/store", combine="sum")
+    src, table = f"{scratch}/src", NamedTable(spark, scratch, "counts", day_bucket("window_start"))
     for i in range(4):
         spark.read.parquet(f"{scratch}/in/slice={i}").write.mode("append").parquet(f"{src}/batch={i}")
         stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-        records, flag = readings_for_counting(stream)
-        run_until_idle(start_event_time_counter(records, flag, store, f"{scratch}/ckpt",
+        run_until_idle(start_event_time_counter(stream, table, f"{scratch}/ckpt", decoded_readings, counted_reading(),
                                                 quarantine_dir=f"{scratch}/quarantine"))
-    assert sorted(map(tuple, store.read(spark).collect())) == expected
+    assert sorted(map(tuple, table.read().drop("changed_in").collect())) == expected
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
     dropped = stream_times(timed, cond).filter(cond).filter(
         ~within_grace(F.col("event_time"), F.col("stream_time"))).count()
