@@ -118,3 +118,22 @@ def running_count(df: DataFrame, out: str, *, group_cols: list[str], order_cols:
                  .join(carried, [*group_cols, "_sub"], "left")
                  .withColumn(out, (F.col("_before") + F.col("_rank")).cast("long"))
                  .drop("_sub", "_rank", "_before"))
+
+
+def running_flags(df: DataFrame, flag: Column, out: str, *, group_cols: list[str], order_cols: list[str],
+                  sub_bucket: Column) -> DataFrame:
+    """Add ``out`` = how many rows before this one in its group have ``flag`` set.
+
+    Rows up to and including the next flagged one share a number, so it tells
+    unbroken runs apart.  ``sub_bucket`` splits a hot group as in :func:`running_count`,
+    and a run goes on across the cuts.
+    """
+    keyed = df.withColumn("_sub", sub_bucket).withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
+    sizes = keyed.groupBy(*group_cols, "_sub").agg(F.sum("_flag").alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sizes.select(*group_cols, "_sub", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group_cols, "_sub").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (keyed.withColumn("_own", F.coalesce(F.sum("_flag").over(within), F.lit(0)))
+                 .join(carried, [*group_cols, "_sub"], "left")
+                 .withColumn(out, F.col("_before") + F.col("_own"))
+                 .drop("_sub", "_flag", "_own", "_before"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
-from sluice.functions.codec import encode_assessment
+from sluice.functions.codec import encode_assessment, with_assessment, with_reading
+from sluice.operators.ordered import DEFAULT_BUCKET, running_count
 from sluice.plans.common import assessments, commits
 from sluice.plans.live import _run_folder
 from sluice.plans.readings import readings_republish, validation_failures
@@ -75,3 +76,39 @@ def route_legacy(spark: SparkSession, base: str) -> DataFrame:
         .write.mode("overwrite").parquet(f"{folder}/quarantine"))
     return spark.read.parquet(f"{folder}/topics").select(
         "source_partition", "source_offset", "topic", "key", "is_warn", "warn_message", "timestamp")
+
+
+def migrate_assessments(spark: SparkSession, records: DataFrame, folder: str, threshold=rules.DEFAULT_THRESHOLD) -> DataFrame:
+    """Write assessment records anew, each to the topic, with the flag and the message that the
+    current rule gives it, and return what was written.
+
+    A record keeps its key, time and partition.  Its new offset is its number among the
+    records of its new topic and partition, in the order of the old topics and offsets:
+    offset ranges are counted on their own, so there are no gaps and no partition is put
+    in order by one task.  ``<folder>/topics/topic=<name>`` can be read as any topic, and
+    migrating it again changes nothing but the offsets' origin.  Records without a usable
+    depth go to ``<folder>/quarantine``.
+    """
+    decoded = with_reading(distinct_records(records.select(*ENVELOPE_COLUMNS)))
+    (decoded.where(~F.col("is_valid")).select(*ENVELOPE_COLUMNS, "reason")
+            .write.parquet(f"{folder}/quarantine"))
+    warn = rules.is_alert(F.col("deep_num"), threshold)
+    value = encode_assessment(F.col("mac_id"), F.col("facility_name"), F.col("deep_num"), warn, rules.warn_message(F.col("key"), warn))
+    routed = decoded.where("is_valid").select(
+        rules.route_topic(warn).alias("topic"), "partition", "key", value.alias("value"), "timestamp",
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    ranges = F.struct("source_topic", F.floor(F.col("source_offset") / DEFAULT_BUCKET))
+    numbered = running_count(routed, "number", group_cols=["topic", "partition"], order_cols=["source_topic", "source_offset"],
+                             sub_bucket=ranges)
+    numbered = numbered.withColumn("offset", F.col("number") - 1).drop("number")
+    numbered.write.partitionBy("topic").parquet(f"{folder}/topics")
+    return spark.read.schema(numbered.schema).parquet(f"{folder}/topics")
+
+
+def assessment_topics_migration(spark: SparkSession, base: str) -> DataFrame:
+    """The assessment history of two classifier builds in one consistent form: right topic, flag
+    and message for every record."""
+    written = migrate_assessments(spark, assessments(spark, base), _run_folder(spark, "migration"))
+    return with_assessment(written).select(
+        "source_topic", "source_partition", "source_offset", "topic", "key", "timestamp", "mac_id", "facility_name",
+        "deep_num", "is_warn", "warn_message")

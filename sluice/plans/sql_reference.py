@@ -556,3 +556,87 @@ SELECT (to_timestamp(0) + to_microseconds(epoch_us(event_time) // 3600000000 * 3
        count(*) AS records
 FROM failures WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+# Valid readings with a station key and an event time.
+_KEYED = """, keyed AS (
+  SELECT *, deep_num < 520.123 AS is_alert FROM readings
+  WHERE is_valid AND key IS NOT NULL AND event_time IS NOT NULL
+)"""
+
+STATION_CURRENT_STATUS_SQL = READINGS_CTE + _KEYED + """
+SELECT DISTINCT ON (key) key, "partition", "offset", event_time, mac_id, facility_name, deep_num, is_alert AS is_warn
+FROM keyed ORDER BY key, event_time DESC, "partition" DESC, "offset" DESC
+"""
+
+STATION_LEVEL_HISTORY_SQL = READINGS_CTE + _KEYED + f"""
+SELECT key, {_bucket_start('event_time', 3600000)} AS "hour", count(*) AS readings, min(deep_num) AS min_level,
+       max(deep_num) AS max_level, sum(CAST(deep_num AS DOUBLE)) / count(*) AS mean_level,
+       last(deep_num ORDER BY event_time, "partition", "offset") AS last_level
+FROM keyed GROUP BY ALL
+"""
+
+# An alert opens an incident unless the station's reading before it was one, too.
+ALERT_INCIDENTS_SQL = READINGS_CTE + _KEYED + """
+, marked AS (
+  SELECT *, is_alert AND NOT coalesce(lag(is_alert) OVER w, false) AS opens,
+         lead(CASE WHEN NOT is_alert THEN event_time END) OVER w AS recovery
+  FROM keyed WINDOW w AS (PARTITION BY key ORDER BY event_time, "partition", "offset")
+), numbered AS (
+  SELECT *, count_if(opens) OVER (PARTITION BY key ORDER BY event_time, "partition", "offset") AS incident FROM marked
+)
+SELECT key, first("partition" ORDER BY event_time, "partition", "offset") AS first_partition,
+       first("offset" ORDER BY event_time, "partition", "offset") AS first_offset,
+       min(event_time) AS started_at, max(event_time) AS last_alert_at, max(recovery) AS recovered_at,
+       count(*) AS alerts, min(deep_num) AS lowest_level
+FROM numbered WHERE is_alert GROUP BY key, incident
+"""
+
+STATION_SILENCES_SQL = READINGS_CTE + _KEYED + """
+, followed AS (
+  SELECT *, lead(event_time) OVER (PARTITION BY key ORDER BY event_time, "partition", "offset") AS silent_to,
+         max(event_time) OVER () AS data_end
+  FROM keyed
+)
+SELECT key, event_time AS silent_from, silent_to, epoch_ms(coalesce(silent_to, data_end)) - epoch_ms(event_time) AS silent_ms,
+       deep_num AS last_level, is_alert AS in_alert
+FROM followed WHERE epoch_ms(coalesce(silent_to, data_end)) - epoch_ms(event_time) > 86400000
+"""
+
+ASSESSMENT_TOPICS_MIGRATION_SQL = READINGS_CTE.replace("facility_messages", "facility_assessments") + f"""
+SELECT topic AS source_topic, "partition" AS source_partition, "offset" AS source_offset,
+       CASE WHEN deep_num < 520.123 THEN 'level-standard' ELSE 'level-out-of-standard' END AS topic,
+       key, "timestamp", mac_id, facility_name, deep_num, deep_num < 520.123 AS is_warn, {_MESSAGE} AS warn_message
+FROM readings WHERE is_valid
+"""
+
+LOST_OR_REPEATED_ALERTS_SQL = READINGS_CTE + """
+, polled AS (
+  SELECT topic, "partition", "offset", count(*) AS polls, count(flushed_at) AS confirmed
+  FROM (SELECT DISTINCT * FROM classifier_polls WHERE group_id = 'level-classifier') GROUP BY ALL
+)
+SELECT a."partition", a."offset", key, coalesce(polls, 0) AS polls, coalesce(confirmed, 0) AS confirmed,
+       CASE WHEN polls IS NULL THEN 'never_polled' WHEN confirmed = 0 THEN 'unconfirmed' ELSE 'repeated' END AS outcome
+FROM alerts a LEFT JOIN polled p ON p.topic = a.topic AND p."partition" = a."partition" AND p."offset" = a."offset"
+WHERE coalesce(confirmed, 0) <> 1
+"""
+
+# A wait opens a stall when every wait that began before it, or with it, has ended.
+COUNTING_STALLS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS began FROM facility_assessments WHERE epoch_ms("timestamp") >= 0
+), polled AS (
+  SELECT group_id, topic, "partition", "offset", min(consumed_at) AS ended FROM consumed_records GROUP BY ALL
+), waits AS (
+  SELECT group_id, topic, "partition", "offset", began, ended FROM recs JOIN polled USING (topic, "partition", "offset")
+  WHERE epoch_us(ended) - epoch_us(began) > 60000000
+), reached AS (
+  SELECT *, max(ended) OVER (PARTITION BY group_id, topic, "partition" ORDER BY began, "offset"
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until FROM waits
+), numbered AS (
+  SELECT *, count_if(until IS NULL OR began > until) OVER (PARTITION BY group_id, topic, "partition"
+                                                           ORDER BY began, "offset") AS stall FROM reached
+)
+SELECT group_id, topic, "partition", min(began) AS stalled_from, max(ended) AS stalled_to, count(*) AS records,
+       max((epoch_us(ended) - epoch_us(began)) // 1000) AS longest_wait_ms
+FROM numbered GROUP BY group_id, topic, "partition", stall
+"""

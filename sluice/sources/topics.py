@@ -25,6 +25,8 @@ CONSUMED_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, `offset` BIG
 COMMITS_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, committed_offset BIGINT, "
                   "commit_time TIMESTAMP, metadata STRING")
 
+POLLS_SCHEMA = ("group_id STRING, topic STRING, `partition` INT, `offset` BIGINT, "
+                "consumed_at TIMESTAMP, flushed_at TIMESTAMP")
 
 
 def table_path(base: str, name: str) -> str:
@@ -103,6 +105,11 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMITS_SCHEMA).parquet(path)
 
 
+def read_polls(spark: SparkSession, path: str) -> DataFrame:
+    """Read the classifier's log: when each reading was polled, and when its output was confirmed."""
+    return spark.read.schema(POLLS_SCHEMA).parquet(path)
+
+
 def distinct_records(df: DataFrame, position: list[str] | None = None) -> DataFrame:
     """One row per record position; repeated rows of a position are identical copies.
 

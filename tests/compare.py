@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["facility_messages", "facility_assessments", "consumed_records", "offset_commits", "events"]
+TABLES = ["facility_messages", "facility_assessments", "consumed_records", "offset_commits", "classifier_polls", "events"]
 
 
 def duck(base: str):

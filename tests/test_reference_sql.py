@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sluice.plans import alert_counts, assessments, jobs, live, operations, readings, routing
+from sluice.plans import alert_counts, assessments, delivery, jobs, live, operations, readings, routing, stations
 from sluice.plans import sql_reference as ref
 from tests.compare import assert_same
 
@@ -62,6 +62,13 @@ CASES = {
     "latest_start_read": (operations.latest_start_read, ref.LATEST_START_READ_SQL),
     "stuck_sensor_report": (operations.stuck_sensor_report, ref.STUCK_SENSOR_REPORT_SQL),
     "quarantine_reason_trend": (readings.quarantine_reason_trend, ref.QUARANTINE_REASON_TREND_SQL),
+    "alert_incidents": (stations.alert_incidents, ref.ALERT_INCIDENTS_SQL),
+    "station_silences": (stations.station_silences, ref.STATION_SILENCES_SQL),
+    "lost_or_repeated_alerts": (delivery.lost_or_repeated_alerts, ref.LOST_OR_REPEATED_ALERTS_SQL),
+    "counting_stalls": (delivery.counting_stalls, ref.COUNTING_STALLS_SQL),
+    "assessment_topics_migration": (jobs.assessment_topics_migration, ref.ASSESSMENT_TOPICS_MIGRATION_SQL),
+    "station_current_status": (live.station_current_status, ref.STATION_CURRENT_STATUS_SQL),
+    "station_level_history": (live.station_level_history, ref.STATION_LEVEL_HISTORY_SQL),
 }
 
 STREAMING_CASES = {
