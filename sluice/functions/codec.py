@@ -68,8 +68,12 @@ def _one_value(value: Column) -> Column:
 
 
 def _comma_in_depth(value: Column) -> Column:
-    """Whether the depth is text with a comma, which the decimal parser would skip."""
-    return value.rlike(r'(?<!\\)"deepNum"\s*:\s*"[^"]*,')
+    """Whether the record's own depth is text with a comma, which the decimal parser would skip.
+
+    The record is only parsed again if some text in it begins like a number with a comma.
+    """
+    own = F.from_json(value, _SHAPE_SCHEMA, JSON_OPTIONS)["deepNum"]
+    return value.rlike(r':\s*"[^"A-Za-z]*,') & F.coalesce(own.contains(","), F.lit(False))
 
 
 def _shape_ok(value: Column) -> Column:

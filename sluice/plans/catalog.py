@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sluice.plans import alert_counts, assessments, jobs, live, operations, readings
+from sluice.plans import alert_counts, assessments, delivery, jobs, live, operations, readings, stations
 
 QUERIES = {
     # readings topic
@@ -38,12 +38,19 @@ QUERIES = {
     "assessment_rule_audit": assessments.assessment_rule_audit,
     "payload_value_counts": assessments.payload_value_counts,
     "poll_time_stamp": assessments.poll_time_stamp,
-    "alert_counts_by_poll_time": assessments.alert_counts_by_poll_time,
+    "alert_counts_by_poll_time": live.alert_counts_by_poll_time,
     "at_least_once_window_counts": assessments.at_least_once_window_counts,
     "uncounted_alert_records": assessments.uncounted_alert_records,
-    "payload_counts_by_poll_time": assessments.payload_counts_by_poll_time,
-    "count_change_log": assessments.count_change_log,
+    "payload_counts_by_poll_time": live.payload_counts_by_poll_time,
+    "count_change_log": live.count_change_log,
     "consumption_latency_quantiles": assessments.consumption_latency_quantiles,
+    "assessment_topics_migration": jobs.assessment_topics_migration,
+    # stations and delivery
+    "alert_incidents": stations.alert_incidents,
+    "station_silences": stations.station_silences,
+    "classifier_lag_by_poll_time": delivery.classifier_lag_by_poll_time,
+    "lost_or_repeated_alerts": delivery.lost_or_repeated_alerts,
+    "counting_stalls": delivery.counting_stalls,
     # operations
     "topic_partition_summary": operations.topic_partition_summary,
     "offset_gaps": operations.offset_gaps,
@@ -56,6 +63,8 @@ QUERIES = {
     "offset_reset_events": operations.offset_reset_events,
     "latest_start_read": jobs.read_alert_topic_from_latest,
     # streaming jobs
+    "station_current_status": live.station_current_status,
+    "station_level_history": live.station_level_history,
     "readings_to_alert_topic": live.readings_to_alert_topic,
     "safe_route_job": live.safe_route_job,
     "routed_assessment_topics": live.routed_assessment_topics,

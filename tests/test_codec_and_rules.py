@@ -114,3 +114,13 @@ def test_reading_json_round_trip(spark, rows):
     bad = back.filter(~F.col("deep_num").eqNullSafe(F.col("depth"))
                       | ~F.col("facility_name").eqNullSafe(F.col("name")) | ~F.col("mac_id").eqNullSafe(F.col("mac")))
     assert bad.count() == 0
+
+
+def test_only_the_records_own_depth_decides_about_commas(spark):
+    # Made-up values: a nested field of the same name, an escaped field name, and a comma in other text.
+    values = {'{"deepNum":1,"x":{"deepNum":"1,5"}}': None, '{"deep\\u004eum":"1,5"}': "bad_depth", '{"deepNum":"1,000"}': "bad_depth",
+              '{"deepNum":2,"facilityName":"7, Main Road"}': None, '{"x":{"deepNum":"1,5"}}': "missing_depth"}
+    rows = with_reading(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert {r.value: r.reason for r in rows} == values
+    decoded = with_assessment(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert {r.value: r.is_valid for r in decoded} == {v: reason != "bad_depth" for v, reason in values.items()}
