@@ -58,13 +58,14 @@ QUERIES = {
     "stuck_sensor_report": operations.stuck_sensor_report,
     "committed_positions": jobs.record_committed_positions,
     "consumer_lag": operations.consumer_lag,
-    "restart_resume_backlog": operations.restart_resume_backlog,
+    "restart_resume_backlog": jobs.resume_backlog,
     "reprocessed_records": operations.reprocessed_records,
     "offset_reset_events": operations.offset_reset_events,
     "latest_start_read": jobs.read_alert_topic_from_latest,
     # streaming jobs
     "station_current_status": live.station_current_status,
     "station_level_history": live.station_level_history,
+    "corrected_alert_counts": live.corrected_alert_counts,
     "readings_to_alert_topic": live.readings_to_alert_topic,
     "safe_route_job": live.safe_route_job,
     "routed_assessment_topics": live.routed_assessment_topics,

@@ -15,11 +15,14 @@ from sluice.functions.codec import encode_assessment, with_assessment, with_read
 from sluice.operators.ordered import DEFAULT_BUCKET, running_count
 from sluice.plans.common import assessments, commits
 from sluice.plans.live import _run_folder
+from sluice.plans.operations import restart_resume_backlog
 from sluice.plans.readings import readings_republish, validation_failures
 from sluice.plans.routing import legacy_route_job
 from sluice.operators.positions import first_commits, latest_commits
 from sluice.sources.topics import ENVELOPE_COLUMNS, distinct_records, from_positions, publish, saved_positions
+from sluice.streaming.named import NamedTable, hash_bucket, scan
 
+POSITIONS = "committed_positions"
 QUARANTINE_SCHEMA = ("topic STRING, `partition` INT, `offset` BIGINT, key STRING, value STRING, "
                      "`timestamp` TIMESTAMP, reason STRING")
 
@@ -42,19 +45,35 @@ def publish_valid_readings(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(folder).select("source_partition", "source_offset", "key", "value", "timestamp")
 
 
-def record_committed_positions(spark: SparkSession, base: str) -> DataFrame:
-    """Write the current committed position of every group and partition as the table the
-    restart logic reads, and return it."""
-    folder = _run_folder(spark, "committed-positions")
-    latest_commits(commits(spark, base)).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+def record_committed_positions(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Keep the current committed position of every group and partition in a named table, which
+    the restart logic reads, and return it."""
+    table = NamedTable(spark, folder or _run_folder(spark, "positions"), POSITIONS, hash_bucket("topic", buckets=1))
+    group = ["group_id", "topic", "partition"]
 
+    def newest(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("commit_time", "committed_offset", "commits")).alias("p")
+        return rows.groupBy(*group).agg(last).select(*group, "p.committed_offset", "p.commit_time", "p.commits")
 
-def read_alert_topic_from_latest(spark: SparkSession, base: str) -> DataFrame:
+    version = table.version()
+    table.change(latest_commits(commits(spark, base)), 0 if version is None else version + 1, newest)
+    return table.read()
+
+
+def resume_backlog(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """What each group reads if restarted now, from the positions table in ``folder``; without one,
+    the positions are recorded first."""
+    if folder is None:
+        folder = _run_folder(spark, "restart")
+        record_committed_positions(spark, base, folder)
+    return restart_resume_backlog(spark, base, scan(spark, folder, POSITIONS))
+
+
+def read_alert_topic_from_latest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Read the alert topic as a group starting at the latest offset: the start positions (the
     counting group's earliest commit per partition) are saved beside the reader's checkpoint on
-    the first start and reused afterwards."""
-    folder = _run_folder(spark, "latest-reader")
+    the first start in ``folder`` and reused by later ones."""
+    folder = folder or _run_folder(spark, "latest-reader")
     starts = saved_positions(spark, first_commits(commits(spark, base), rules.COUNTER_GROUP), folder)
     recs = assessments(spark, base, [rules.ALERT_TOPIC])
     return distinct_records(from_positions(recs, starts).select(*ENVELOPE_COLUMNS))

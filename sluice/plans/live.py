@@ -22,6 +22,7 @@ from sluice.plans.common import ASSESSMENTS, MESSAGES, consumed, messages
 from sluice.session import work_dir
 from sluice.sources.topics import BATCH_BYTES, is_valid_time, stream_table
 from sluice.streaming import jobs
+from sluice.streaming.corrections import CorrectedCounts
 from sluice.streaming.named import NamedTable, hash_bucket, day_bucket, scan
 from sluice.streaming.store import CountStore
 
@@ -244,6 +245,15 @@ def station_level_history(spark: SparkSession, base: str, folder: str | None = N
     return jobs.level_history(table)
 
 
+def corrected_alert_counts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Alert counts of 5-second windows that stay complete: alerts that came after their window had
+    closed are in ``cnt`` too, and ``late_cnt`` tells how many.  Files may arrive in any order."""
+    folder = folder or _run_folder(spark, "corrected-counts")
+    counts = CorrectedCounts(spark, folder)
+    jobs.run_until_idle(counts.start(stream_table(spark, base, MESSAGES)))
+    return counts.read()
+
+
 def _classifier_run(spark: SparkSession, base: str, folder: str | None, alerts: bool, safe: bool) -> DataFrame:
     """Run the classifier stream over the readings topic and return the routed records, decoded."""
     folder = folder or _run_folder(spark, "classifier")

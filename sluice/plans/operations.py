@@ -84,13 +84,15 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
                   .select("group_id", "topic", "partition", "committed_offset", "end_offset", "lag_records"))
 
 
-def restart_resume_backlog(spark: SparkSession, base: str) -> DataFrame:
+def restart_resume_backlog(spark: SparkSession, base: str, positions: DataFrame | None = None) -> DataFrame:
     """What each group reads if restarted now: records at or after its last committed position.
 
     The classifier starts at a partition's first record when it has no commit
-    there; the counting groups read nothing without a commit.
+    there; the counting groups read nothing without a commit.  ``positions`` may be a saved
+    table of committed positions; by default they are read off the commit log.
     """
-    positions = latest_commits(commits(spark, base)).select(
+    saved = positions if positions is not None else latest_commits(commits(spark, base))
+    positions = saved.select(
         "group_id", "topic", "partition", F.col("committed_offset").alias("start_offset"))
     recs = _group_records(spark, base)
     joined = with_positions(recs, positions, ["group_id", "topic", "partition"], "left")

@@ -640,3 +640,9 @@ SELECT group_id, topic, "partition", min(began) AS stalled_from, max(ended) AS s
        max((epoch_us(ended) - epoch_us(began)) // 1000) AS longest_wait_ms
 FROM numbered GROUP BY group_id, topic, "partition", stall
 """
+
+CORRECTED_ALERT_COUNTS_SQL = READINGS_CTE + _GRACED + f"""
+SELECT key, {_bucket_start('event_time', 5000)} AS window_start, {_bucket_end('event_time', 5000)} AS window_end,
+       count(*) AS cnt, CAST(count_if(NOT kept) AS BIGINT) AS late_cnt
+FROM judged GROUP BY ALL
+"""

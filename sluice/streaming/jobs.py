@@ -45,7 +45,8 @@ def decoded_assessments(records: DataFrame) -> DataFrame:
     return decoded.withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
 
 
-def _quarantine(records: DataFrame, folder: str, batch_id: int, timed: bool = True) -> None:
+def write_quarantine(records: DataFrame, folder: str, batch_id: int, timed: bool = True) -> None:
+    """Write the records that have a ``reason``, or no event time, to ``<folder>/batch_id=<n>/``."""
     late = F.when(F.col("event_time").isNull(), F.lit(NO_TIME)) if timed else F.lit(None)
     failed = records.withColumn("reason", F.coalesce(F.col("reason"), late)).where("reason is not null")
     failed.select(*QUARANTINED).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
@@ -88,7 +89,7 @@ def start_classifier(readings: DataFrame, topics_dir: str, quarantine_dir: str,
                    .select("key", value.alias("value"), F.lit(topic).alias("topic"), "partition", "offset",
                            F.col("event_time").alias("timestamp"))
                    .write.mode("overwrite").parquet(f"{topics_dir}/{topic}/batch_id={batch_id}"))
-        _quarantine(timed, quarantine_dir, batch_id)
+        write_quarantine(timed, quarantine_dir, batch_id)
 
     return start_ordered(readings, checkpoint, write, decoded_readings)
 
@@ -230,7 +231,7 @@ def add_counts(table: NamedTable, counts: DataFrame, number: int, keys: list[str
     edge = None if cutoff is None else cutoff // DAY_MS
     table.change(counts.withColumn("changed_in", F.lit(number).cast("long")), number, combine,
                  expired=None if edge is None else lambda day: int(day) < edge,
-                 also=None if edge is None else str(edge), facts=facts)
+                 also=() if edge is None else [str(edge)], facts=facts)
 
 
 def write_lines(table: NamedTable, folder: str, number: int, keys: list[str], label: str = rules.CHANGE_LOG_LABEL) -> None:
@@ -255,7 +256,7 @@ def start_event_time_counter(records: DataFrame, table: NamedTable, checkpoint:
     def write(timed: DataFrame, batch_id: int) -> None:
         add_counts(table, count_key_windows(timed.filter("kept"), "event_time", size_ms), batch_id, ["key"])
         if quarantine_dir:
-            _quarantine(timed, quarantine_dir, batch_id)
+            write_quarantine(timed, quarantine_dir, batch_id)
 
     return start_ordered(records, checkpoint, write, prepare, OrderedBatches(checkpoint, counted, size_ms, grace_ms))
 
@@ -286,7 +287,7 @@ def start_poll_time_counter(records: DataFrame, polls: DataFrame, table: NamedTa
         if lines_dir:
             write_lines(table, lines_dir, batch_id, keys)
         if quarantine_dir:
-            _quarantine(fresh, quarantine_dir, batch_id, timed=False)
+            write_quarantine(fresh, quarantine_dir, batch_id, timed=False)
         batches.save(fresh, batch_id)
         fresh.unpersist()
 
@@ -309,7 +310,7 @@ def start_readings_table(readings: DataFrame, table: PositionTable, quarantine_d
 
     def write(timed: DataFrame, batch_id: int) -> None:
         table.merge(timed.sparkSession, timed.where("is_valid").select(*columns), batch_id)
-        _quarantine(timed.withColumn("event_time", F.coalesce("event_time", "timestamp")), quarantine_dir, batch_id)
+        write_quarantine(timed.withColumn("event_time", F.coalesce("event_time", "timestamp")), quarantine_dir, batch_id)
 
     return start_ordered(readings, checkpoint, write, decoded_readings)
 
@@ -328,7 +329,7 @@ def start_station_status(readings: DataFrame, table: NamedTable, checkpoint: str
 
     def write(timed: DataFrame, batch_id: int) -> None:
         table.change(latest(timed.where("is_valid and key is not null and event_time is not null")), batch_id, latest)
-        _quarantine(timed, quarantine_dir, batch_id)
+        write_quarantine(timed, quarantine_dir, batch_id)
 
     return start_ordered(readings, checkpoint, write, decoded_readings)
 
@@ -351,7 +352,7 @@ def start_level_history(readings: DataFrame, table: NamedTable, checkpoint: str,
             "key", hour.alias("hour"), F.lit(1).cast("long").alias("readings"), level.alias("min_level"), level.alias("max_level"),
             level.cast("double").alias("level_sum"), F.struct("event_time", "partition", "offset", "deep_num").alias("last"))
         table.change(condensed(single), batch_id, condensed)
-        _quarantine(timed, quarantine_dir, batch_id)
+        write_quarantine(timed, quarantine_dir, batch_id)
 
     return start_ordered(readings, checkpoint, write, decoded_readings)
 

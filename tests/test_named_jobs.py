@@ -48,6 +48,19 @@ def test_runs_under_one_name_carry_on(spark, scratch, job):
     assert contents(job(spark, f"{scratch}/cut", f"{scratch}/job")) == expected
 
 
+def test_corrected_counts_dont_depend_on_the_order_of_files(spark, scratch, monkeypatch):
+    from sluice.streaming import corrections
+    monkeypatch.setattr(corrections, "RANGE", 7)
+    write_readings(spark, f"{scratch}/whole", [0, 40])
+    expected = contents(live.corrected_alert_counts(spark, f"{scratch}/whole"))
+    assert live.corrected_alert_counts(spark, f"{scratch}/whole").agg(F.sum("late_cnt")).first()[0] > 0
+    for low, high in ((20, 30), (0, 9), (30, 40), (5, 20)):
+        write_readings(spark, f"{scratch}/cut", [low, high])
+        found = contents(live.corrected_alert_counts(spark, f"{scratch}/cut", f"{scratch}/job"))
+    assert found == expected
+    assert contents(live.corrected_alert_counts(spark, f"{scratch}/cut", f"{scratch}/job")) == expected
+
+
 @pytest.mark.parametrize("job", [live.alert_counts_by_poll_time, live.payload_counts_by_poll_time, live.count_change_log])
 def test_a_second_run_counts_nothing_twice(spark, data_dir, scratch, job):
     first = contents(job(spark, f"{data_dir}/sf0.001", scratch))

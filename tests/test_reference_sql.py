@@ -68,6 +68,8 @@ CASES = {
     "counting_stalls": (delivery.counting_stalls, ref.COUNTING_STALLS_SQL),
     "assessment_topics_migration": (jobs.assessment_topics_migration, ref.ASSESSMENT_TOPICS_MIGRATION_SQL),
     "station_current_status": (live.station_current_status, ref.STATION_CURRENT_STATUS_SQL),
+    "corrected_alert_counts": (live.corrected_alert_counts, ref.CORRECTED_ALERT_COUNTS_SQL),
+    "resume_backlog": (jobs.resume_backlog, ref.RESTART_RESUME_BACKLOG_SQL),
     "station_level_history": (live.station_level_history, ref.STATION_LEVEL_HISTORY_SQL),
 }
 
