@@ -37,6 +37,8 @@ TOXIC_PART = 0.1
 MOST_SENT = 8_000_000
 #: Grams that a task adds up at a time.
 MOST_HELD = 2_000_000
+#: Labelled texts that the models learn from, at most half of them of one class.
+MOST_LABELLED = 1_000_000
 THRESHOLD = 0.3
 #: Of the curve from mean log-likelihood ratios to probabilities.
 OFFSET, BINS = 5e-4, 200
@@ -167,7 +169,7 @@ def _told_apart(context: np.ndarray, gram: np.ndarray, *n: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(c[found]) for c in (gram, first, final)], ["gram", "first", "final"])
 
 
-def _curve(bins: list[tuple[int, int, int]]) -> tuple[float, float]:
+def _curve(bins: list[tuple[float, float, float]]) -> tuple[float, float]:
     """Logistic curve over the logs of the ratios, by Newton's method: (level, slope)."""
     x, toxic, count = (np.array(c, float) for c in zip(*bins, strict=True))
     rows, weights = np.stack([np.ones(len(x)), x / BINS * 10]), np.zeros(2)
@@ -212,19 +214,35 @@ def _read(texts: DataFrame, ratios: DataFrame, name: str) -> DataFrame:
     return summed.select(F.col("id.id").alias("id"), F.explode(F.array_repeat("mean", F.col("copies"))).alias("mean"))
 
 
+def _learned_from(labels: DataFrame, most: int) -> DataFrame:
+    """``id``, ``toxic`` and ``weight`` of about ``most`` labels, at most half of them of one class.
+
+    A class with more is drawn from by the hash of its ids, and each of its rows stands for
+    as many as its ``weight`` says.
+    """
+    sizes = dict(labels.groupBy("toxic").count().collect())
+    weight = {c: max(1.0, 2 * n / most) for c, n in sizes.items()}
+    drawn = F.pmod(F.xxhash64(F.lit("drawn"), F.col("id").cast("string")), F.lit(1 << 40)) / float(1 << 40)
+    labels = labels.withColumn("weight", F.when(F.col("toxic") == 1, weight.get(1, 1.0)).otherwise(weight.get(0, 1.0)))
+    return labels.where(drawn * F.col("weight") < 1)
+
+
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic"
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", most: int = MOST_LABELLED
 ) -> DataFrame:
     """Score every text of ``docs``: ``key`` and ``score``, from 0 to 1.
 
     Learns from the rows of ``labels`` (``key``, ``toxic`` as 0 or 1; other values are
-    passed over) whose document is in ``docs``.  A third of them fits the curve, and all
+    passed over) whose document is in ``docs``, about ``most`` of them: toxic ones are rare, so
+    all of them usually count.  That many ids can be sent to all tasks, and no text has to
+    travel to its label.  A third of them fits the curve, and all
     of them train the final models.  Scores depend on the text alone, so equal texts
     have equal scores.  Null and empty texts get the score of a text without evidence.
     Without labelled texts of both classes every score is 0.
     """
     texts = docs.select(F.col(key).alias("id"), _spaced(text).alias("text"))
     marked = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(key).alias("id")).agg(F.max(toxic).cast("long").alias("toxic"))
+    marked = F.broadcast(_learned_from(marked, most))
     fold = (F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(3)) == 0).cast("long")
     known = texts.join(marked, "id").withColumn("fold", fold)
     counts = (
@@ -240,8 +258,8 @@ def toxicity_scores(
     if not (seen.get.get("ordinary") and seen.get.get("toxic")):
         return docs.select(key, F.lit(0.0).alias("score"))
 
-    unseen = _read(known.where("fold = 1").select(F.struct("id", "toxic").alias("id"), "text"), ratios, "first")
-    bins = unseen.groupBy(F.least(F.round(_position(F.col("mean"))), F.lit(BINS)).alias("bin")).agg(F.sum("id.toxic"), F.count("*"))
+    unseen = _read(known.where("fold = 1").select(F.struct("id", "toxic", "weight").alias("id"), "text"), ratios, "first")
+    bins = unseen.groupBy(F.least(F.round(_position(F.col("mean"))), F.lit(BINS)).alias("bin")).agg(F.sum(F.col("id.toxic") * F.col("id.weight")), F.sum("id.weight"))
     level, slope = _curve([tuple(r) for r in bins.collect()] or [(0, 0, 1)])
     scored = _read(texts, ratios, "final")
     logit = F.lit(level) + slope * _position(F.col("mean")) / BINS * 10

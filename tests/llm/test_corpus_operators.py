@@ -231,6 +231,13 @@ def test_toxicity_finds_held_out_insults(spark):
     assert scores[-1].score == scores[-2].score < toxicity.THRESHOLD
 
 
+def test_toxicity_draws_from_the_larger_class(spark):
+    labels = spark.range(6000).select("id", (F.col("id") % 20 == 0).cast("long").alias("toxic"))
+    found = {r.toxic: (r.n, r.weight) for r in toxicity._learned_from(labels, 2000).groupBy("toxic").agg(F.count("*").alias("n"), F.max("weight").alias("weight")).collect()}
+    assert found[1] == (300, 1.0)
+    assert 900 < found[0][0] < 1100 and found[0][1] == 5.7
+
+
 def test_toxicity_learns_rare_insults_from_many_texts(spark):
     # Invented texts: long ones that say nothing, and an invented insult in 15 of them.
     draw = random.Random(6)
