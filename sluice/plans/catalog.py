@@ -48,6 +48,7 @@ QUERIES = {
     # stations and delivery
     "alert_incidents": stations.alert_incidents,
     "station_silences": stations.station_silences,
+    "stations_in_alert": stations.stations_in_alert,
     "classifier_lag_by_poll_time": delivery.classifier_lag_by_poll_time,
     "lost_or_repeated_alerts": delivery.lost_or_repeated_alerts,
     "counting_stalls": delivery.counting_stalls,
@@ -64,6 +65,7 @@ QUERIES = {
     "latest_start_read": jobs.read_alert_topic_from_latest,
     # streaming jobs
     "station_current_status": live.station_current_status,
+    "alert_notifications": live.alert_notifications,
     "station_level_history": live.station_level_history,
     "corrected_alert_counts": live.corrected_alert_counts,
     "readings_to_alert_topic": live.readings_to_alert_topic,

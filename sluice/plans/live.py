@@ -24,6 +24,7 @@ from sluice.sources.topics import BATCH_BYTES, is_valid_time, stream_table
 from sluice.streaming import jobs
 from sluice.streaming.corrections import CorrectedCounts
 from sluice.streaming.named import NamedTable, hash_bucket, day_bucket, scan
+from sluice.streaming.notices import DEFAULT_QUIET_MS, Notices
 from sluice.streaming.store import CountStore
 
 REPLAY_BATCHES = 4
@@ -254,6 +255,15 @@ def corrected_alert_counts(spark: SparkSession, base: str, folder: str | None =
     return counts.read()
 
 
+def alert_notifications(spark: SparkSession, base: str, folder: str | None = None, quiet_ms: int = DEFAULT_QUIET_MS) -> DataFrame:
+    """The alerts that people are told about: one per station, then none until a quiet period has
+    passed; ``held_back`` counts the alerts in between."""
+    notices = Notices(spark, folder or _run_folder(spark, "notices"), quiet_ms)
+    records = stream_table(spark, base, ASSESSMENTS).where(F.col("topic") == rules.ALERT_TOPIC)
+    jobs.run_until_idle(notices.start(records, consumed(spark, base, rules.COUNTER_GROUP, rules.ALERT_TOPIC)))
+    return notices.read()
+
+
 def _classifier_run(spark: SparkSession, base: str, folder: str | None, alerts: bool, safe: bool) -> DataFrame:
     """Run the classifier stream over the readings topic and return the routed records, decoded."""
     folder = folder or _run_folder(spark, "classifier")

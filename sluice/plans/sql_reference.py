@@ -646,3 +646,45 @@ SELECT key, {_bucket_start('event_time', 5000)} AS window_start, {_bucket_end('e
        count(*) AS cnt, CAST(count_if(NOT kept) AS BIGINT) AS late_cnt
 FROM judged GROUP BY ALL
 """
+
+# The level is the number of stations in alert; each hour starts with a step of nothing.
+STATIONS_IN_ALERT_SQL = READINGS_CTE + _KEYED + """
+, newest AS (
+  SELECT DISTINCT ON (key, event_time) key, epoch_us(event_time) AS moment, CAST(is_alert AS BIGINT) AS state
+  FROM keyed ORDER BY key, event_time, "partition" DESC, "offset" DESC
+), hours AS (
+  SELECT unnest(generate_series(min(moment // 3600000000), max(moment // 3600000000))) AS h FROM newest
+), steps AS (
+  SELECT moment, state - coalesce(lag(state) OVER (PARTITION BY key ORDER BY moment), 0) AS step FROM newest
+  UNION ALL SELECT h * 3600000000, 0 FROM hours
+), levels AS (
+  SELECT moment, sum(sum(step)) OVER (ORDER BY moment) AS level FROM steps GROUP BY moment
+), firsts AS (
+  SELECT min(moment) AS first_at FROM newest GROUP BY key
+)
+SELECT to_timestamp(0) + to_microseconds(h * 3600000000) AS "hour",
+       (SELECT count(*) FROM firsts WHERE first_at < (h + 1) * 3600000000) AS stations,
+       CAST(max(level) AS BIGINT) AS peak, CAST(arg_max(level, moment) AS BIGINT) AS at_end
+FROM hours JOIN levels ON moment // 3600000000 = h GROUP BY h
+"""
+
+# Every sent alert leads to the first one of its station that comes at least six hours later.
+ALERT_NOTIFICATIONS_SQL = ASSESSMENTS_CTE.replace("WITH arecs", "WITH RECURSIVE arecs", 1) + """
+, warned AS (
+  SELECT "partition", "offset", key, processing_time AS moment, warn_message,
+         row_number() OVER (PARTITION BY key ORDER BY processing_time, "partition", "offset") AS place
+  FROM poll_counted WHERE is_warn
+), links AS (
+  SELECT key, place, min(place) OVER (PARTITION BY key ORDER BY moment
+                                      RANGE BETWEEN INTERVAL 6 HOUR FOLLOWING AND UNBOUNDED FOLLOWING) AS next_place
+  FROM warned
+), sent AS (
+  SELECT key, CAST(1 AS BIGINT) AS place FROM warned WHERE place = 1
+  UNION ALL SELECT s.key, l.next_place FROM sent s JOIN links l USING (key, place) WHERE l.next_place IS NOT NULL
+), sizes AS (
+  SELECT key, count(*) AS alerts FROM warned GROUP BY key
+)
+SELECT w."partition", w."offset", key, w.moment AS sent_at, w.warn_message,
+       coalesce(lead(place) OVER (PARTITION BY key ORDER BY place), alerts + 1) - place - 1 AS held_back
+FROM sent JOIN warned w USING (key, place) JOIN sizes USING (key)
+"""

@@ -1,8 +1,8 @@
-"""What happened at the stations over time: incidents and silences."""
+"""What happened at the stations over time: incidents, silences and how many were in alert at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import rules
@@ -67,3 +67,37 @@ def silences(readings: DataFrame, limit_ms: int = DAY_MS, threshold=rules.DEFAUL
 def station_silences(spark: SparkSession, base: str) -> DataFrame:
     """When stations fell silent for more than a day: a dead gauge raises no alert."""
     return silences(keyed_readings(spark, base))
+
+
+def in_alert_per_hour(readings: DataFrame, threshold=rules.DEFAULT_THRESHOLD) -> DataFrame:
+    """How many stations were known and in alert in each UTC hour, from the first reading's to the last's.
+
+    A station is in alert from a reading below the threshold until just before its next one
+    that isn't.  Of readings at the same time the one with the greatest partition, then
+    offset, counts.  Only changes of a station's state are put in order, hour by hour; one
+    row for each hour carries the level on.
+    """
+    hour = hour_of_event()
+    newest = readings.groupBy("key", "event_time").agg(F.max(F.struct("partition", "offset", "deep_num")).alias("r"))
+    states = newest.select("key", "event_time", rules.is_alert(F.col("r.deep_num"), threshold).cast("long").alias("state"))
+    before = with_previous(states, ["state"], partition_cols=["key"], order_cols=["event_time"], bucket_col=hour)
+    step = F.col("state") - F.coalesce("previous_state", F.lit(0))
+    known = F.col("previous_state").isNull().cast("long")
+    ends = readings.agg(F.min(hour).alias("low"), F.max(hour).alias("high")).where("low is not null")
+    starts = ends.select(F.explode(F.sequence("low", "high")).alias("hour"))
+    # Each hour gets a step of nothing at its start, so that what it takes over counts there.
+    steps = before.select("event_time", step.alias("step"), known.alias("known")).where("step <> 0 or known > 0").unionAll(
+        starts.select(F.timestamp_seconds(F.col("hour") * 3600), F.lit(0).cast("long"), F.lit(0).cast("long")))
+    moments = steps.groupBy(hour.alias("hour"), "event_time").agg(F.sum("step").alias("step"), F.sum("known").alias("known"))
+    level = F.sum("step").over(Window.partitionBy("hour").orderBy("event_time"))
+    hours = moments.withColumn("level", level).groupBy("hour").agg(
+        F.max("level").alias("highest"), F.sum("step").alias("change"), F.sum("known").alias("new"))
+    upto = Window.orderBy("hour")
+    at_end = F.sum("change").over(upto)
+    return hours.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), F.sum("new").over(upto).alias("stations"),
+                        (at_end - F.col("change") + F.col("highest")).alias("peak"), at_end.alias("at_end"))
+
+
+def stations_in_alert(spark: SparkSession, base: str) -> DataFrame:
+    """How widespread an emergency was: per hour, the most stations in alert at the same moment."""
+    return in_alert_per_hour(keyed_readings(spark, base))

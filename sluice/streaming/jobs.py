@@ -261,6 +261,14 @@ def start_event_time_counter(records: DataFrame, table: NamedTable, checkpoint:
     return start_ordered(records, checkpoint, write, prepare, OrderedBatches(checkpoint, counted, size_ms, grace_ms))
 
 
+def with_poll_time(records: DataFrame, polls: DataFrame) -> DataFrame:
+    """The records that ``polls`` holds, with ``polled_at``, the time of their first poll."""
+    low, high = records.agg(F.min("offset"), F.max("offset")).first()
+    # The bounds reach the scan of the log, which lies in about the same order.
+    own = polls.where(F.col("offset").between(low, high)) if low is not None else polls.limit(0)
+    return records.join(own.groupBy(*POSITION).agg(F.min("consumed_at").alias("polled_at")), POSITION)
+
+
 def start_poll_time_counter(records: DataFrame, polls: DataFrame, table: NamedTable, checkpoint: str, keys: list[str],
                             lines_dir: str | None = None, quarantine_dir: str | None = None,
                             size_ms: int = DEFAULT_WINDOW_MS, retention_ms: int | None = None) -> StreamingQuery:
@@ -275,11 +283,7 @@ def start_poll_time_counter(records: DataFrame, polls: DataFrame, table: NamedTa
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = distinct_records(decoded_assessments(batches.fresh(batch, batch_id))).persist()
-        low, high = fresh.agg(F.min("offset"), F.max("offset")).first()
-        # The bounds reach the scan of the log, which lies in about the same order.
-        own = polls.where(F.col("offset").between(low, high)) if low is not None else polls.limit(0)
-        times = own.groupBy(*POSITION).agg(F.min("consumed_at").alias("polled_at"))
-        counted = fresh.where("is_valid").join(times, POSITION)
+        counted = with_poll_time(fresh.where("is_valid"), polls)
         if keys == ["key"]:
             counted = counted.where("key is not null")
         reached = counted.agg(F.max(F.unix_millis("polled_at"))).first()[0]

@@ -61,7 +61,8 @@ def test_corrected_counts_dont_depend_on_the_order_of_files(spark, scratch, monk
     assert contents(live.corrected_alert_counts(spark, f"{scratch}/cut", f"{scratch}/job")) == expected
 
 
-@pytest.mark.parametrize("job", [live.alert_counts_by_poll_time, live.payload_counts_by_poll_time, live.count_change_log])
+@pytest.mark.parametrize("job", [live.alert_counts_by_poll_time, live.payload_counts_by_poll_time, live.count_change_log,
+                                 live.alert_notifications])
 def test_a_second_run_counts_nothing_twice(spark, data_dir, scratch, job):
     first = contents(job(spark, f"{data_dir}/sf0.001", scratch))
     assert first and contents(job(spark, f"{data_dir}/sf0.001", scratch)) == first
@@ -135,3 +136,32 @@ def test_migrating_again_changes_nothing(spark, data_dir, scratch):
     assert once.count() > 0 and once.select(columns).exceptAll(again.select(columns)).isEmpty() and again.count() == once.count()
     ends = once.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"), F.count_distinct("offset").alias("n"))
     assert ends.where("low <> 0 or high <> n - 1").isEmpty()
+
+
+def test_notices_carry_on_between_batches_and_reruns(spark, scratch):
+    from sluice.streaming.notices import Notices
+    hours = [0, 5, 5.9, 6, 11, 12.5, 13, 30, 30, 31]
+    rows = [(i % 2, i, "a", '{"isWarn":true,"warnMessage":"low"}', "level-standard", at(0), at(3600 * h)) for i, h in enumerate(hours)]
+    rows += [(0, 90, "b", '{"isWarn":true}', "level-standard", at(0), at(7)), (0, 91, "b", '{"isWarn":false}', "level-standard", at(0), at(9 * 3600))]
+    schema = "`partition` INT, `offset` BIGINT, key STRING, value STRING, topic STRING, `timestamp` TIMESTAMP, polled_at TIMESTAMP"
+    alerts = spark.createDataFrame(rows, schema).where("value like '%true%'")
+    # At hour 30 the alert of partition 0 comes first.
+    expected = {("a", 0): 2, ("a", 3): 1, ("a", 5): 1, ("a", 8): 2, ("b", 90): 0}
+    for name, cuts in (("whole", [0, 99]), ("cut", [0, 2, 3, 6, 9, 99])):
+        notices = Notices(spark, f"{scratch}/{name}")
+        for number, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            for _ in range(2):  # the second time as after a crash before the commit
+                notices._add(alerts.where(F.col("offset").between(low, high - 1)), number)
+        found = {(r.key, r.offset): r.held_back for r in notices.read().collect()}
+        assert found == expected and sum(found.values()) + len(found) == alerts.count()
+
+
+def test_stations_in_alert_count_the_moments_between_changes(spark):
+    from decimal import Decimal
+    schema = "key STRING, deep_num DECIMAL(38,18), event_time TIMESTAMP, `partition` INT, `offset` BIGINT"
+    # b recovers at the very start of the second hour; the third has no reading; of two at one time the last counts.
+    levels = [("a", 1, 10), ("b", 1, 20), ("b", 600, 3600), ("c", 1, 3700), ("c", 600, 3700), ("a", 600, 3 * 3600 + 5)]
+    rows = [(k, Decimal(d), at(s), 0, i) for i, (k, d, s) in enumerate(levels)]
+    found = stations.in_alert_per_hour(spark.createDataFrame(rows, schema)).orderBy("hour").collect()
+    assert [(r.stations, r.peak, r.at_end) for r in found] == [(2, 2, 2), (3, 1, 1), (3, 1, 1), (3, 1, 0)]
+    assert stations.in_alert_per_hour(spark.createDataFrame([], schema)).count() == 0

@@ -64,6 +64,8 @@ CASES = {
     "quarantine_reason_trend": (readings.quarantine_reason_trend, ref.QUARANTINE_REASON_TREND_SQL),
     "alert_incidents": (stations.alert_incidents, ref.ALERT_INCIDENTS_SQL),
     "station_silences": (stations.station_silences, ref.STATION_SILENCES_SQL),
+    "stations_in_alert": (stations.stations_in_alert, ref.STATIONS_IN_ALERT_SQL),
+    "alert_notifications": (live.alert_notifications, ref.ALERT_NOTIFICATIONS_SQL),
     "lost_or_repeated_alerts": (delivery.lost_or_repeated_alerts, ref.LOST_OR_REPEATED_ALERTS_SQL),
     "counting_stalls": (delivery.counting_stalls, ref.COUNTING_STALLS_SQL),
     "assessment_topics_migration": (jobs.assessment_topics_migration, ref.ASSESSMENT_TOPICS_MIGRATION_SQL),
