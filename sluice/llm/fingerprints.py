@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.hashing import gram_hashes, mix, powers, prefix
+from sluice.llm.hashing import mix
 from sluice.llm.windows import in_blocks
 
 #: Code points of the sampled spans; shorter texts are one span.
@@ -25,6 +25,20 @@ SPAN = 16
 SAMPLES = 128
 #: Ranges of documents that are compared side by side; each has one neighbour from outside.
 MOST_RANGES = 4096
+#: Prime moduli with the base of each.  Modulo a power of two, texts that repeat in the pattern
+#: of the Thue-Morse sequence would get equal hashes whatever the base.
+MODULI = ((2147483647, 1103515245), (2147483629, 1664525127))
+
+_powers: dict[int, np.ndarray] = {}
+
+
+def powers(base: int, modulus: int, n: int) -> np.ndarray:
+    """The powers 0..n-1 of a base below a 31-bit modulus."""
+    found = _powers.get(base, np.ones(1, np.uint64))
+    while len(found) < n:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), modulus)) % np.uint64(modulus)])
+    _powers[base] = found
+    return found[:n]
 
 
 class PrefixHashes:
@@ -32,13 +46,28 @@ class PrefixHashes:
 
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        self.size = len(codes)
-        self.prefixes = prefix(mix(codes.astype(np.uint64) + np.uint64(1)))
+        self.size, values = len(codes), mix(codes.astype(np.uint64) + np.uint64(1))
+        self.prefixes = []
+        for modulus, base in MODULI:
+            terms = values % np.uint64(modulus) * powers(base, modulus, self.size) % np.uint64(modulus)
+            self.prefixes.append(np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64) % np.uint64(modulus)]))
 
     def span(self, start: int, length: int) -> int:
         """Hash of a span, equal for equal spans of any text."""
-        moved = int(self.prefixes[start + length]) - int(self.prefixes[start])
-        return moved * int(powers(self.size)[1][start]) % (1 << 64)
+        found = 0
+        for (modulus, base), prefixes in zip(MODULI, self.prefixes, strict=True):
+            moved = int(prefixes[start + length]) - int(prefixes[start])
+            found = found << 31 | moved * pow(base, -start, modulus) % modulus
+        return found
+
+    def spans(self, length: int) -> np.ndarray:
+        """Hashes of the spans of one length from each place on."""
+        n, found = self.size - length + 1, np.uint64(0)
+        for (modulus, base), prefixes in zip(MODULI, self.prefixes, strict=True):
+            moved = prefixes[length:] + np.uint64(modulus) - prefixes[:n]
+            moved = moved % np.uint64(modulus) * powers(pow(base, -1, modulus), modulus, n) % np.uint64(modulus)
+            found = found << np.uint64(31) | moved
+        return mix(found)
 
     def common_extension(self, start: int, other: PrefixHashes, at: int) -> int:
         """How many code points from ``start`` on equal those of ``other`` from ``at`` on."""
@@ -53,7 +82,7 @@ class PrefixHashes:
 
     def samples(self) -> np.ndarray:
         """The smallest span hash of each of ``SAMPLES`` classes, 16 bits of it (0: none)."""
-        hashes = gram_hashes(self.prefixes, min(SPAN, self.size)) if self.size else self.prefixes[:0]
+        hashes = self.spans(min(SPAN, self.size)) if self.size else np.zeros(0, np.uint64)
         least = np.full(SAMPLES, np.iinfo(np.uint64).max, np.uint64)
         np.minimum.at(least, (hashes % np.uint64(SAMPLES)).astype(np.int64), hashes)
         found = (least >> np.uint64(8)) % np.uint64(65535) + np.uint64(1)

@@ -149,6 +149,25 @@ def test_common_extensions():
     assert one.common_extension(17, other, 0) == 0
 
 
+def test_patterned_texts_have_hashes_of_their_own():
+    # The Thue-Morse sequence and its opposite: two texts that differ in every letter.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    first, second = fingerprints.PrefixHashes(one), fingerprints.PrefixHashes(one.translate(str.maketrans("ab", "ba")))
+    assert fingerprints.fingerprint(first)[:16] != fingerprints.fingerprint(second)[:16]
+    assert first.common_extension(0, second, 0) == 0
+
+
+def test_spans_have_one_hash_wherever_they_stand():
+    text = "an odd text, an odd text; é水 " * 40
+    hashes = fingerprints.PrefixHashes(text)
+    for length in (1, 7, 16):
+        known = {}
+        for i, value in enumerate(hashes.spans(length).tolist()):
+            assert known.setdefault(text[i : i + length], value) == value
+            assert hashes.span(i, length) == fingerprints.PrefixHashes(text[i : i + length]).span(0, length)
+        assert len(set(known.values())) == len(known)
+
+
 def test_mix_reaches_its_targets(docs, rows):
     found = mixing.mix_sources(docs).collect()
     sizes, taken, target = Counter(), Counter(), {}
