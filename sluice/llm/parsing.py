@@ -1,11 +1,8 @@
-"""Removal of repeated word sequences by relative Lempel-Ziv parsing.
+"""Removal of word sequences that occur earlier in the corpus.
 
-The corpus before a document is its reference.  It is indexed in blocks
-(``windows``), and every document is parsed against the index of all blocks: from
-left to right into the longest factors whose every window of words the reference
-holds.  Where a factor may end the index knows only part of the surroundings, so
-the windows there are checked one by one.  Factors of at least one window are the
-repeated spans.
+Every window of consecutive words is looked up among the windows of all earlier blocks of
+documents (``windows``), and the windows found join into repeated spans.  A span may
+therefore hold pieces that no single earlier document has in sequence.
 """
 
 from __future__ import annotations
@@ -36,8 +33,8 @@ def remove_repeated_words(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Words are separated by space and 0x09-0x0D and compared unchanged.  A word is
     removed if a window of ``length`` consecutive words around it starts earlier too:
     in a document with a smaller ``key``, or before this place in the same document.
-    Windows are judged on the input.  Adds ``n_words``, ``removed`` (the factors, as
-    word positions, ``end`` exclusive) and ``kept`` (the other words, joined by one
+    Windows are judged on the input.  Adds ``n_words``, ``removed`` (the repeated
+    spans, as word positions, ``end`` exclusive) and ``kept`` (the other words, joined by one
     space); columns of these names are replaced, all others stay.
 
     A null text counts as one without words.  Null keys come after all others, and

@@ -1,10 +1,8 @@
-"""Removal of repeated substrings by bucketed suffix sorting.
+"""Removal of substrings that earlier documents hold.
 
-Suffixes are sorted one bucket at a time.  A cover of sampled suffixes is ranked
-first; two suffixes that agree for long are then told apart by the samples that
-follow them, and only the rest is compared over its full length (``windows``).
-The cover is chosen by content rather than by position, which keeps a twentieth of
-all suffixes where a difference cover modulo 31 would keep a fifth.
+Strings of a fixed length are found again by the hashes of content-chosen samples and of
+the text around them, sorted in buckets (``windows``).  Suffixes themselves aren't sorted:
+the samples are a twentieth of all positions, and only these pass through a shuffle.
 """
 
 from __future__ import annotations
