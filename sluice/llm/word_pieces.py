@@ -96,10 +96,13 @@ class TextEncoder:
 
     A chunk's words are told apart first, so that each is looked up once however often
     it occurs.  When there are more than ``most``, those of the latest chunk stay.
+    Remembered words lie end to end in Arrow arrays: as Python objects they would take
+    several times the memory, in every Python worker and for as long as it lives.
     """
 
     def __init__(self, tokenizer: str, most: int = MOST_WORDS):
-        self.new, self.most, self.known = word_encoder(tokenizer), most, {}
+        self.new, self.most = word_encoder(tokenizer), most
+        self.words, self.codes = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encoded(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text (null: none), as unsigned 32-bit integers, lowest byte first."""
@@ -111,20 +114,35 @@ class TextEncoder:
             yield from self._chunk(texts[start:end])
             start = end
 
+    def _codes(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these words, which are remembered from now on."""
+        places = pc.index_in(self.words, distinct)
+        if len(self.words) > self.most:
+            self.words, self.codes = self.words.filter(places.is_valid()), self.codes.filter(places.is_valid())
+            places = places.drop_null()
+        known, places = self.codes.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.ones(len(distinct), bool)
+        missing[places] = False
+        new = distinct.filter(pa.array(missing))
+        batches = (new[i : i + BATCH].to_pylist() for i in range(0, len(new), BATCH))
+        made = pa.concat_arrays([self.codes[:0], *(pa.array(list(self.new(b)), pa.large_binary()) for b in batches)])
+        self.words, self.codes = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.codes, made])
+        order = np.empty(len(distinct), np.int64)
+        order[places], order[missing] = np.arange(len(known)), np.arange(len(known), len(distinct))
+        return pa.concat_arrays([known, made]).take(pa.array(order))
+
     def _chunk(self, texts: pa.Array) -> Iterator[bytes]:
         split = pc.ascii_split_whitespace(texts.view(pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > self.most:
-            self.known = {w: self.known[w] for w in distinct if w in self.known}
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self.new(new), strict=True))
-        codes = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        words, counts = split.flatten().dictionary_encode(), pc.list_value_length(split).to_numpy()
+        del split
+        codes = self._codes(words.dictionary).take(words.indices)
+        del words
+        pa.default_memory_pool().release_unused()
         if not len(codes):
             yield from [b""] * len(texts)
             return
         places = np.frombuffer(codes.buffers()[1], np.int64)[: len(codes) + 1]
-        ends = places[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        ends = places[np.cumsum(counts)].tolist()
         data = codes.buffers()[2]
         for a, b in zip([0, *ends], ends, strict=False):
             yield data[a:b].to_pybytes()

@@ -36,6 +36,25 @@ def test_a_full_memory_changes_nothing(tokenizer):
     assert [list(small.encoded(texts)) for _ in range(3)] == [list(large.encoded(texts)) for _ in range(3)]
 
 
+def test_remembered_words_take_little_memory(tokenizer):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    number = 50_000
+    texts, encoder = pa.array([" ".join(f"w{i}" for i in range(number))]), word_pieces.TextEncoder(tokenizer)
+    list(encoder.encoded(pa.array(["one"])))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for _ in encoder.encoded(texts):
+            pass
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * number
+
+
 def test_plan_places_all_pieces_in_few_sequences():
     draw = np.random.default_rng(3)
     for size, rounds in ((0, 5), (1, 5), (300, 0), (300, 40), (20_000, 40)):
