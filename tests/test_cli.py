@@ -7,7 +7,7 @@ from sluice.plans.catalog import QUERIES
 
 
 def test_catalog_names_callables():
-    assert len(QUERIES) == 69 and all(callable(f) for f in QUERIES.values())
+    assert len(QUERIES) == 71 and all(callable(f) for f in QUERIES.values())
     assert {"tumbling_alert_counts", "alert_burst_windows", "consumer_lag", "count_store_scan",
             "stuck_sensor_report"} <= set(QUERIES)
 
